@@ -132,3 +132,64 @@ def engagement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     engagement_ingest(spark, data_dir)
     key = _ingest_key(spark, data_dir)
     return sinks.read_committed(spark, f"{job_dir(spark, 'engagement_ingest')}/quarantine", key)
+
+
+ADOPTION_CS = [float(c) for c in __import__("numpy").logspace(-4, 4, 10)]
+ADOPTION_SCALED = ["days_since_session", "account_age"]
+
+
+def _adoption_frame(spark: SparkSession, data_dir: str, seed: int):
+    from strata.operators.features import hash_folds, hash_split, levels, one_hot
+    accounts = read_table(spark, data_dir, "accounts")
+    labels = adoption_labels_from(accounts, read_table(spark, data_dir, "engagement"))
+    feats = adoption_features_from(accounts).join(labels.select("user_id", "adopted"), "user_id")
+    feats = feats.dropna(subset=["creation_source", "opted_in_to_mailing_list",
+                                 "enabled_for_marketing_drip", "days_since_session", "account_age"])
+    src_cols, src_names = one_hot("creation_source", levels(feats, "creation_source"))
+    frame = feats.select("user_id", "adopted", *src_cols,
+                         F.col("opted_in_to_mailing_list").cast("double").alias("opted_in_to_mailing_list"),
+                         F.col("enabled_for_marketing_drip").cast("double").alias("enabled_for_marketing_drip"),
+                         *[F.col(c).cast("double").alias(c) for c in ADOPTION_SCALED])
+    frame = hash_folds(hash_split(frame, "user_id", 0.2, seed), "user_id", 5, seed)
+    passthrough = [*src_names, "opted_in_to_mailing_list", "enabled_for_marketing_drip"]
+    return frame, passthrough
+
+
+def fit_adoption_model(spark: SparkSession, data_dir: str, seed: int = 31):
+    """Fit (or reload the committed) adoption model; returns (scored frame, model)."""
+    from strata.operators.classification import ScaledLogistic
+    frame, passthrough = _adoption_frame(spark, data_dir, seed)
+    key = sinks.fingerprint(read_table(spark, data_dir, "engagement"), job="adoption_model", seed=seed,
+                            accounts=sorted(read_table(spark, data_dir, "accounts").inputFiles()))
+    root = job_dir(spark, "adoption_model")
+    if sinks.committed_path(spark, f"{root}/model", key):
+        model = ScaledLogistic.from_table(sinks.read_committed(spark, f"{root}/model", key))
+    else:
+        train = frame.where(F.col("split") == "train")
+        model = ScaledLogistic.fit_cv(train, ADOPTION_SCALED, passthrough, "adopted", "fold",
+                                      cs=ADOPTION_CS)
+        sinks.publish(model.table(spark), f"{root}/model", key)
+    scored = frame.select("user_id", "split", "adopted", model.probability().alias("probability"))
+    scored = scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
+    return scored, model, root, key
+
+
+def adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated logistic adoption model; scores every account with complete features.
+
+    The fitted model (feature names, training scaling, coefficients) and the
+    test accuracy and confusion matrix are committed under the job folder.
+    """
+    from strata.operators.classification import confusion_counts
+    scored, model, root, key = fit_adoption_model(spark, data_dir)
+    test = scored.where(F.col("split") == "test")
+    sinks.publish(confusion_counts(test, "adopted", "predicted", [0, 1]), f"{root}/test_confusion", key)
+    sinks.publish(test.agg(F.avg((F.col("adopted") == F.col("predicted")).cast("double"))
+                           .alias("test_accuracy")), f"{root}/test_accuracy", key)
+    return scored
+
+
+def adoption_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adoption model's named coefficients ranked by value and by magnitude."""
+    _scored, model, _root, _key = fit_adoption_model(spark, data_dir)
+    return model.coefficients(spark)

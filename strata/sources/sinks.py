@@ -73,3 +73,20 @@ def read_committed(spark: SparkSession, root: str, key: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed table for {key} under {root}")
     return spark.read.option("basePath", path).parquet(path)
+
+
+def commit_record(spark: SparkSession, root: str, key: str, path: str) -> None:
+    record = spark.createDataFrame([(key, path, time.time())],
+                                   "key string, path string, committed_at double")
+    record.coalesce(1).write.mode("append").json(f"{root}/_commits")
+
+
+def publish_model(model, root: str, key: str, spark: SparkSession) -> str:
+    """Save a fitted ML model into a fresh folder and commit it under ``key``."""
+    existing = committed_path(spark, root, key)
+    if existing:
+        return existing
+    path = f"{root}/models/key={key}/attempt={uuid.uuid4().hex}"
+    model.write().save(path)
+    commit_record(spark, root, key, path)
+    return committed_path(spark, root, key)
