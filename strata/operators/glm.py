@@ -258,3 +258,37 @@ def apply_standardize(df: DataFrame, means: dict, sds: dict) -> DataFrame:
 
 def probability_array(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))
+
+
+def elastic_net_batch(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
+                      tol: float = 1e-9, max_sweeps: int = 20_000) -> np.ndarray:
+    """Solve many elastic-net problems at once by coordinate descent.
+
+    Problem m minimises 0.5 b'A_m b - c_m'b + l1_m |b|_1 + 0.5 l2_m ||b||^2, which
+    is (1/2n)||y - Xb||^2 + ... with A = X'X / n and c = X'y / n. Each coordinate
+    step updates every problem together, so the Python loop runs over
+    coordinates only.
+    """
+    m, p = c.shape
+    b = np.zeros((m, p))
+    grad = c.copy()  # c - A b
+    diag = np.einsum("mii->mi", a)
+    active = np.ones(m, dtype=bool)
+    for _ in range(max_sweeps):
+        max_delta = np.zeros(m)
+        for j in range(p):
+            dj = diag[:, j]
+            old = b[:, j].copy()
+            rho = grad[:, j] + dj * old
+            new = np.where(dj > 0, np.sign(rho) * np.maximum(np.abs(rho) - l1, 0.0) / (dj + l2 + 1e-300), 0.0)
+            new = np.where(active, new, old)
+            delta = new - old
+            if np.any(delta != 0):
+                grad -= a[:, :, j] * delta[:, None]
+                b[:, j] = new
+            max_delta = np.maximum(max_delta, np.abs(delta))
+        scale = np.maximum(np.max(np.abs(b), axis=1), 1e-12)
+        active &= max_delta > tol * scale
+        if not active.any():
+            break
+    return b
