@@ -99,10 +99,25 @@ def sse(beta: np.ndarray, xtx: np.ndarray, xty: np.ndarray, yty: float) -> float
     return float(yty - 2 * beta @ xty + beta @ xtx @ beta)
 
 
-def ols_solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+def dependent_columns(xtx: np.ndarray, names: list[str]) -> list[str]:
+    """Columns that are linear combinations of earlier ones (from the Gram matrix)."""
+    basis, dependent = [], []
+    for j, name in enumerate(names):
+        trial = basis + [j]
+        if np.linalg.matrix_rank(xtx[np.ix_(trial, trial)]) > len(basis):
+            basis.append(j)
+        else:
+            dependent.append(name)
+    return dependent
+
+
+def ols_solve(xtx: np.ndarray, xty: np.ndarray, names: list[str] | None = None) -> np.ndarray:
     """Least squares; fails on a singular design instead of guessing."""
     if np.linalg.matrix_rank(xtx) < xtx.shape[0]:
-        raise np.linalg.LinAlgError("X'X is singular")
+        detail = ""
+        if names is not None:
+            detail = ": dependent columns " + ", ".join(dependent_columns(xtx, names))
+        raise np.linalg.LinAlgError("X'X is singular" + detail)
     return np.linalg.solve(xtx, xty)
 
 
@@ -261,7 +276,8 @@ def probability_array(col: str = "probability") -> Column:
 
 
 def elastic_net_batch(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
-                      tol: float = 1e-9, max_sweeps: int = 20_000) -> np.ndarray:
+                      tol: float = 1e-7, max_sweeps: int = 3_000,
+                      start: np.ndarray | None = None) -> np.ndarray:
     """Solve many elastic-net problems at once by coordinate descent.
 
     Problem m minimises 0.5 b'A_m b - c_m'b + l1_m |b|_1 + 0.5 l2_m ||b||^2, which
@@ -270,8 +286,8 @@ def elastic_net_batch(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarr
     coordinates only.
     """
     m, p = c.shape
-    b = np.zeros((m, p))
-    grad = c.copy()  # c - A b
+    b = np.zeros((m, p)) if start is None else start.copy()
+    grad = c - np.einsum("mij,mj->mi", a, b)
     diag = np.einsum("mii->mi", a)
     active = np.ones(m, dtype=bool)
     for _ in range(max_sweeps):
@@ -292,3 +308,51 @@ def elastic_net_batch(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarr
         if not active.any():
             break
     return b
+
+
+def elastic_net_exact(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
+                      start: np.ndarray | None = None, max_iter: int = 5_000,
+                      tol: float = 1e-8) -> np.ndarray:
+    """Many elastic-net problems by batched ADMM, then an exact solve on each support.
+
+    Problem m minimises 0.5 b'A_m b - c_m'b + l1_m |b|_1 + 0.5 l2_m ||b||^2. ADMM
+    splits the smooth part (one cached inverse per problem) from the L1 part
+    (soft thresholding); each iteration is a batched matrix-vector product, so
+    ill-conditioned designs that stall coordinate descent stay cheap. The final
+    support and signs are then used to solve the stationarity equations exactly
+    when the signs agree.
+    """
+    m, p = c.shape
+    eye = np.eye(p)
+    rho = np.maximum(np.einsum("mii->m", a) / p, 1e-12)
+    inv = np.linalg.inv(a + (l2 + rho)[:, None, None] * eye)
+    z = np.zeros((m, p)) if start is None else start.copy()
+    u = np.zeros((m, p))
+    thr = (l1 / rho)[:, None]
+    for it in range(max_iter):
+        b = np.einsum("mij,mj->mi", inv, c + rho[:, None] * (z - u))
+        v = b + u
+        z_new = np.sign(v) * np.maximum(np.abs(v) - thr, 0.0)
+        u += b - z_new
+        if it % 25 == 0:
+            scale = np.maximum(np.max(np.abs(z_new), axis=1), 1e-12)
+            dual = np.max(np.abs(z_new - z), axis=1) / scale
+            primal = np.max(np.abs(b - z_new), axis=1) / scale
+            if np.all(dual < tol) and np.all(primal < tol):
+                z = z_new
+                break
+        z = z_new
+    out = z.copy()
+    for i in range(m):
+        on = np.nonzero(z[i])[0]
+        if not len(on):
+            continue
+        sub = a[i][np.ix_(on, on)] + l2[i] * np.eye(len(on))
+        rhs = c[i][on] - l1[i] * np.sign(z[i][on])
+        if np.linalg.matrix_rank(sub) < len(on):
+            continue
+        x = np.linalg.solve(sub, rhs)
+        if np.all(np.sign(x) == np.sign(z[i][on])):
+            out[i] = 0.0
+            out[i][on] = x
+    return out

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.distributions import (Z_975, f_upper_np, f_upper_p, normal_cdf,
                                             normal_cdf_np, normal_ppf_np, normal_quantile,
                                             t_two_sided_np)
-from strata.operators.glm import (FoldGram, elastic_net_batch, ols_solve, ridge_solve, sse,
+from strata.operators.glm import (FoldGram, elastic_net_exact, ols_solve, ridge_solve, sse,
                                   summed_partials)
 from strata.operators.ordering import exact_quantiles, global_positions
 from strata.operators.stats import equal_width_bin, null_safe_join, pearson, pivot_quantiles
@@ -372,3 +372,305 @@ def regression_report(scored: DataFrame, y: str, pred: str) -> DataFrame:
     out = moments.join(mae.select("split", F.col("q").alias("median_ae")), "split")
     return out.select("split", "n", (1 - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
                       F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), "median_ae")
+
+
+# ---------------------------------------------------------------------------
+# model features
+
+
+def feature_frame(spark: SparkSession, data_dir: str):
+    """Wide feature table of the cleaned survey and the metadata used to build it.
+
+    FLOAT: z-score with population moments; ORDINAL: 0-based rank among sorted
+    levels; BOOLEAN: kept when its population variance exceeds 0.16; INTEGER:
+    unchanged; CATEGORICAL: indicators of every level but the smallest.
+    """
+    clean = clean_survey(spark, data_dir)
+    rules = {r["variable"]: r for r in _codebook_rows(spark, data_dir)}
+    feats = [c for c in clean.columns if c in rules and rules[c]["is_feature"]
+             and c not in PASS_THROUGH]
+    kinds = {c: rules[c]["data_type"] for c in feats}
+    aggs = []
+    for c in feats:
+        if kinds[c] == "FLOAT":
+            aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]
+        elif kinds[c] == "BOOLEAN":
+            aggs.append(F.var_pop(c).alias(f"var_{c}"))
+        elif kinds[c] in ("ORDINAL", "CATEGORICAL"):
+            # level lists are bounded by the codebook's code lists
+            aggs.append(F.sort_array(F.collect_set(c)).alias(f"levels_{c}"))
+    stats = clean.agg(*aggs).first().asDict() if aggs else {}
+    exprs, names, meta = [], [], {"float": {}, "levels": {}, "boolean_kept": []}
+    for c in feats:
+        x = F.col(c).cast("double")
+        kind = kinds[c]
+        if kind == "FLOAT":
+            m, s = stats[f"mean_{c}"], stats[f"sd_{c}"]
+            meta["float"][c] = {"mean": m, "sd": s}
+            exprs.append(((x - F.lit(m)) / F.lit(s if s else 1.0)).alias(c))
+            names.append(c)
+        elif kind == "ORDINAL":
+            lv = stats[f"levels_{c}"]
+            meta["levels"][c] = lv
+            pos = F.array_position(F.array(*[F.lit(v) for v in lv]), F.col(c))
+            exprs.append(F.when(F.col(c).isNotNull(), (pos - 1).cast("double")).alias(c))
+            names.append(c)
+        elif kind == "BOOLEAN":
+            if stats[f"var_{c}"] is not None and stats[f"var_{c}"] > 0.16:
+                meta["boolean_kept"].append(c)
+                exprs.append(x.alias(c))
+                names.append(c)
+        elif kind == "CATEGORICAL":
+            lv = stats[f"levels_{c}"]
+            meta["levels"][c] = lv
+            for v in lv[1:]:
+                n = f"{c}_{str(v).replace('-', 'n')}"
+                exprs.append(F.when(F.col(c).isNull(), None).otherwise((F.col(c) == F.lit(v)).cast("double")).alias(n))
+                names.append(n)
+        else:
+            exprs.append(x.alias(c))
+            names.append(c)
+    passthrough = [F.col(c).cast("double").alias(c) for c in PASS_THROUGH if c in clean.columns]
+    wide = clean.select("DOEID", *exprs, *passthrough)
+    return wide, names, meta
+
+
+def survey_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features in long form (DOEID, feature, value); scaling and levels are recorded."""
+    wide, names, meta = feature_frame(spark, data_dir)
+    cols = [*names, *[c for c in PASS_THROUGH if c in wide.columns]]
+    long = wide.select("DOEID", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols])).alias("f"))
+    long = long.select("DOEID", "f.feature", "f.value")
+    key = sinks.fingerprint(read_table(spark, data_dir, "survey"), job="survey_feature_matrix",
+                            codebook=sorted(read_table(spark, data_dir, "codebook").inputFiles()))
+    root = job_dir(spark, "survey_feature_matrix")
+    sinks.publish(spark.createDataFrame([(json.dumps(meta, default=str),)], "metadata string"),
+                  f"{root}/metadata", key)
+    sinks.publish(long, f"{root}/features", key)
+    return sinks.read_committed(spark, f"{root}/features", key).select("DOEID", "feature", "value")
+
+
+def design(spark: SparkSession, data_dir: str, with_weight: bool = False):
+    """Complete-case design: DOEID, split, feature columns, y. Test rows have DOEID mod 5 = 0."""
+    wide, names, _meta = feature_frame(spark, data_dir)
+    x_cols = [*names, "NWEIGHT"] if with_weight else list(names)
+    d = wide.select("DOEID", *x_cols, F.col(Y).alias("y")).dropna()
+    d = d.withColumn("split", F.when(F.pmod("DOEID", F.lit(5)) == 0, "test").otherwise("train"))
+    return d, x_cols
+
+
+def _split_gram(d: DataFrame, x_cols: list[str]) -> FoldGram:
+    return FoldGram.compute(d.withColumn("_f", F.when(F.col("split") == "train", 0).otherwise(1)),
+                            x_cols, "y", "_f", folds=2)
+
+
+def _score(d: DataFrame, x_cols: list[str], beta) -> DataFrame:
+    pred = F.lit(0.0)
+    for c, b in zip(x_cols, beta):
+        pred = pred + F.col(c) * F.lit(float(b))
+    return d.withColumn("prediction", pred)
+
+
+def _publish_report(spark, name, key, scored):
+    root = job_dir(spark, name)
+    sinks.publish(regression_report(scored, "y", "prediction"), f"{root}/report", key)
+
+
+def _survey_key(spark, data_dir, job, **params):
+    return sinks.fingerprint(read_table(spark, data_dir, "survey"), job=job,
+                             codebook=sorted(read_table(spark, data_dir, "codebook").inputFiles()),
+                             **params)
+
+
+def _ols_inference(gram_train, beta, names):
+    xtx, xty, yty, n = gram_train
+    p = len(beta)
+    rss = sse(beta, xtx, xty, yty)
+    s2 = rss / (n - p)
+    cov = s2 * np.linalg.inv(xtx)
+    se = np.sqrt(np.diag(cov))
+    t = beta / se
+    pv = t_two_sided_np(t, np.full(p, n - p))
+    return [(nm, float(b), float(e), float(tv), float(pp)) for nm, b, e, tv, pp in zip(names, beta, se, t, pv)]
+
+
+def survey_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept least squares of energy use on all features, with coefficient inference."""
+    d, x_cols = design(spark, data_dir)
+    d = d.persist()
+    gram = _split_gram(d, x_cols)
+    train = gram.total([0])
+    beta = ols_solve(train[0], train[1], x_cols)
+    rows = _ols_inference(train, beta, x_cols)
+    _publish_report(spark, "survey_ols", _survey_key(spark, data_dir, "survey_ols"), _score(d, x_cols, beta))
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, "
+                                       "t_value double, p_value double")
+
+
+def _trimmed(spark: SparkSession, data_dir: str, limit: float = 3.0):
+    """Training rows kept after dropping |internally studentized residual| > limit.
+
+    Fitted values, residuals and leverages (the hat matrix diagonal) are unique
+    even when the design is rank deficient, so the pseudo-inverse is used and
+    s^2 has n - rank degrees of freedom; only the coefficients would be
+    ambiguous, and the callers that report coefficients check the rank.
+    """
+    d, x_cols = design(spark, data_dir)
+    d = d.persist()
+    gram = _split_gram(d, x_cols)
+    xtx, xty, yty, n = gram.total([0])
+    inv = np.linalg.pinv(xtx, hermitian=True)
+    beta = inv @ xty
+    rank = np.linalg.matrix_rank(xtx)
+    s = np.sqrt(sse(beta, xtx, xty, yty) / (n - rank))
+    schema = T.StructType([T.StructField("DOEID", T.LongType()), T.StructField("t", T.DoubleType())])
+
+    def studentized(batches):
+        for pdf in batches:
+            x = pdf[x_cols].to_numpy(dtype=np.float64)
+            h = np.einsum("ij,jk,ik->i", x, inv, x)
+            r = pdf["y"].to_numpy(dtype=np.float64) - x @ beta
+            yield pd.DataFrame({"DOEID": pdf["DOEID"].astype("int64"),
+                                "t": r / (s * np.sqrt(1 - h))})
+
+    t = d.where(F.col("split") == "train").select("DOEID", "y", *x_cols).mapInPandas(studentized, schema)
+    removed = t.where(F.abs("t") > limit).select("DOEID")
+    kept = d.join(removed.withColumn("_rm", F.lit(True)), "DOEID", "left").where(
+        F.col("_rm").isNull() | (F.col("split") == "test")).drop("_rm")
+    return d, kept, x_cols, beta, removed
+
+
+def survey_trim_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the no-intercept regression without training rows whose |studentized residual| > 3."""
+    d, kept, x_cols, before, removed = _trimmed(spark, data_dir)
+    train_gram = _split_gram(d, x_cols).total([0])
+    before = ols_solve(train_gram[0], train_gram[1], x_cols)
+    key = _survey_key(spark, data_dir, "survey_trim_refit")
+    root = job_dir(spark, "survey_trim_refit")
+    sinks.publish(kept.where(F.col("split") == "train"), f"{root}/trimmed_train", key)
+    kept = sinks.read_committed(spark, f"{root}/trimmed_train", key).unionByName(
+        d.where(F.col("split") == "test"))
+    gram = _split_gram(kept, x_cols)
+    after = ols_solve(*gram.total([0])[:2], x_cols)
+    n_removed = removed.count()
+    _publish_report(spark, "survey_trim_refit", key, _score(kept, x_cols, after))
+    rows = [(c, float(a), float(b), int(n_removed)) for c, a, b in zip(x_cols, before, after)]
+    return spark.createDataFrame(rows, "term string, estimate_before double, estimate_after double, "
+                                       "n_removed bigint")
+
+
+def _cv_design(spark: SparkSession, data_dir: str, folds: int = 5):
+    """Trimmed training rows with contiguous DOEID-ordered folds, plus test rows (fold -1)."""
+    d, kept, x_cols, _before, _removed = _trimmed(spark, data_dir)
+    train = kept.where(F.col("split") == "train")
+    pos = global_positions(train, [F.col("DOEID")], name="_pos")
+    n = train.select(F.count(F.lit(1))).scalar()
+    base, rem = F.floor(n / folds), n % folds
+    big = rem * (base + 1)
+    r = F.col("_pos")
+    fold = F.when(r <= big, F.floor((r - 1) / (base + 1))).otherwise(rem + F.floor((r - big - 1) / base))
+    train = pos.withColumn("fold", fold.cast("int")).drop("_pos")
+    test = d.where(F.col("split") == "test").withColumn("fold", F.lit(folds))
+    return train.unionByName(test).persist(), x_cols
+
+
+def _cv_elastic_net(gram: FoldGram, folds: int, grid: list[tuple[float, float]], idx=None):
+    """Mean held-out MSE per (alpha, l1_ratio) and the chosen pair; fits on fold complements.
+
+    All (fold, l1_ratio) problems of one alpha are solved together, warm-started
+    from the previous (larger) alpha's solutions.
+    """
+    p = gram.xtx.shape[1]
+    idx = list(range(p)) if idx is None else list(idx)
+    ratios = sorted({r for _a, r in grid})
+    alphas = sorted({a for a, _r in grid}, reverse=True)
+    a_k, c_k = [], []
+    for k in range(folds + 1):
+        chosen = [j for j in range(folds) if j != k] if k < folds else list(range(folds))
+        xtx, xty, _yty, n = gram.total(chosen)
+        a_k.append(xtx[np.ix_(idx, idx)] / n)
+        c_k.append(xty[idx] / n)
+    problems = [(k, r) for k in range(folds + 1) for r in ratios]
+    a = np.array([a_k[k] for k, _r in problems])
+    c = np.array([c_k[k] for k, _r in problems])
+    warm = None
+    solutions = {}
+    for alpha in alphas:
+        l1 = np.array([alpha * r for _k, r in problems])
+        l2 = np.array([alpha * (1 - r) for _k, r in problems])
+        warm = elastic_net_exact(a, c, l1, l2, start=warm)
+        for (k, r), b in zip(problems, warm):
+            solutions[(k, alpha, r)] = b
+    means = {}
+    for (alpha, r) in grid:
+        mses = []
+        for k in range(folds):
+            b = solutions[(k, alpha, r)]
+            mses.append(sse(b, gram.xtx[k][np.ix_(idx, idx)], gram.xty[k][idx], gram.yty[k]) / gram.n[k])
+        means[(alpha, r)] = float(np.mean(mses))
+    best = min(means, key=lambda key: (means[key], key[0], key[1]))
+    return best, solutions[(folds, best[0], best[1])], means
+
+
+ALPHAS_PATH = [0.0001, 0.001, 0.01, 1.0, 10.0, 100.0, 1000.0]
+EN_ALPHAS = [1e-5, 1e-4, 1e-3, 0.01, 1.0, 10.0, 100.0, 1000.0]
+EN_RATIOS = [0.1, 0.5, 0.7, 0.9, 0.95, 0.99, 1.0]
+
+
+def _fold_gram(spark, data_dir, folds=5):
+    cv, x_cols = _cv_design(spark, data_dir, folds)
+    return cv, x_cols, FoldGram.compute(cv, x_cols, "y", "fold", folds=folds + 1)
+
+
+def survey_ridge_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Ridge regression (no intercept) with the penalty chosen by five contiguous folds."""
+    cv, x_cols, gram = _fold_gram(spark, data_dir, folds)
+    scores = {}
+    for k in range(folds):
+        xtx, xty, _yty, _n = gram.total([j for j in range(folds) if j != k])
+        for a in ALPHAS_PATH:
+            b = ridge_solve(xtx, xty, a)
+            scores.setdefault(a, []).append(sse(b, gram.xtx[k], gram.xty[k], gram.yty[k]) / gram.n[k])
+    best = min(ALPHAS_PATH, key=lambda a: (float(np.mean(scores[a])), a))
+    xtx, xty, _yty, _n = gram.total(list(range(folds)))
+    beta = ridge_solve(xtx, xty, best)
+    scored = _score(cv.withColumn("split", F.when(F.col("fold") == folds, "test").otherwise("train")), x_cols, beta)
+    _publish_report(spark, "survey_ridge_cv", _survey_key(spark, data_dir, "survey_ridge_cv"), scored)
+    return spark.createDataFrame([(c, float(b), float(best)) for c, b in zip(x_cols, beta)],
+                                 "term string, coefficient double, alpha double")
+
+
+def _lasso(spark, data_dir, folds=5):
+    cv, x_cols, gram = _fold_gram(spark, data_dir, folds)
+    best, beta, _means = _cv_elastic_net(gram, folds, [(a, 1.0) for a in ALPHAS_PATH])
+    return cv, x_cols, gram, best, beta
+
+
+def survey_lasso_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Lasso regression (no intercept) with the penalty chosen by five contiguous folds."""
+    _cv, x_cols, _gram, best, beta = _lasso(spark, data_dir, folds)
+    return spark.createDataFrame([(c, float(b), float(best[0])) for c, b in zip(x_cols, beta)],
+                                 "term string, coefficient double, alpha double")
+
+
+def survey_elastic_net_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Elastic net with penalty and mixing ratio chosen from an 8 x 7 grid by five folds."""
+    _cv, x_cols, gram = _fold_gram(spark, data_dir, folds)
+    grid = [(a, r) for a in EN_ALPHAS for r in EN_RATIOS]
+    best, beta, _means = _cv_elastic_net(gram, folds, grid)
+    return spark.createDataFrame([(c, float(b), float(best[0]), float(best[1])) for c, b in zip(x_cols, beta)],
+                                 "term string, coefficient double, alpha double, l1_ratio double")
+
+
+def survey_select_then_fit(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Keep features with non-zero lasso weight, then fit a cross-validated elastic net on them."""
+    cv, x_cols, gram, _best, lasso_beta = _lasso(spark, data_dir, folds)
+    idx = [i for i, b in enumerate(lasso_beta) if abs(b) > 1e-5]
+    grid = [(a, r) for a in EN_ALPHAS for r in EN_RATIOS]
+    best, beta, _means = _cv_elastic_net(gram, folds, grid, idx)
+    kept = [x_cols[i] for i in idx]
+    scored = _score(cv.withColumn("split", F.when(F.col("fold") == folds, "test").otherwise("train")), kept, beta)
+    _publish_report(spark, "survey_select_then_fit", _survey_key(spark, data_dir, "survey_select_then_fit"), scored)
+    return spark.createDataFrame([(c, float(b), float(best[0]), float(best[1])) for c, b in zip(kept, beta)],
+                                 "term string, coefficient double, alpha double, l1_ratio double")
