@@ -674,3 +674,103 @@ def survey_select_then_fit(spark: SparkSession, data_dir: str, folds: int = 5) -
     _publish_report(spark, "survey_select_then_fit", _survey_key(spark, data_dir, "survey_select_then_fit"), scored)
     return spark.createDataFrame([(c, float(b), float(best[0]), float(best[1])) for c, b in zip(kept, beta)],
                                  "term string, coefficient double, alpha double, l1_ratio double")
+
+
+# ---------------------------------------------------------------------------
+# normal-score target model and tree ensembles
+
+
+def _normal_scores(quantiles: np.ndarray):
+    refs = np.linspace(0.0, 1.0, len(quantiles))
+    bound = 1e-7
+
+    @F.pandas_udf(T.DoubleType())
+    def forward(y: pd.Series) -> pd.Series:
+        v = y.to_numpy(dtype=np.float64)
+        u = 0.5 * (np.interp(v, quantiles, refs) - np.interp(-v, -quantiles[::-1], -refs[::-1]))
+        return pd.Series(normal_ppf_np(np.clip(u, bound, 1 - bound)))
+
+    @F.pandas_udf(T.DoubleType())
+    def backward(z: pd.Series) -> pd.Series:
+        u = normal_cdf_np(z.to_numpy(dtype=np.float64))
+        return pd.Series(np.interp(u, refs, quantiles))
+
+    return forward, backward
+
+
+def survey_quantile_target_model(spark: SparkSession, data_dir: str, folds: int = 5,
+                                 n_quantiles: int = 1000) -> DataFrame:
+    """Elastic net fitted on normal scores of energy use, predictions mapped back to energy units.
+
+    The model (coefficients, feature names, chosen penalty and the target's
+    quantile knots) is committed as a table; predictions are made from the
+    reloaded table.
+    """
+    cv, x_cols = _cv_design(spark, data_dir, folds)
+    train = cv.where(F.col("fold") < folds)
+    probs = list(np.linspace(0.0, 1.0, n_quantiles))
+    knots = exact_quantiles(train, "y", [], probs).orderBy("p").select("q")
+    quantiles = np.array([r["q"] for r in knots.collect()], dtype=np.float64)
+    forward, _backward = _normal_scores(quantiles)
+    scored_target = cv.withColumn("y_score", forward(F.col("y")))
+    gram = FoldGram.compute(scored_target, x_cols, "y_score", "fold", folds=folds + 1)
+    grid = [(a, r) for a in EN_ALPHAS for r in EN_RATIOS]
+    best, beta, _means = _cv_elastic_net(gram, folds, grid)
+    key = _survey_key(spark, data_dir, "survey_quantile_target_model")
+    root = job_dir(spark, "survey_quantile_target_model")
+    rows = [("coef", c, i, float(b)) for i, (c, b) in enumerate(zip(x_cols, beta))]
+    rows += [("knot", None, i, float(q)) for i, q in enumerate(quantiles)]
+    rows += [("alpha", None, 0, float(best[0])), ("l1_ratio", None, 0, float(best[1]))]
+    table = spark.createDataFrame(rows, "kind string, name string, idx int, value double")
+    sinks.publish(table, f"{root}/model", key)
+    saved = sinks.read_committed(spark, f"{root}/model", key).orderBy("kind", "idx").collect()
+    names = [r["name"] for r in saved if r["kind"] == "coef"]
+    coefs = [r["value"] for r in saved if r["kind"] == "coef"]
+    knots_saved = np.array([r["value"] for r in saved if r["kind"] == "knot"])
+    _fwd, back = _normal_scores(knots_saved)
+    z = F.lit(0.0)
+    for c, b in zip(names, coefs):
+        z = z + F.col(c) * F.lit(b)
+    out = cv.select("DOEID", F.when(F.col("fold") == folds, "test").otherwise("train").alias("split"),
+                    "y", back(z).alias("prediction"))
+    sinks.publish(regression_report(out, "y", "prediction"), f"{root}/report", key)
+    return out
+
+
+def _tree_design(spark: SparkSession, data_dir: str):
+    from pyspark.ml.feature import VectorAssembler
+    d, x_cols = design(spark, data_dir, with_weight=True)
+    d = VectorAssembler(inputCols=x_cols, outputCol="features").transform(d)
+    return d.persist(), x_cols
+
+
+def survey_random_forest(spark: SparkSession, data_dir: str, trees: int = 2100, depth: int = 20,
+                         seed: int = 3) -> DataFrame:
+    """Random forest regression of energy use (bootstrap samples, square-root feature draws)."""
+    from pyspark.ml.regression import RandomForestRegressor
+    d, x_cols = _tree_design(spark, data_dir)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth,
+                               featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
+                               seed=seed, maxBins=64)
+    model = rf.fit(d.where(F.col("split") == "train"))
+    out = model.transform(d).select("DOEID", "split", "y", "prediction")
+    key = _survey_key(spark, data_dir, "survey_random_forest", trees=trees, depth=depth, seed=seed)
+    root = job_dir(spark, "survey_random_forest")
+    imp = model.featureImportances.toArray()
+    sinks.publish(spark.createDataFrame([(c, float(v)) for c, v in zip(x_cols, imp)],
+                                        "feature string, importance double"), f"{root}/importances", key)
+    sinks.publish(regression_report(out, "y", "prediction"), f"{root}/report", key)
+    return out
+
+
+def survey_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 2200, depth: int = 6,
+                         rate: float = 0.1, features: int = 80, seed: int = 5) -> DataFrame:
+    """Squared-error gradient-boosted regression trees for energy use."""
+    from pyspark.ml.regression import GBTRegressor
+    d, x_cols = _tree_design(spark, data_dir)
+    strategy = str(features) if len(x_cols) > features else "all"
+    gbt = GBTRegressor(featuresCol="features", labelCol="y", maxIter=trees, maxDepth=depth,
+                       stepSize=rate, featureSubsetStrategy=strategy, minInstancesPerNode=4,
+                       subsamplingRate=1.0, seed=seed, maxBins=64)
+    model = gbt.fit(d.where(F.col("split") == "train"))
+    return model.transform(d).select("DOEID", "split", "y", "prediction")
