@@ -32,7 +32,15 @@ def valid_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
         "features", F.transform(col, lambda v: v.cast("double")))
 
 
-def _blocks(df: DataFrame, n_rows, block_size: int) -> tuple[DataFrame, int]:
+def _blocks(df: DataFrame, n_rows, block_size: int | None) -> tuple[DataFrame, int]:
+    """Hash rows into blocks of at most ``block_size`` rows.
+
+    Without an explicit size, blocks are made small enough that the block pairs
+    keep every core busy, and never larger than 4,096 rows.
+    """
+    if block_size is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        block_size = min(4096, max(256, math.ceil(n_rows / max(1, math.isqrt(2 * cores)))))
     blocks = max(1, math.ceil(n_rows / block_size))
     return df.withColumn("_blk", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 
@@ -64,7 +72,7 @@ def _distances(xq: np.ndarray, xr: np.ndarray, chunk: int = 64) -> np.ndarray:
     return out
 
 
-def cluster_distance_sums(df: DataFrame, cluster: str, block_size: int = 2048) -> DataFrame:
+def cluster_distance_sums(df: DataFrame, cluster: str, block_size: int | None = None) -> DataFrame:
     """For every row and every cluster: the sum of Euclidean distances to that cluster's
     members and their count (vec_id, ref_cluster, dist_sum, members)."""
     n = df.select(F.count(F.lit(1))).first()[0]
@@ -90,7 +98,7 @@ def cluster_distance_sums(df: DataFrame, cluster: str, block_size: int = 2048) -
                                                         F.sum("members").alias("members"))
 
 
-def silhouette(df: DataFrame, cluster: str, block_size: int = 2048) -> DataFrame:
+def silhouette(df: DataFrame, cluster: str, block_size: int | None = None) -> DataFrame:
     """Per row: a, b and (b - a) / max(a, b) with Euclidean distances; 0 for a cluster of one;
     b and the value are NULL when there is a single cluster."""
     sums = cluster_distance_sums(df, cluster, block_size)
@@ -107,7 +115,7 @@ def silhouette(df: DataFrame, cluster: str, block_size: int = 2048) -> DataFrame
     return agg.select("vec_id", a.alias("a"), "b", s.alias("silhouette"))
 
 
-def neighbour_pairs(df: DataFrame, eps: float, block_size: int = 2048) -> DataFrame:
+def neighbour_pairs(df: DataFrame, eps: float, block_size: int | None = None) -> DataFrame:
     """All ordered pairs (src, dst) within Euclidean distance eps, each row with itself included."""
     n = df.select(F.count(F.lit(1))).first()[0]
     blocked, blocks = _blocks(df.select("vec_id", "features"), n, block_size)
@@ -127,7 +135,7 @@ def neighbour_pairs(df: DataFrame, eps: float, block_size: int = 2048) -> DataFr
     return groups.groupBy("_qb", "_rb").applyInPandas(pairs, "src long, dst long, dist double")
 
 
-def nearest_neighbours(df: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) -> DataFrame:
     """The k nearest other rows of every row: (src, dst, dist)."""
     n = df.select(F.count(F.lit(1))).first()[0]
     blocked, blocks = _blocks(df.select("vec_id", "features"), n, block_size)
@@ -155,27 +163,32 @@ def nearest_neighbours(df: DataFrame, k: int, block_size: int = 2048) -> DataFra
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component, by iterated min-label propagation.
+    """Smallest node id of each node's component.
 
-    ``edges`` holds (src, dst) in both directions. Labels are checkpointed each
-    round so the lineage stays short.
+    Each round takes the minimum label over a node's neighbours, then jumps
+    every node to its label's label (pointer jumping), which shortens label
+    chains geometrically. ``edges`` holds (src, dst) in both directions. Labels
+    are checkpointed each round so the lineage stays short.
     """
-    labels = nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp"))
+    labels = materialize(nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp")))
+    previous = None
     for _ in range(max_rounds):
         proposed = (edges.join(labels.withColumnRenamed("vec_id", "src"), "src")
                     .groupBy("dst").agg(F.min("comp").alias("_new")))
-        updated = (labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
+        stepped = (labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
                    .select("vec_id", F.least("comp", F.coalesce("_new", "comp")).alias("comp")))
-        updated = materialize(updated)
-        changed = updated.join(labels.withColumnRenamed("comp", "_old"), "vec_id").where(
-            F.col("comp") != F.col("_old")).limit(1).count()
-        labels = updated
-        if not changed:
+        jumped = (stepped.join(stepped.select(F.col("vec_id").alias("comp"), F.col("comp").alias("_up")),
+                               "comp", "left")
+                  .select("vec_id", F.least("comp", F.coalesce("_up", "comp")).alias("comp")))
+        labels = materialize(jumped)
+        total = labels.agg(F.sum("comp")).first()[0]
+        if total == previous:
             break
+        previous = total
     return labels
 
 
-def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int = 2048) -> DataFrame:
+def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int | None = None) -> DataFrame:
     """Density clusters: (vec_id, cluster, is_core); noise is -1; clusters are numbered by
     their smallest vec_id; a border row joins the lowest-numbered neighbouring cluster."""
     pairs = materialize(neighbour_pairs(df, eps, block_size))

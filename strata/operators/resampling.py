@@ -49,6 +49,10 @@ def bootstrap_means(df: DataFrame, value: str, key: str, group: str | None, reps
     gcol = group or "_group"
     d = df.select(F.col(key).cast("long").alias("_key"), F.col(value).cast("double").alias("_v"),
                   (F.col(group) if group else F.lit(None).cast("string")).alias("_g"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if d.rdd.getNumPartitions() < cores:
+        # each row carries reps draws of work: spread small inputs over every core
+        d = d.repartition(cores, "_key")
     gtype = d.schema["_g"].dataType
     schema = T.StructType([T.StructField("_g", gtype), T.StructField("rep", T.IntegerType()),
                            T.StructField("_sw", T.DoubleType()), T.StructField("_swx", T.DoubleType())])

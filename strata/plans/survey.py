@@ -523,7 +523,8 @@ def _trimmed(spark: SparkSession, data_dir: str, limit: float = 3.0):
     inv = np.linalg.pinv(xtx, hermitian=True)
     beta = inv @ xty
     rank = np.linalg.matrix_rank(xtx)
-    s = np.sqrt(sse(beta, xtx, xty, yty) / (n - rank))
+    # no residual degrees of freedom: no residual can be called large
+    s = np.sqrt(sse(beta, xtx, xty, yty) / (n - rank)) if n > rank else np.inf
     schema = T.StructType([T.StructField("DOEID", T.LongType()), T.StructField("t", T.DoubleType())])
 
     def studentized(batches):
@@ -531,8 +532,9 @@ def _trimmed(spark: SparkSession, data_dir: str, limit: float = 3.0):
             x = pdf[x_cols].to_numpy(dtype=np.float64)
             h = np.einsum("ij,jk,ik->i", x, inv, x)
             r = pdf["y"].to_numpy(dtype=np.float64) - x @ beta
-            yield pd.DataFrame({"DOEID": pdf["DOEID"].astype("int64"),
-                                "t": r / (s * np.sqrt(1 - h))})
+            with np.errstate(divide="ignore", invalid="ignore"):
+                t = r / (s * np.sqrt(np.maximum(1 - h, 0.0)))
+            yield pd.DataFrame({"DOEID": pdf["DOEID"].astype("int64"), "t": t})
 
     t = d.where(F.col("split") == "train").select("DOEID", "y", *x_cols).mapInPandas(studentized, schema)
     removed = t.where(F.abs("t") > limit).select("DOEID")
