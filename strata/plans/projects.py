@@ -10,7 +10,7 @@ from strata.sources.tables import read_table
 from strata.session import job_dir
 
 
-def themes_from(projects: DataFrame) -> DataFrame:
+def _entries(projects: DataFrame) -> DataFrame:
     entries = projects.select(
         "project_id", "countryshortname", "approvalfy",
         F.posexplode("mjtheme_namecode").alias("_pos", "_e"))
@@ -19,13 +19,21 @@ def themes_from(projects: DataFrame) -> DataFrame:
         F.col("_e.code").alias("code"),
         F.nullif(F.trim(F.col("_e.name")), F.lit("")).alias("_name"),
         "countryshortname", "approvalfy")
-    # canonical name per code: most frequent non-empty trimmed name, ties to the smallest text
+    return entries
+
+
+def canonical_names(entries: DataFrame) -> DataFrame:
+    """Per code: its most frequent non-empty trimmed name, ties to the smallest text."""
     named = entries.where(F.col("_name").isNotNull()).groupBy("code", "_name").agg(
         F.count(F.lit(1)).alias("_n"))
-    canonical = named.groupBy("code").agg(
+    return named.groupBy("code").agg(
         F.min_by("_name", F.struct((-F.col("_n")).alias("n"), F.col("_name").alias("t")))
         .alias("_canonical"))
-    out = entries.join(canonical, "code", "left")
+
+
+def themes_from(projects: DataFrame) -> DataFrame:
+    entries = _entries(projects)
+    out = entries.join(canonical_names(entries), "code", "left")
     return out.select("project_id", "position", "code",
                       F.coalesce("_name", "_canonical").alias("name"),
                       "countryshortname", "approvalfy")
@@ -75,10 +83,10 @@ FROM projects GROUP BY countryshortname ORDER BY projects DESC, countryshortname
 
 def project_top_themes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most frequent major themes after filling blank names."""
-    themes = themes_from(read_table(spark, data_dir, "projects"))
-    per_code = themes.groupBy("code").agg(
-        F.max("name").alias("name"), F.count(F.lit(1)).alias("entries"),
-        F.countDistinct("project_id").alias("projects"))
+    entries = _entries(read_table(spark, data_dir, "projects"))
+    per_code = entries.groupBy("code").agg(
+        F.count(F.lit(1)).alias("entries"), F.countDistinct("project_id").alias("projects"))
+    per_code = per_code.join(canonical_names(entries), "code", "left").withColumnRenamed("_canonical", "name")
     top = per_code.orderBy(F.col("entries").desc(), F.col("code").asc()).limit(k)
     w = Window.orderBy(F.col("entries").desc(), F.col("code").asc())
     return top.select(F.row_number().over(w).alias("rank"), "code", "name", "entries", "projects")
