@@ -356,3 +356,59 @@ def elastic_net_exact(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarr
             out[i] = 0.0
             out[i][on] = x
     return out
+
+
+def squared_hinge_newton(df: DataFrame, x_cols: list[str] | None, y_col: str, classes: list,
+                         c: float = 1.0, weight_col: str | None = None, array_col: str | None = None,
+                         max_iter: int = 50, tol: float = 1e-8) -> np.ndarray:
+    """One-vs-rest linear SVMs with squared hinge loss and an unpenalised intercept.
+
+    Minimises 0.5 ||w||^2 + C sum_i s_i max(0, 1 - y_i (w.x_i + b))^2 for each class
+    (y = +1 for that class, -1 otherwise; s_i optional row weights). The loss is
+    differentiable, so generalised Newton steps converge in a few passes, and one
+    pass serves every class. Features come from ``x_cols`` or from an array column.
+    """
+    cols = ([array_col] if array_col else list(x_cols)) + [y_col] + ([weight_col] if weight_col else [])
+
+    def matrix(pdf):
+        x = np.vstack(pdf[array_col].to_numpy()) if array_col else _matrix(pdf, x_cols)
+        return np.hstack([x, np.ones((len(pdf), 1))])
+
+    p = (len(x_cols) if x_cols else None)
+    if p is None:
+        first = df.select(F.size(array_col)).first()[0]
+        p = int(first)
+    p += 1
+    k = len(classes)
+    w = np.zeros((k, p))
+    block = p + p * p
+    reg = np.eye(p)
+    reg[-1, -1] = 0.0
+    for _ in range(max_iter):
+        current = w.copy()
+
+        def partial(pdf, current=current):
+            x = matrix(pdf)
+            lab = pdf[y_col].to_numpy()
+            s = pdf[weight_col].to_numpy(dtype=np.float64) if weight_col else np.ones(len(pdf))
+            out = np.zeros((k, block))
+            for i, cls in enumerate(classes):
+                y = np.where(lab == cls, 1.0, -1.0)
+                margin = y * (x @ current[i])
+                act = margin < 1
+                xa, ya, sa = x[act], y[act], s[act]
+                out[i, :p] = -2 * (xa.T @ (sa * ya * (1 - margin[act])))
+                out[i, p:] = (2 * xa.T @ (xa * sa[:, None])).ravel()
+            return out.ravel()
+
+        stats = summed_partials(df, cols, partial, k * block).reshape(k, block)
+        step_max = 0.0
+        for i in range(k):
+            g = c * stats[i, :p] + reg @ w[i]
+            h = c * stats[i, p:].reshape(p, p) + reg + 1e-10 * np.eye(p)
+            step = np.linalg.solve(h, g)
+            w[i] -= step
+            step_max = max(step_max, float(np.max(np.abs(step))))
+        if step_max < tol:
+            break
+    return w

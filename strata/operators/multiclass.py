@@ -108,44 +108,13 @@ def kernel_svm(df: DataFrame, train: Column, classes: int, width: int, c: float
     """RBF-kernel SVM by random Fourier features, one-vs-rest squared-hinge models fitted
     together by Newton steps, and margins calibrated to probabilities by a multinomial
     logistic model."""
-    from strata.operators.glm import summed_partials
+    from strata.operators.glm import squared_hinge_newton
 
     var = df.where(train).select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0]
     gamma = 1.0 / (width * (var or 1.0))
     mapped = random_fourier_features(df, width, gamma, dims, seed).persist()
     fit_rows = mapped.where(train)
-    p = dims + 1
-    w = np.zeros((classes, p))
-    block = p + p * p
-
-    for _ in range(30):
-        current = w.copy()
-
-        def partial(pdf: pd.DataFrame, current=current) -> np.ndarray:
-            x = np.hstack([np.vstack(pdf["features"].to_numpy()), np.ones((len(pdf), 1))])
-            lab = pdf["label"].to_numpy()
-            out = np.zeros((classes, block))
-            for k in range(classes):
-                y = np.where(lab == k, 1.0, -1.0)
-                margin = y * (x @ current[k])
-                act = margin < 1
-                xa, ya = x[act], y[act]
-                out[k, :p] = -2 * (xa.T @ (ya * (1 - margin[act])))
-                out[k, p:] = (2 * xa.T @ xa).ravel()
-            return out.ravel()
-
-        stats = summed_partials(fit_rows, ["features", "label"], partial, classes * block).reshape(classes, block)
-        step_max = 0.0
-        for k in range(classes):
-            reg = np.eye(p)
-            reg[-1, -1] = 0.0
-            g = c * stats[k, :p] + reg @ w[k]
-            h = c * stats[k, p:].reshape(p, p) + reg + 1e-10 * np.eye(p)
-            step = np.linalg.solve(h, g)
-            w[k] -= step
-            step_max = max(step_max, float(np.max(np.abs(step))))
-        if step_max < 1e-8:
-            break
+    w = squared_hinge_newton(fit_rows, None, "label", list(range(classes)), c=c, array_col="features")
 
     wt = [[float(v) for v in row] for row in w]
     margins = F.array(*[
