@@ -27,7 +27,7 @@ def valid_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
     """Rows whose vector is present, has no NULL entry and has the most common length."""
     clean = df.where(F.col(col).isNotNull() & (F.size(F.filter(col, lambda v: v.isNull())) == 0))
     sizes = clean.groupBy(F.size(col).alias("_len")).agg(F.count(F.lit(1)).alias("_n"))
-    mode = sizes.orderBy(F.col("_n").desc(), F.col("_len").asc()).select("_len").limit(1).scalar()
+    mode = sizes.select(F.min_by("_len", F.struct((-F.col("_n")).alias("n"), F.col("_len").alias("l")))).scalar()
     return clean.where(F.size(col) == mode).withColumn(
         "features", F.transform(col, lambda v: v.cast("double")))
 

@@ -289,7 +289,7 @@ def survey_ols_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     p = 2
     ess = b1 * b1 * g["sxx"]
     rss = g["syy"] - ess
-    out = both.limit(1).select(
+    out = spark.range(1).select(
         g["n"].alias("n"), F.lit(p).alias("p"), rss.alias("rss"), ess.alias("ess"),
         g["syy"].alias("tss"), (ess / g["syy"]).alias("r2"))
     out = out.withColumn("adj_r2", 1 - (1 - F.col("r2")) * (F.col("n") - 1) / (F.col("n") - p))
