@@ -753,7 +753,7 @@ def survey_random_forest(spark: SparkSession, data_dir: str, trees: int = 2100,
     d, x_cols = _tree_design(spark, data_dir)
     rf = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth,
                                featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-                               seed=seed, maxBins=64)
+                               seed=seed, maxBins=64, cacheNodeIds=True, checkpointInterval=10)
     model = rf.fit(d.where(F.col("split") == "train"))
     out = model.transform(d).select("DOEID", "split", "y", "prediction")
     key = _survey_key(spark, data_dir, "survey_random_forest", trees=trees, depth=depth, seed=seed)
@@ -773,6 +773,6 @@ def survey_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 2200,
     strategy = str(features) if len(x_cols) > features else "all"
     gbt = GBTRegressor(featuresCol="features", labelCol="y", maxIter=trees, maxDepth=depth,
                        stepSize=rate, featureSubsetStrategy=strategy, minInstancesPerNode=4,
-                       subsamplingRate=1.0, seed=seed, maxBins=64)
+                       subsamplingRate=1.0, seed=seed, maxBins=64, cacheNodeIds=True)
     model = gbt.fit(d.where(F.col("split") == "train"))
     return model.transform(d).select("DOEID", "split", "y", "prediction")
