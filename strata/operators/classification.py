@@ -1,99 +1,19 @@
-"""Classifier fitting on MLlib with the conventions the analyses need.
+"""Binary classifiers kept as coefficient tables, and confusion matrices.
 
-Inverse L2 strength C maps to MLlib's ``regParam = 1 / (C n)`` with
-``standardization=False``: both minimise the same objective up to a factor.
-Scaling is a fitted pipeline stage, so it is learned on training rows only and
-saved with the model.
+``ScaledLogistic`` standardises with training-row moments, picks the inverse L2
+strength C by cross-validated accuracy and fits every (fold, C) model together
+by distributed Newton steps (see ``strata.operators.glm``).
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CS = [float(c) for c in np.logspace(-4, 4, 10)]
 
 
-def scaled_pipeline(scale_cols: list[str], pass_cols: list[str], estimator) -> Pipeline:
-    """Standardise ``scale_cols`` (training moments), keep ``pass_cols``, then fit."""
-    stages = []
-    inputs = []
-    if scale_cols:
-        stages += [VectorAssembler(inputCols=scale_cols, outputCol="_num", handleInvalid="keep"),
-                   StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True)]
-        inputs.append("_num_scaled")
-    inputs += pass_cols
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"), estimator]
-    return Pipeline(stages=stages)
-
-
-def logistic_cv(train: DataFrame, scale_cols: list[str], pass_cols: list[str], label: str,
-                cs: list[float] = DEFAULT_CS, fold_col: str = "fold", folds: int = 5,
-                parallelism: int = 4) -> tuple[PipelineModel, float]:
-    """Pick C by k-fold cross-validated accuracy, then refit on all training rows."""
-    train = train.persist()
-    n = train.count()
-    n_fit = n * (folds - 1) / folds
-    lr = LogisticRegression(featuresCol="features", labelCol=label, standardization=False,
-                            maxIter=200, tol=1e-8)
-    pipe = scaled_pipeline(scale_cols, pass_cols, lr)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n_fit) for c in cs]).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism)
-    fitted = cv.fit(train)
-    metrics = fitted.avgMetrics
-    best = int(np.argmax(metrics))  # first of equal scores: the smallest C
-    best_c = cs[best]
-    final = scaled_pipeline(scale_cols, pass_cols, LogisticRegression(
-        featuresCol="features", labelCol=label, standardization=False, maxIter=200, tol=1e-8,
-        regParam=1.0 / (best_c * n))).fit(train)
-    train.unpersist()
-    return final, best_c
-
-
-def weighted_linear_svm(train: DataFrame, scale_cols: list[str], pass_cols: list[str], label: str,
-                        c: float = 1.0) -> PipelineModel:
-    """Linear SVM with class weights n / (2 n_c)."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    total = train.select(F.count(F.lit(1))).scalar()
-    weighted = train.join(counts, label).withColumn("_w", total / (2.0 * F.col("_nc"))).persist()
-    n = weighted.count()
-    svm = LinearSVC(featuresCol="features", labelCol=label, weightCol="_w", standardization=False,
-                    regParam=1.0 / (c * n), maxIter=200)
-    model = scaled_pipeline(scale_cols, pass_cols, svm).fit(weighted)
-    weighted.unpersist()
-    return model
-
-
-def feature_names(scale_cols: list[str], pass_cols: list[str]) -> list[str]:
-    return list(scale_cols) + list(pass_cols)
-
-
-def ranked_coefficients(model: PipelineModel, names: list[str]) -> DataFrame:
-    """Named coefficients with ranks by value and by magnitude (ties share the lower rank)."""
-    spark = SparkSession.getActiveSession()
-    coefs = model.stages[-1].coefficients.toArray().tolist()
-    df = spark.createDataFrame(list(zip(names, [float(c) for c in coefs])),
-                               "feature string, coefficient double")
-    # one row per feature: a small table
-    return df.select(
-        "feature", "coefficient",
-        F.rank().over(Window.orderBy(F.col("coefficient").desc())).alias("rank_by_value"),
-        F.rank().over(Window.orderBy(F.abs("coefficient").desc())).alias("rank_by_magnitude"))
-
-
-def positive_probability(scored: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def confusion_counts(df: DataFrame, actual: str, predicted: str, classes: list[int]) -> DataFrame:
     """Counts for every (actual, predicted) pair of ``classes``, zeros included, and row shares."""
     spark = df.sparkSession

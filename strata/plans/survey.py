@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.distributions import (Z_975, f_upper_np, f_upper_p, normal_cdf,
                                             normal_cdf_np, normal_ppf_np, normal_quantile,
                                             t_two_sided_np)
-from strata.operators.glm import (FoldGram, elastic_net_exact, ols_solve, ridge_solve, sse,
-                                  summed_partials)
+from strata.operators.glm import FoldGram, elastic_net_exact, ols_solve, ridge_solve, sse
 from strata.operators.ordering import exact_quantiles, global_positions
 from strata.operators.stats import equal_width_bin, null_safe_join, pearson, pivot_quantiles
 from strata.sources import sinks

@@ -1,6 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
-
 from strata.operators.features import balance_classes
 from strata.operators.resampling import poisson_weights
 from strata.plans import star

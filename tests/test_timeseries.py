@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from strata.operators.timeseries import MICROS_PER_DAY, trailing_counts
 from strata.plans.engagement import adoption_labels_from, visits
 
