@@ -155,7 +155,7 @@ def _adoption_frame(spark: SparkSession, data_dir: str, seed: int):
     return frame, passthrough
 
 
-def fit_adoption_model(spark: SparkSession, data_dir: str, seed: int = 31):
+def _fit_adoption_model(spark: SparkSession, data_dir: str, seed: int = 31):
     """Fit (or reload the committed) adoption model; returns (scored frame, model)."""
     from strata.operators.classification import ScaledLogistic
     frame, passthrough = _adoption_frame(spark, data_dir, seed)
@@ -181,7 +181,7 @@ def adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test accuracy and confusion matrix are committed under the job folder.
     """
     from strata.operators.classification import confusion_counts
-    scored, model, root, key = fit_adoption_model(spark, data_dir)
+    scored, model, root, key = _fit_adoption_model(spark, data_dir)
     test = scored.where(F.col("split") == "test")
     sinks.publish(confusion_counts(test, "adopted", "predicted", [0, 1]), f"{root}/test_confusion", key)
     sinks.publish(test.agg(F.avg((F.col("adopted") == F.col("predicted")).cast("double"))
@@ -191,5 +191,5 @@ def adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adoption_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adoption model's named coefficients ranked by value and by magnitude."""
-    _scored, model, _root, _key = fit_adoption_model(spark, data_dir)
+    _scored, model, _root, _key = _fit_adoption_model(spark, data_dir)
     return model.coefficients(spark)

@@ -377,7 +377,7 @@ def regression_report(scored: DataFrame, y: str, pred: str) -> DataFrame:
 # model features
 
 
-def feature_frame(spark: SparkSession, data_dir: str):
+def _feature_frame(spark: SparkSession, data_dir: str):
     """Wide feature table of the cleaned survey and the metadata used to build it.
 
     FLOAT: z-score with population moments; ORDINAL: 0-based rank among sorted
@@ -436,7 +436,7 @@ def feature_frame(spark: SparkSession, data_dir: str):
 
 def survey_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features in long form (DOEID, feature, value); scaling and levels are recorded."""
-    wide, names, meta = feature_frame(spark, data_dir)
+    wide, names, meta = _feature_frame(spark, data_dir)
     cols = [*names, *[c for c in PASS_THROUGH if c in wide.columns]]
     long = wide.select("DOEID", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols])).alias("f"))
@@ -450,9 +450,9 @@ def survey_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_committed(spark, f"{root}/features", key).select("DOEID", "feature", "value")
 
 
-def design(spark: SparkSession, data_dir: str, with_weight: bool = False):
+def _design(spark: SparkSession, data_dir: str, with_weight: bool = False):
     """Complete-case design: DOEID, split, feature columns, y. Test rows have DOEID mod 5 = 0."""
-    wide, names, _meta = feature_frame(spark, data_dir)
+    wide, names, _meta = _feature_frame(spark, data_dir)
     x_cols = [*names, "NWEIGHT"] if with_weight else list(names)
     d = wide.select("DOEID", *x_cols, F.col(Y).alias("y")).dropna()
     d = d.withColumn("split", F.when(F.pmod("DOEID", F.lit(5)) == 0, "test").otherwise("train"))
@@ -496,7 +496,7 @@ def _ols_inference(gram_train, beta, names):
 
 def survey_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-intercept least squares of energy use on all features, with coefficient inference."""
-    d, x_cols = design(spark, data_dir)
+    d, x_cols = _design(spark, data_dir)
     d = d.persist()
     gram = _split_gram(d, x_cols)
     train = gram.total([0])
@@ -515,7 +515,7 @@ def _trimmed(spark: SparkSession, data_dir: str, limit: float = 3.0):
     s^2 has n - rank degrees of freedom; only the coefficients would be
     ambiguous, and the callers that report coefficients check the rank.
     """
-    d, x_cols = design(spark, data_dir)
+    d, x_cols = _design(spark, data_dir)
     d = d.persist()
     gram = _split_gram(d, x_cols)
     xtx, xty, yty, n = gram.total([0])
@@ -740,7 +740,7 @@ def survey_quantile_target_model(spark: SparkSession, data_dir: str, folds: int
 
 def _tree_design(spark: SparkSession, data_dir: str):
     from pyspark.ml.feature import VectorAssembler
-    d, x_cols = design(spark, data_dir, with_weight=True)
+    d, x_cols = _design(spark, data_dir, with_weight=True)
     d = VectorAssembler(inputCols=x_cols, outputCol="features").transform(d)
     return d.persist(), x_cols
 
