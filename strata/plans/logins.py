@@ -14,11 +14,14 @@ LOGIN_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
 def parse_login_time(text: Column) -> Column:
-    """The UTC instant of text exactly in the form yyyy-MM-dd HH:mm:ss, else NULL."""
-    part = [F.regexp_extract(text, LOGIN_LAYOUT, i).try_cast("int") for i in range(1, 7)]
-    ok = text.rlike(LOGIN_LAYOUT)
-    return F.when(ok, F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4],
-                                           part[5].cast("decimal(16,6)"), F.lit("UTC")))
+    """The UTC instant of text exactly in the form yyyy-MM-dd HH:mm:ss, else NULL.
+
+    The layout is checked by pattern first; the parse then carries an explicit
+    +0000 offset, so the instant does not depend on the session time zone, and
+    impossible dates or times parse to NULL.
+    """
+    utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.when(text.rlike(LOGIN_LAYOUT), utc)
 
 
 def valid_logins(logins: DataFrame) -> DataFrame:
