@@ -1,7 +1,7 @@
 """Clustering operators on (vec_id, features array<double>) tables.
 
 Pairwise work (silhouette, neighbourhoods) runs as a blocked nested loop: rows
-are hashed into blocks of bounded size, every (query block, reference block)
+are hashed into blocks of bounded size, every (query block, target block)
 pair is one group, and each group returns only per-row aggregates or the pairs
 within a radius, never the full cross product. Group size is bounded by the
 block size, whatever the table size; the number of groups grows with the
@@ -45,7 +45,7 @@ def _blocks(df: DataFrame, n_rows, block_size: int | None) -> tuple[DataFrame, i
 
 
 def _pair_groups(df: DataFrame, blocks: int, cols: list[str]) -> DataFrame:
-    """Each row as a query in (its block, j) and as a reference in (i, its block), for all i, j."""
+    """Each row as a query in (its block, j) and as a target in (i, its block), for all i, j."""
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = df.select(*cols, F.col("_blk").alias("_qb"), F.explode(others).alias("_rb"),
                         F.lit(True).alias("_query"))
@@ -156,7 +156,7 @@ def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) ->
         return pd.DataFrame({"src": qid[rows][keep], "dst": rid[cols][keep], "dist": dist[keep]})
 
     cand = groups.groupBy("_qb", "_rb").applyInPandas(knn, "src long, dst long, dist double")
-    # at most k candidates per reference block for each row: a bounded window
+    # at most k candidates per target block for each row: a bounded window
     w = Window.partitionBy("src").orderBy("dist", "dst")
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 

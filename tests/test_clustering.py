@@ -28,7 +28,7 @@ def test_silhouette_matches_pairwise_definition(spark):
         assert abs(got[i]["silhouette"] - (b - a) / max(a, b)) < 1e-9
 
 
-def _dbscan_reference(x, eps, min_pts):
+def _dbscan_brute_force(x, eps, min_pts):
     n = len(x)
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
     nb = d <= eps
@@ -58,10 +58,10 @@ def _dbscan_reference(x, eps, min_pts):
     return out, core
 
 
-def test_dbscan_matches_reference(spark):
+def test_dbscan_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.vstack([rng.normal(0, 0.3, (25, 2)), rng.normal(3, 0.3, (25, 2)), rng.uniform(-6, 9, (10, 2))])
-    want, core = _dbscan_reference(x, 0.5, 4)
+    want, core = _dbscan_brute_force(x, 0.5, 4)
     got = {r["vec_id"]: (r["cluster"], r["is_core"]) for r in dbscan(_vectors(spark, x), 0.5, 4, block_size=16).collect()}
     assert [got[i][0] for i in range(len(x))] == want
     assert [got[i][1] for i in range(len(x))] == list(core)
