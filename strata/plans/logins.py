@@ -71,3 +71,10 @@ def login_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("logins").alias("daily_mean"))
     return daily.groupBy(F.last_day("day").alias("month_end")).agg(
         F.avg("daily_mean").alias("mean_hourly_logins"))
+
+
+def logins_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw login rows the typed ingest rejected (NULL, empty, impossible or other layouts)."""
+    logins_ingest(spark, data_dir)
+    key = sinks.fingerprint(read_table(spark, data_dir, "logins"), job="logins_ingest")
+    return sinks.read_committed(spark, f"{job_dir(spark, 'logins_ingest')}/quarantine", key).select("login_time")

@@ -193,3 +193,19 @@ def genre_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     sinks.publish(wide.select("track_id", *coords), f"{job_dir(spark, 'genre_pca')}/coordinates", key)
     rows = [(j + 1, float(vals[j]), float(vals[j] / total)) for j in range(k)]
     return spark.createDataFrame(rows, "component int, explained_variance double, explained_ratio double")
+
+
+def track_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks whose genre list text does not parse, with the raw text."""
+    track_ingest(spark, data_dir)
+    key = sinks.fingerprint(read_table(spark, data_dir, "tracks"), job="track_ingest")
+    return sinks.read_committed(spark, f"{job_dir(spark, 'track_ingest')}/quarantine", key).select(
+        "track_id", "raw_genres")
+
+
+def spectrogram_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spectrograms left out of the cropped table, with the reason."""
+    spectrogram_fixed_length(spark, data_dir)
+    key = sinks.fingerprint(read_table(spark, data_dir, "spectrograms"), job="spectrogram_fixed_length")
+    return sinks.read_committed(spark, f"{job_dir(spark, 'spectrogram_fixed_length')}/rejects", key).select(
+        "track_id", "n_frames", "reason")

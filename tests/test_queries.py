@@ -104,3 +104,13 @@ def test_histogram_and_trimmed_bins_laws(spark, odd):
     assert h[-1]["cumulative"] == n and [r["bin"] for r in h] == list(range(1, len(h) + 1))
     bins = star.order_price_trimmed_bins(spark, odd).collect()
     assert all(1 <= r["bin"] <= 11 for r in bins)
+
+
+def test_quarantines_complete_the_typed_tables(spark, odd):
+    typed = logins.logins_ingest(spark, odd).count()
+    rejected = logins.logins_quarantine(spark, odd).count()
+    assert typed + rejected == spark.read.parquet(f"{odd}/logins.parquet").count()
+    tracks = music.track_ingest(spark, odd).count() + music.track_quarantine(spark, odd).count()
+    assert tracks == spark.read.parquet(f"{odd}/tracks.parquet").count()
+    kept = music.spectrogram_fixed_length(spark, odd).count() + music.spectrogram_rejects(spark, odd).count()
+    assert kept == spark.read.parquet(f"{odd}/spectrograms.parquet").count()
