@@ -130,7 +130,8 @@ def customer_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_nation = pos.groupBy("_nk").agg(
         F.min("_gpos").alias("_first"), F.count(F.lit(1)).alias("_n"),
         F.avg("c_acctbal").alias("nation_avg"))
-    rows = (pos.join(per_nation, "_nk")
+    # one row per nation key: bounded by the nation dimension, so broadcast
+    rows = (pos.join(F.broadcast(per_nation), "_nk")
             .withColumn("row_num", (F.col("_gpos") - F.col("_first") + 1).cast("int")))
     # rank: the first row number among equal balances (NULL balances share one rank)
     bal_key = F.struct(F.col("c_acctbal").isNull().alias("n"), F.col("c_acctbal").alias("v"))
@@ -141,7 +142,7 @@ def customer_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("c_acctbal").alias("prev_acctbal"))
     nxt = rows.select("_nk", (F.col("row_num") - 1).alias("row_num"),
                       F.col("c_acctbal").alias("next_acctbal"))
-    out = (rows.join(ranks, ["_nk", "_bk"]).join(firsts, "_nk")
+    out = (rows.join(ranks, ["_nk", "_bk"]).join(F.broadcast(firsts), "_nk")
            .join(prev, ["_nk", "row_num"], "left").join(nxt, ["_nk", "row_num"], "left"))
     # ntile(4): the first n % 4 groups hold one extra row
     n, r = F.col("_n"), F.col("row_num")
