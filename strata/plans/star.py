@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.distributions import normal_cdf
-from strata.functions.hashing import uniform
+from strata.operators.features import sample_with_replacement as draw_with_replacement
 from strata.operators.ordering import global_positions
 from strata.operators.stats import (equal_width_bin, null_safe_join, pearson,
                                     pivot_quantiles, running_total)
@@ -349,11 +349,7 @@ def sample_with_replacement(spark: SparkSession, data_dir: str, n: int = 1000,
                             seed: int = 42) -> DataFrame:
     """Draw exactly ``n`` customers with replacement, repeatably under ``seed``."""
     customer = read_table(spark, data_dir, "customer").select("c_custkey")
-    numbered = global_positions(customer, [F.col("c_custkey")], name="_idx", start=0)
-    total = customer.select(F.count(F.lit(1))).scalar()
-    draws = spark.range(1, n + 1).select(F.col("id").cast("int").alias("draw"))
-    draws = draws.withColumn("_idx", F.floor(uniform(seed, F.col("draw")) * total).cast("long"))
-    return draws.join(numbered, "_idx").select("draw", "c_custkey")
+    return draw_with_replacement(customer, "c_custkey", n, seed).select("draw", "c_custkey")
 
 
 def balance_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:

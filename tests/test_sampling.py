@@ -28,3 +28,17 @@ def test_poisson_weights_have_unit_mean_and_variance():
     w = poisson_weights(np.arange(5000), np.arange(40), seed=1)
     assert abs(w.mean() - 1) < 0.02 and abs(w.var() - 1) < 0.05
     assert np.array_equal(w, poisson_weights(np.arange(5000), np.arange(40), seed=1))
+
+
+def test_draws_with_replacement_are_uniform_and_partition_independent(spark):
+    from strata.operators.features import sample_with_replacement
+    df = spark.createDataFrame([(i,) for i in range(3000)], "k long")
+    a = sample_with_replacement(df.repartition(1), "k", 20000, seed=5, bucket_rows=250)
+    b = sample_with_replacement(df.repartition(7), "k", 20000, seed=5, bucket_rows=250)
+    ra = sorted(tuple(r) for r in a.collect())
+    assert ra == sorted(tuple(r) for r in b.collect())
+    assert [r[0] for r in ra] == list(range(1, 20001))
+    keys = np.array([r[1] for r in ra])
+    # every key is equally likely: counts per tenth of the key range are close to 2,000
+    hist = np.bincount(keys // 300, minlength=10)
+    assert hist.min() > 1800 and hist.max() < 2200
