@@ -1,4 +1,6 @@
 import numpy as np
+from pyspark.sql import functions as F
+
 from strata.operators.features import balance_classes
 from strata.operators.resampling import poisson_weights
 from strata.plans import star
@@ -42,3 +44,12 @@ def test_draws_with_replacement_are_uniform_and_partition_independent(spark):
     # every key is equally likely: counts per tenth of the key range are close to 2,000
     hist = np.bincount(keys // 300, minlength=10)
     assert hist.min() > 1800 and hist.max() < 2200
+
+
+def test_balanced_sample_takes_the_smallest_hashes(spark):
+    from strata.functions.hashing import uniform
+    df = spark.createDataFrame([(i, 1 if i % 5 == 0 else 0) for i in range(2000)], "k long, y int")
+    got = {r["k"] for r in balance_classes(df, "k", "y", 11, bucket_rows=50).where("y = 0").collect()}
+    u = df.where("y = 0").select("k", uniform(11, F.col("k")).alias("u")).toPandas()
+    want = set(u.sort_values(["u", "k"]).head(400)["k"])
+    assert got == want
