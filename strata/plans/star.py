@@ -247,9 +247,11 @@ def order_price_trimmed_bins(spark: SparkSession, data_dir: str, drop_low: int =
                            & F.col("o_orderpriority").rlike("^[0-9]"))
               .select("o_orderkey", "o_totalprice",
                       F.substring("o_orderpriority", 1, 1).cast("int").alias("score")))
-    pos = global_positions(scored, [F.col("o_totalprice"), F.col("o_orderkey")], name="pos")
-    n = scored.select(F.count(F.lit(1))).scalar()
-    kept = pos.where((F.col("pos") > drop_low) & (F.col("pos") <= n - drop_high))
+    # the dropped rows are two top-k sets, found without sorting the whole table
+    lowest = scored.orderBy(F.col("o_totalprice").asc(), F.col("o_orderkey").asc()).limit(drop_low)
+    highest = scored.orderBy(F.col("o_totalprice").desc(), F.col("o_orderkey").desc()).limit(drop_high)
+    dropped = lowest.select("o_orderkey").unionByName(highest.select("o_orderkey"))
+    kept = scored.join(dropped, "o_orderkey", "left_anti")
     lo = kept.select(F.min("o_totalprice")).scalar()
     hi = kept.select(F.max("o_totalprice")).scalar()
     b = F.when(F.col("o_totalprice") == hi, F.lit(bins + 1)).otherwise(
@@ -259,6 +261,21 @@ def order_price_trimmed_bins(spark: SparkSession, data_dir: str, drop_low: int =
         F.avg("score").alias("mean_score"), pearson("o_totalprice", "score").alias("r")))
 
 
+ORDER_PRICE_TRIMMED_BINS_SQL = """
+WITH s AS (SELECT o_orderkey, o_totalprice, CAST(substr(o_orderpriority, 1, 1) AS INTEGER) AS score
+           FROM orders WHERE o_totalprice IS NOT NULL AND regexp_matches(o_orderpriority, '^[0-9]')),
+p AS (SELECT *, row_number() OVER (ORDER BY o_totalprice, o_orderkey) AS pos, count(*) OVER () AS n FROM s),
+k AS (SELECT * FROM p WHERE pos > 81 AND pos <= n - 3),
+b AS (SELECT *, CASE WHEN o_totalprice = (SELECT max(o_totalprice) FROM k) THEN 11 ELSE
+        CAST(floor((o_totalprice - (SELECT min(o_totalprice) FROM k)) * 10
+             / ((SELECT max(o_totalprice) FROM k) - (SELECT min(o_totalprice) FROM k))) + 1 AS INTEGER) END AS bin
+      FROM k)
+SELECT bin, count(*) AS orders, avg(o_totalprice) AS mean_price, avg(score) AS mean_score,
+  CASE WHEN stddev_samp(o_totalprice) > 0 AND stddev_samp(score) > 0 THEN corr(o_totalprice, score) END AS r
+FROM b GROUP BY bin
+"""
+
+
 def lineitem_quantity_price_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """10 x 10 joint histogram of quantity and extended price, with their correlation."""
     li = (read_table(spark, data_dir, "lineitem")

@@ -20,6 +20,7 @@ ORACLES = [
     (star.part_text_formatting, star.PART_TEXT_FORMATTING_SQL),
     (star.order_activity_labels, star.ORDER_ACTIVITY_LABELS_SQL),
     (star.order_price_describe, star.ORDER_PRICE_DESCRIBE_SQL),
+    (star.order_price_trimmed_bins, star.ORDER_PRICE_TRIMMED_BINS_SQL),
     (events.event_type_summary, events.EVENT_TYPE_SUMMARY_SQL),
     (events.user_event_type_matrix, events.USER_EVENT_TYPE_MATRIX_SQL),
     (events.events_price_summary, events.EVENTS_PRICE_SUMMARY_SQL),
