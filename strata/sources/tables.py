@@ -64,3 +64,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read one table as a file stream with its explicit schema, in file arrival order.
+
+    A table stored as a folder of part files streams that folder; a table stored
+    as a single file streams its parent folder filtered to that file name.
+    """
+    from strata.sources.sinks import _fs
+    ensure_workers_import(spark)
+    path = table_path(data_dir, name)
+    fs, jpath = _fs(spark, path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

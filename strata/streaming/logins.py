@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.logins import parse_login_time
 from strata.sources import sinks
-from strata.sources.tables import SCHEMAS, read_table
+from strata.sources.tables import read_table, stream_table
 from strata.session import job_dir
 from strata.streaming.runner import read_batches, run_to_end
 
@@ -23,10 +23,7 @@ def login_stream_15min(spark: SparkSession, data_dir: str, lateness: str = "1 da
     key = sinks.fingerprint(read_table(spark, data_dir, "logins"), job="login_stream_15min",
                             lateness=lateness)
     root = job_dir(spark, "login_stream_15min", key)
-    stream = (spark.readStream.schema(SCHEMAS["logins"])
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("pathGlobFilter", "logins.parquet")
-              .parquet(data_dir))
+    stream = stream_table(spark, data_dir, "logins", files_per_trigger)
     parsed = (stream.select(parse_login_time(F.col("login_time")).alias("login_ts"))
               .where(F.col("login_ts").isNotNull()))
     counts = (parsed.withWatermark("login_ts", lateness)

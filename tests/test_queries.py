@@ -115,3 +115,37 @@ def test_quarantines_complete_the_typed_tables(spark, odd):
     assert tracks == spark.read.parquet(f"{odd}/tracks.parquet").count()
     kept = music.spectrogram_fixed_length(spark, odd).count() + music.spectrogram_rejects(spark, odd).count()
     assert kept == spark.read.parquet(f"{odd}/spectrograms.parquet").count()
+
+
+def test_streams_over_several_arrivals_equal_batch(spark, tiny, tmp_path):
+    """Split each table into three files in arrival order and stream one file per batch.
+
+    The tables list rows in arrival order, at most hours behind event time, so the
+    streamed result must equal the batch result.
+    """
+    from strata.operators.timeseries import trailing_counts
+    from strata.sources.tables import read_table
+    from strata.streaming.adoption import engagement_stream_adoption
+    from strata.streaming.logins import login_stream_15min
+    import time
+    folder = str(tmp_path / "arrivals")
+    for name in ("logins", "engagement"):
+        rows = spark.read.parquet(f"{tiny}/{name}.parquet").withColumn("_i", F.monotonically_increasing_id())
+        cuts = rows.approxQuantile("_i", [1 / 3, 2 / 3], 0.0)
+        bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+        for lo, hi in bounds:
+            part = rows
+            if lo is not None:
+                part = part.where(F.col("_i") > lo)
+            if hi is not None:
+                part = part.where(F.col("_i") <= hi)
+            part.drop("_i").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+            time.sleep(1.1)
+    stream = login_stream_15min(spark, folder)
+    batch = logins.login_counts_15min(spark, folder).where("logins > 0")
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+    got = engagement_stream_adoption(spark, folder)
+    v = trailing_counts(engagement.visits(read_table(spark, folder, "engagement")), "user_id", "time_stamp",
+                        engagement.WEEK_US, "c")
+    want = v.where("c >= 3").groupBy("user_id").agg(F.min("time_stamp").alias("adopted_at"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
