@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def sized_for_iterations(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Repartition an iteratively scanned input to about ``rows_per_partition`` rows each.
+
+    Tree boosting runs several jobs per round; on a small input every extra
+    partition adds scheduling work to each of them, while a large input keeps
+    one partition per couple of hundred thousand rows.
+    """
+    n = df.count()
+    return df.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def argmax_index(probs: Column) -> Column:
     return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
 
@@ -66,7 +77,7 @@ def one_vs_rest_boosted(df: DataFrame, train: Column, classes: int, rounds: int
     Spark jobs.
     """
     data = df.withColumn("_vec", array_to_vector("features")).persist()
-    fit_rows = data.where(train)
+    fit_rows = sized_for_iterations(data.where(train)).persist()
 
     def fit(k: int):
         rows = fit_rows.withColumn("_y", (F.col("label") == k).cast("double"))

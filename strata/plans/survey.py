@@ -773,5 +773,7 @@ def survey_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 2200,
     gbt = GBTRegressor(featuresCol="features", labelCol="y", maxIter=trees, maxDepth=depth,
                        stepSize=rate, featureSubsetStrategy=strategy, minInstancesPerNode=4,
                        subsamplingRate=1.0, seed=seed, maxBins=64, cacheNodeIds=True)
-    model = gbt.fit(d.where(F.col("split") == "train"))
+    from strata.operators.multiclass import sized_for_iterations
+    train = sized_for_iterations(d.where(F.col("split") == "train")).persist()
+    model = gbt.fit(train)
     return model.transform(d).select("DOEID", "split", "y", "prediction")
