@@ -36,3 +36,17 @@ def test_codebook_labels_and_cleaning_rules(spark, sf001):
     assert clean.where(F.col("SIZEOFGARAGE") == -2).count() == 0
     assert "TOTCSQFT" not in clean.columns and "ZSTORIES" not in clean.columns
     assert dict(clean.dtypes)["METROMICRO"] == "int"
+
+
+def test_feature_matrix_scaling_and_encoding(spark, sf001):
+    long = survey.survey_feature_matrix(spark, sf001)
+    stats = {r["feature"]: r for r in long.groupBy("feature").agg(
+        F.avg("value").alias("m"), F.stddev_pop("value").alias("s"), F.min("value").alias("lo"),
+        F.count("value").alias("n")).collect()}
+    for name in ("TOTSQFT_EN", "TOTHSQFT"):
+        assert abs(stats[name]["m"]) < 1e-9 and abs(stats[name]["s"] - 1) < 1e-9
+    assert stats["YEARMADERANGE"]["lo"] == 0.0
+    assert "FUELHEAT_n2" not in stats and any(k.startswith("FUELHEAT_") for k in stats)
+    assert {"NWEIGHT", "TOTALBTU", "TOTALDOL"} <= set(stats)
+    households = spark.read.parquet(f"{sf001}/survey.parquet").count()
+    assert all(r["n"] <= households for r in stats.values())
