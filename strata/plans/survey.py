@@ -264,6 +264,15 @@ def survey_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("_vx") > 0, F.col("_r") * F.col("_r")).alias("r2"))
 
 
+SURVEY_TREND_LINE_SQL = """
+SELECT CASE WHEN GROUPING(TYPEHUQ) = 0 THEN TYPEHUQ END AS TYPEHUQ, regr_count(TOTALBTU, TOTSQFT_EN) AS n,
+  CASE WHEN var_pop(TOTSQFT_EN) > 0 THEN regr_slope(TOTALBTU, TOTSQFT_EN) END AS slope,
+  CASE WHEN var_pop(TOTSQFT_EN) > 0 THEN regr_intercept(TOTALBTU, TOTSQFT_EN) END AS intercept,
+  CASE WHEN var_pop(TOTSQFT_EN) > 0 THEN power(corr(TOTSQFT_EN, TOTALBTU), 2) END AS r2
+FROM survey GROUP BY ROLLUP (TYPEHUQ)
+"""
+
+
 # ---------------------------------------------------------------------------
 # one-predictor model: ANOVA, influence, Q-Q points, nested comparison
 

@@ -29,6 +29,9 @@ ORACLES = [
     (logins.login_counts_15min, logins.LOGIN_COUNTS_15MIN_SQL),
     (riders.rider_retention_labels, riders.RIDER_RETENTION_LABELS_SQL),
     (riders.rider_rating_imputation, riders.RIDER_RATING_IMPUTATION_SQL),
+    (riders.rider_retention_rates, riders.RIDER_RETENTION_RATES_SQL),
+    (survey.survey_trend_line, survey.SURVEY_TREND_LINE_SQL),
+    (reviews.review_doc_frequency_cdf, reviews.REVIEW_DOC_FREQUENCY_CDF_SQL),
     (projects.project_themes, projects.PROJECT_THEMES_SQL),
     (projects.project_top_countries, projects.PROJECT_TOP_COUNTRIES_SQL),
     (music.genre_counts, music.GENRE_COUNTS_SQL),
