@@ -239,6 +239,15 @@ def balance_number_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
         F.ceil(exact).cast("bigint").alias("ceiling"))
 
 
+BALANCE_NUMBER_FORMATTING_SQL = """
+WITH c AS (SELECT c_custkey, CAST(CAST(c_acctbal AS VARCHAR) AS DECIMAL(38, 10)) AS x FROM customer)
+SELECT c_custkey, CAST(round(x, 1) AS DECIMAL(18, 1)) AS rounded_1,
+  CAST(CASE WHEN x >= 0 THEN floor(x * 10) / 10 ELSE ceil(x * 10) / 10 END AS DECIMAL(18, 1)) AS truncated_1,
+  CAST(ceil(x) AS BIGINT) AS ceiling
+FROM c
+"""
+
+
 def order_price_trimmed_bins(spark: SparkSession, data_dir: str, drop_low: int = 81,
                              drop_high: int = 3, bins: int = 10) -> DataFrame:
     """Drop the lowest and highest orders by rank, bin the rest by price, summarise each bin."""
@@ -292,6 +301,18 @@ def lineitem_quantity_price_grid(spark: SparkSession, data_dir: str, bins: int =
     return cells.select("qty_bin", "price_bin", "count", r.alias("r"))
 
 
+LINEITEM_QUANTITY_PRICE_GRID_SQL = """
+WITH l AS (SELECT l_quantity AS q, l_extendedprice AS p FROM lineitem
+           WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL),
+s AS (SELECT min(q) AS qlo, max(q) AS qhi, min(p) AS plo, max(p) AS phi,
+             CASE WHEN stddev_samp(q) > 0 AND stddev_samp(p) > 0 THEN corr(q, p) END AS r FROM l)
+SELECT CASE WHEN qhi = qlo THEN 1 ELSE least(CAST(floor((q - qlo) * 10 / (qhi - qlo)) AS INTEGER) + 1, 10) END AS qty_bin,
+  CASE WHEN phi = plo THEN 1 ELSE least(CAST(floor((p - plo) * 10 / (phi - plo)) AS INTEGER) + 1, 10) END AS price_bin,
+  count(*) AS count, any_value(r) AS r
+FROM l, s GROUP BY 1, 2
+"""
+
+
 def order_activity_labels(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Active customers: last order within ``days`` whole days of the latest order date."""
     orders = read_table(spark, data_dir, "orders")
@@ -362,6 +383,22 @@ def order_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("cumulative").cast("bigint"))
 
 
+ORDER_PRICE_HISTOGRAM_SQL = """
+WITH p AS (SELECT o_totalprice AS x FROM orders WHERE o_totalprice IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi,
+             CASE WHEN max(x) = min(x) THEN 1 ELSE CAST(floor(sqrt(count(*))) AS INTEGER) END AS bins FROM p),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1
+                  ELSE least(CAST(floor((x - s.lo) * s.bins / (s.hi - s.lo)) AS INTEGER) + 1, s.bins) END AS bin
+      FROM p, s),
+g AS (SELECT unnest(range(1, (SELECT bins FROM s) + 1)) AS bin),
+c AS (SELECT g.bin, count(b.bin) AS count FROM g LEFT JOIN b ON g.bin = b.bin GROUP BY g.bin)
+SELECT CAST(c.bin AS INTEGER) AS bin, s.lo + (c.bin - 1) * (s.hi - s.lo) / s.bins AS lo,
+  CASE WHEN c.bin = s.bins THEN s.hi ELSE s.lo + c.bin * (s.hi - s.lo) / s.bins END AS hi,
+  c.count, sum(c.count) OVER (ORDER BY c.bin) AS cumulative
+FROM c, s
+"""
+
+
 def sample_with_replacement(spark: SparkSession, data_dir: str, n: int = 1000,
                             seed: int = 42) -> DataFrame:
     """Draw exactly ``n`` customers with replacement, repeatably under ``seed``."""

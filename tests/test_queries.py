@@ -20,6 +20,9 @@ ORACLES = [
     (star.part_text_formatting, star.PART_TEXT_FORMATTING_SQL),
     (star.order_activity_labels, star.ORDER_ACTIVITY_LABELS_SQL),
     (star.order_price_describe, star.ORDER_PRICE_DESCRIBE_SQL),
+    (star.balance_number_formatting, star.BALANCE_NUMBER_FORMATTING_SQL),
+    (star.order_price_histogram, star.ORDER_PRICE_HISTOGRAM_SQL),
+    (star.lineitem_quantity_price_grid, star.LINEITEM_QUANTITY_PRICE_GRID_SQL),
     (star.order_price_trimmed_bins, star.ORDER_PRICE_TRIMMED_BINS_SQL),
     (events.event_type_summary, events.EVENT_TYPE_SUMMARY_SQL),
     (events.user_event_type_matrix, events.USER_EVENT_TYPE_MATRIX_SQL),
