@@ -66,6 +66,17 @@ def track_genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("track_id", "top_id", "first_genre_id", "first_top_id")
 
 
+TRACK_GENRE_LOOKUP_SQL = r"""
+WITH t AS (SELECT track_id, nullif(trim(genre_top), '') AS genre_top,
+             CASE WHEN regexp_full_match(genres, '\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]')
+                  THEN list_transform(regexp_extract_all(genres, '-?[0-9]+'), lambda x: CAST(x AS INTEGER)) END AS ids
+           FROM tracks)
+SELECT t.track_id, r.genre_id AS top_id, t.ids[1] AS first_genre_id, g.top_level AS first_top_id
+FROM t LEFT JOIN genres r ON r.parent = 0 AND r.title = t.genre_top
+LEFT JOIN genres g ON g.genre_id = t.ids[1]
+"""
+
+
 def track_genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-hot indicators of the top-level genres reached by each track's listed ids."""
     tracks = typed_tracks(read_table(spark, data_dir, "tracks"))

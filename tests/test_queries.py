@@ -27,6 +27,8 @@ ORACLES = [
     (events.event_type_summary, events.EVENT_TYPE_SUMMARY_SQL),
     (events.user_event_type_matrix, events.USER_EVENT_TYPE_MATRIX_SQL),
     (events.events_price_summary, events.EVENTS_PRICE_SUMMARY_SQL),
+    (events.event_props_parse, events.EVENT_PROPS_PARSE_SQL),
+    (music.track_genre_lookup, music.TRACK_GENRE_LOOKUP_SQL),
     (engagement.adoption_labels, engagement.ADOPTION_LABELS_SQL),
     (engagement.adoption_features, engagement.ADOPTION_FEATURES_SQL),
     (logins.login_counts_15min, logins.LOGIN_COUNTS_15MIN_SQL),
