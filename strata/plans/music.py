@@ -92,6 +92,17 @@ def track_genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("track_id", "top_id", F.col("has_genre").cast("int")))
 
 
+TRACK_GENRE_INDICATORS_SQL = r"""
+WITH t AS (SELECT track_id, CASE WHEN regexp_full_match(genres, '\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]')
+                  THEN list_transform(regexp_extract_all(genres, '-?[0-9]+'), lambda x: CAST(x AS INTEGER)) END AS ids FROM tracks),
+e AS (SELECT DISTINCT t.track_id, g.top_level FROM t, unnest(t.ids) AS u(gid) JOIN genres g ON g.genre_id = u.gid),
+r AS (SELECT genre_id AS top_id FROM genres WHERE parent = 0)
+SELECT t.track_id, r.top_id,
+  CAST(CASE WHEN e.track_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS has_genre
+FROM t CROSS JOIN r LEFT JOIN e ON e.track_id = t.track_id AND e.top_level = r.top_id
+"""
+
+
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per split and top genre, with shares and ranks within the split."""
     tracks = read_table(spark, data_dir, "tracks")
@@ -127,6 +138,17 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str, top_n: int = 50) -> D
                       F.log("tracks").alias("log_tracks"))
 
 
+GENRE_COOCCURRENCE_SQL = r"""
+WITH t AS (SELECT track_id, list_distinct(CASE WHEN regexp_full_match(genres, '\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]')
+                  THEN list_transform(regexp_extract_all(genres, '-?[0-9]+'), lambda x: CAST(x AS INTEGER)) END) AS ids FROM tracks),
+e AS (SELECT track_id, unnest(ids) AS g FROM t WHERE ids IS NOT NULL),
+top AS (SELECT g FROM e GROUP BY g ORDER BY count(*) DESC, g LIMIT 50),
+k AS (SELECT e.track_id, e.g FROM e JOIN top ON e.g = top.g)
+SELECT a.g AS genre_a, b.g AS genre_b, count(*) AS tracks, ln(count(*)) AS log_tracks
+FROM k a JOIN k b ON a.track_id = b.track_id GROUP BY 1, 2
+"""
+
+
 def modelling_set(tracks: DataFrame, features: DataFrame, genres: DataFrame, subset: str = "small") -> DataFrame:
     feats = features.select("track_id", "mfcc_mean", "chroma_mean", "spectral_centroid_mean", "zcr_mean").distinct()
     vec = F.concat(F.transform("mfcc_mean", lambda v: v.cast("double")),

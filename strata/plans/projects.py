@@ -90,3 +90,15 @@ def project_top_themes(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     top = per_code.orderBy(F.col("entries").desc(), F.col("code").asc()).limit(k)
     w = Window.orderBy(F.col("entries").desc(), F.col("code").asc())
     return top.select(F.row_number().over(w).alias("rank"), "code", "name", "entries", "projects")
+
+
+PROJECT_TOP_THEMES_SQL = """
+WITH e AS (SELECT project_id, t.code AS code, nullif(trim(t.name), '') AS nm
+           FROM projects, unnest(mjtheme_namecode) AS u(t)),
+c AS (SELECT code, nm, count(*) AS n FROM e WHERE nm IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT code, arg_min(nm, (-n, nm)) AS canon FROM c GROUP BY code),
+p AS (SELECT code, count(*) AS entries, count(DISTINCT project_id) AS projects FROM e GROUP BY code)
+SELECT CAST(row_number() OVER (ORDER BY entries DESC, p.code) AS INTEGER) AS rank, p.code, k.canon AS name,
+  entries, projects
+FROM p LEFT JOIN k ON p.code = k.code ORDER BY entries DESC, p.code LIMIT 10
+"""

@@ -40,6 +40,10 @@ ORACLES = [
     (projects.project_themes, projects.PROJECT_THEMES_SQL),
     (projects.project_top_countries, projects.PROJECT_TOP_COUNTRIES_SQL),
     (music.genre_counts, music.GENRE_COUNTS_SQL),
+    (music.track_genre_indicators, music.TRACK_GENRE_INDICATORS_SQL),
+    (music.genre_cooccurrence, music.GENRE_COOCCURRENCE_SQL),
+    (reviews.review_tfidf, reviews.REVIEW_TFIDF_SQL),
+    (projects.project_top_themes, projects.PROJECT_TOP_THEMES_SQL),
     (reviews.review_bag_of_words, reviews.REVIEW_BAG_OF_WORDS_SQL),
     (reviews.review_critic_stats, reviews.REVIEW_CRITIC_STATS_SQL),
     (survey.survey_weighted_summary, survey.SURVEY_WEIGHTED_SUMMARY_SQL),
