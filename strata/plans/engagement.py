@@ -27,6 +27,15 @@ def engagement_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "time_stamp", "visits_7d")
 
 
+ENGAGEMENT_ROLLING_7D_SQL = """
+WITH v AS (SELECT DISTINCT user_id, time_stamp FROM engagement WHERE visited = 1)
+SELECT a.user_id, a.time_stamp,
+  (SELECT count(*) FROM v b WHERE b.user_id = a.user_id
+     AND b.time_stamp > a.time_stamp - INTERVAL 7 DAY AND b.time_stamp <= a.time_stamp) AS visits_7d
+FROM v a
+"""
+
+
 def adoption_labels_from(accounts: DataFrame, engagement: DataFrame, min_visits: int = 3) -> DataFrame:
     counted = trailing_counts(visits(engagement), "user_id", "time_stamp", WEEK_US, "visits_7d")
     per_user = counted.groupBy("user_id").agg(
@@ -67,6 +76,17 @@ def adoption_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("adopters") / F.col("users")).alias("adoption_rate"))
 
 
+ADOPTION_RATE_BY_SOURCE_SQL = """
+WITH v AS (SELECT DISTINCT user_id, time_stamp FROM engagement WHERE visited = 1),
+c AS (SELECT a.user_id, (SELECT count(*) FROM v b WHERE b.user_id = a.user_id
+        AND b.time_stamp > a.time_stamp - INTERVAL 7 DAY AND b.time_stamp <= a.time_stamp) AS w FROM v a),
+u AS (SELECT user_id, max(w) AS m FROM c GROUP BY user_id)
+SELECT creation_source, count(*) AS users, CAST(sum(CASE WHEN coalesce(m, 0) >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS adopters,
+  sum(CASE WHEN coalesce(m, 0) >= 3 THEN 1 ELSE 0 END) / count(*) AS adoption_rate
+FROM accounts acc LEFT JOIN u ON acc.user_id = u.user_id GROUP BY creation_source
+"""
+
+
 def adoption_features_from(accounts: DataFrame) -> DataFrame:
     anchor_s = accounts.select(F.max("last_session_creation_time")).scalar()
     anchor_us = anchor_s * F.lit(1_000_000)

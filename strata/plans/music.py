@@ -197,6 +197,12 @@ def spectrogram_fixed_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_committed(spark, f"{root}/cropped", key).select("track_id", "values")
 
 
+SPECTROGRAM_FIXED_LENGTH_SQL = """
+SELECT track_id, db[1:n_mels * 640] AS values FROM spectrograms
+WHERE db IS NOT NULL AND n_frames IS NOT NULL AND len(db) = n_frames * n_mels AND n_frames >= 640
+"""
+
+
 def spectrogram_log_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cropped decibel spectrograms as natural-log power: v x ln(10) / 10."""
     _spec, kept, _rejects = _cropped(spark, data_dir)
@@ -204,6 +210,13 @@ def spectrogram_log_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("track_id", F.transform("values", lambda v: v.cast("double") * factor).alias("log_power"))
 
 
+SPECTROGRAM_LOG_POWER_SQL = """
+SELECT track_id, list_transform(db[1:n_mels * 640], lambda v: CAST(v AS DOUBLE) * (ln(10) / 10)) AS log_power
+FROM spectrograms
+WHERE db IS NOT NULL AND n_frames IS NOT NULL AND len(db) = n_frames * n_mels AND n_frames >= 640
+"""
+
+
 def genre_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Variance explained by the leading principal components of the audio features."""
     data = modelling_set(read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "track_features"),

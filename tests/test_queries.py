@@ -35,6 +35,11 @@ ORACLES = [
     (riders.rider_retention_labels, riders.RIDER_RETENTION_LABELS_SQL),
     (riders.rider_rating_imputation, riders.RIDER_RATING_IMPUTATION_SQL),
     (riders.rider_retention_rates, riders.RIDER_RETENTION_RATES_SQL),
+    (riders.rider_rule_confusion, riders.RIDER_RULE_CONFUSION_SQL),
+    (engagement.engagement_rolling_7d, engagement.ENGAGEMENT_ROLLING_7D_SQL),
+    (engagement.adoption_rate_by_source, engagement.ADOPTION_RATE_BY_SOURCE_SQL),
+    (music.spectrogram_fixed_length, music.SPECTROGRAM_FIXED_LENGTH_SQL),
+    (music.spectrogram_log_power, music.SPECTROGRAM_LOG_POWER_SQL),
     (survey.survey_trend_line, survey.SURVEY_TREND_LINE_SQL),
     (reviews.review_doc_frequency_cdf, reviews.REVIEW_DOC_FREQUENCY_CDF_SQL),
     (projects.project_themes, projects.PROJECT_THEMES_SQL),
