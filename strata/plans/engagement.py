@@ -147,6 +147,13 @@ def engagement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("visit_date").cast("date"))
 
 
+ENGAGEMENT_INGEST_SQL = """
+SELECT DISTINCT e.time_stamp, e.user_id, CAST(e.time_stamp AS DATE) AS visit_date
+FROM engagement e JOIN accounts a ON e.user_id = a.user_id
+WHERE e.visited = 1
+"""
+
+
 def engagement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rows of the last committed engagement ingest, with reasons."""
     engagement_ingest(spark, data_dir)

@@ -45,6 +45,13 @@ def logins_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("login_ts").cast("timestamp"), F.col("login_date").cast("date"))
 
 
+LOGINS_INGEST_SQL = r"""
+WITH v AS (SELECT try_strptime(login_time, '%Y-%m-%d %H:%M:%S') AS ts FROM logins
+           WHERE regexp_full_match(login_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'))
+SELECT ts AS login_ts, CAST(ts AS DATE) AS login_date FROM v WHERE ts IS NOT NULL
+"""
+
+
 def login_counts_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins per 15-minute interval over the whole span, empty intervals as 0."""
     v = valid_logins(read_table(spark, data_dir, "logins"))
@@ -73,6 +80,18 @@ def login_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("daily_mean").alias("mean_hourly_logins"))
 
 
+LOGIN_DAILY_CYCLE_SQL = r"""
+WITH v AS (SELECT try_strptime(login_time, '%Y-%m-%d %H:%M:%S') AS ts FROM logins
+           WHERE regexp_full_match(login_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')),
+h AS (SELECT date_trunc('hour', ts) AS hr FROM v WHERE ts IS NOT NULL),
+c AS (SELECT hr, count(*) AS n FROM h GROUP BY hr),
+g AS (SELECT unnest(generate_series((SELECT min(hr) FROM h), (SELECT max(hr) FROM h), INTERVAL 1 HOUR)) AS hr),
+f AS (SELECT g.hr, coalesce(c.n, 0) AS n FROM g LEFT JOIN c ON g.hr = c.hr),
+d AS (SELECT CAST(hr AS DATE) AS day, avg(n) AS m FROM f GROUP BY 1)
+SELECT last_day(day) AS month_end, avg(m) AS mean_hourly_logins FROM d GROUP BY 1
+"""
+
+
 def logins_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw login rows the typed ingest rejected (NULL, empty, impossible or other layouts)."""
     logins_ingest(spark, data_dir)

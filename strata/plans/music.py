@@ -45,6 +45,16 @@ def track_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "track_id", "genre_ids", "n_genres", "genre_top", "split", "subset", "duration")
 
 
+TRACK_INGEST_SQL = r"""
+WITH t AS (SELECT *, CASE WHEN regexp_full_match(genres, '\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]')
+                  THEN list_transform(regexp_extract_all(genres, '-?[0-9]+'), lambda x: CAST(x AS INTEGER)) END AS ids
+           FROM tracks)
+SELECT track_id, ids AS genre_ids, CAST(len(ids) AS INTEGER) AS n_genres, nullif(trim(genre_top), '') AS genre_top,
+  split, subset, nullif(duration, 0) AS duration
+FROM t WHERE ids IS NOT NULL
+"""
+
+
 def _roots(genres: DataFrame) -> DataFrame:
     return genres.where(F.col("parent") == 0).select(F.col("genre_id").alias("top_id"),
                                                      F.col("title").alias("_title"))

@@ -36,6 +36,11 @@ ORACLES = [
     (riders.rider_rating_imputation, riders.RIDER_RATING_IMPUTATION_SQL),
     (riders.rider_retention_rates, riders.RIDER_RETENTION_RATES_SQL),
     (riders.rider_rule_confusion, riders.RIDER_RULE_CONFUSION_SQL),
+    (reviews.review_ingest, reviews.REVIEW_INGEST_SQL),
+    (music.track_ingest, music.TRACK_INGEST_SQL),
+    (logins.logins_ingest, logins.LOGINS_INGEST_SQL),
+    (logins.login_daily_cycle, logins.LOGIN_DAILY_CYCLE_SQL),
+    (engagement.engagement_ingest, engagement.ENGAGEMENT_INGEST_SQL),
     (engagement.engagement_rolling_7d, engagement.ENGAGEMENT_ROLLING_7D_SQL),
     (engagement.adoption_rate_by_source, engagement.ADOPTION_RATE_BY_SOURCE_SQL),
     (music.spectrogram_fixed_length, music.SPECTROGRAM_FIXED_LENGTH_SQL),
