@@ -181,6 +181,24 @@ def survey_weighted_density(spark: SparkSession, data_dir: str, bins: int = 50)
         F.when(width > 0, F.col("weight") / (F.col("total_w") * width)).alias("density"))
 
 
+SURVEY_WEIGHTED_DENSITY_SQL = """
+WITH r AS (SELECT TYPEHUQ AS k, false AS overall, TOTALBTU AS y, NWEIGHT AS w FROM survey
+           UNION ALL SELECT NULL, true, TOTALBTU, NWEIGHT FROM survey),
+s AS (SELECT k, overall, min(y) AS lo, max(y) AS hi, sum(w) AS tw,
+             CASE WHEN max(y) = min(y) THEN 1 ELSE 50 END AS nb FROM r GROUP BY k, overall),
+b AS (SELECT r.k, r.overall, CASE WHEN s.hi = s.lo THEN 1
+        ELSE least(CAST(floor((r.y - s.lo) * s.nb / (s.hi - s.lo)) AS INTEGER) + 1, s.nb) END AS bin, r.w
+      FROM r JOIN s ON r.k IS NOT DISTINCT FROM s.k AND r.overall = s.overall),
+g AS (SELECT s.*, unnest(range(1, s.nb + 1)) AS bin FROM s),
+c AS (SELECT k, overall, bin, sum(w) AS weight FROM b GROUP BY 1, 2, 3)
+SELECT g.k AS TYPEHUQ, CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / g.nb) AS bin_lo,
+  CASE WHEN g.bin = g.nb THEN g.hi ELSE g.lo + g.bin * ((g.hi - g.lo) / g.nb) END AS bin_hi,
+  coalesce(c.weight, 0.0) AS weight,
+  CASE WHEN g.hi > g.lo THEN coalesce(c.weight, 0.0) / (g.tw * ((g.hi - g.lo) / g.nb)) END AS density
+FROM g LEFT JOIN c ON g.k IS NOT DISTINCT FROM c.k AND g.overall = c.overall AND g.bin = c.bin
+"""
+
+
 def survey_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of energy use per housing type."""
     s = read_table(spark, data_dir, "survey").select("TYPEHUQ", Y).where(F.col(Y).isNotNull())
@@ -370,6 +388,17 @@ def survey_median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", "n", med.alias("prediction"), "r2", "rmse", "median_ae")
 
 
+SURVEY_MEDIAN_BASELINE_SQL = """
+WITH s AS (SELECT DOEID, TOTALBTU AS y, CASE WHEN DOEID % 5 = 0 THEN 'test' ELSE 'train' END AS split
+           FROM survey WHERE TOTALBTU IS NOT NULL),
+m AS (SELECT quantile_cont(y, 0.5) AS med FROM s WHERE split = 'train')
+SELECT split, count(*) AS n, any_value(med) AS prediction,
+  1 - sum((y - med) * (y - med)) / (var_pop(y) * count(*)) AS r2,
+  sqrt(sum((y - med) * (y - med)) / count(*)) AS rmse, quantile_cont(abs(y - med), 0.5) AS median_ae
+FROM s, m GROUP BY split
+"""
+
+
 def regression_report(scored: DataFrame, y: str, pred: str) -> DataFrame:
     """Per split: n, R-squared about the split's own mean, RMSE and median absolute error."""
     err = F.col(y) - F.col(pred)

@@ -58,6 +58,8 @@ ORACLES = [
     (reviews.review_critic_stats, reviews.REVIEW_CRITIC_STATS_SQL),
     (survey.survey_weighted_summary, survey.SURVEY_WEIGHTED_SUMMARY_SQL),
     (survey.survey_box_stats, survey.SURVEY_BOX_STATS_SQL),
+    (survey.survey_median_baseline, survey.SURVEY_MEDIAN_BASELINE_SQL),
+    (survey.survey_weighted_density, survey.SURVEY_WEIGHTED_DENSITY_SQL),
 ]
 
 
