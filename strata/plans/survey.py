@@ -130,6 +130,20 @@ def survey_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("r.imputed_rows") / F.col("_n")).alias("imputed_share"))
 
 
+SURVEY_IMPUTATION_AUDIT_SQL = """
+WITH cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'survey'),
+flags AS (SELECT trim(variable) AS flag FROM codebook
+          WHERE lower(variable_description) LIKE '%imputation%' AND trim(variable) IN (SELECT column_name FROM cols)),
+long AS (UNPIVOT (SELECT COLUMNS('^Z') FROM survey) ON COLUMNS(*) INTO NAME flag VALUE v)
+SELECT f.flag,
+  CASE WHEN f.flag LIKE 'Z%' AND substr(f.flag, 2) IN (SELECT column_name FROM cols) THEN substr(f.flag, 2) END
+    AS covered_column,
+  count(*) FILTER (WHERE l.v = 1) AS imputed_rows,
+  count(*) FILTER (WHERE l.v = 1) / (SELECT count(*) FROM survey) AS imputed_share
+FROM flags f JOIN long l ON l.flag = f.flag GROUP BY f.flag
+"""
+
+
 # ---------------------------------------------------------------------------
 # summaries
 

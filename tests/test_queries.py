@@ -59,6 +59,7 @@ ORACLES = [
     (survey.survey_weighted_summary, survey.SURVEY_WEIGHTED_SUMMARY_SQL),
     (survey.survey_box_stats, survey.SURVEY_BOX_STATS_SQL),
     (survey.survey_median_baseline, survey.SURVEY_MEDIAN_BASELINE_SQL),
+    (survey.survey_imputation_audit, survey.SURVEY_IMPUTATION_AUDIT_SQL),
     (survey.survey_weighted_density, survey.SURVEY_WEIGHTED_DENSITY_SQL),
 ]
 
