@@ -143,19 +143,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     their equals but are never the one kept. Rows that repeat an id count as one
     document if their texts are equal, and are otherwise linked through that id.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), _word_hashes(F.col(text)).alias("words"))
-    sketched = materialize(_sketched(source, width))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    words = _word_hashes(F.col("text")).alias("words")
+    sketched = materialize(_sketched(source.select("id", words), width))
     rows = sketched.select("id", "n_shingles", "low", "high")
     # Equal sets are one class, represented by its smallest id.
     classes = (sketched.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
                .groupBy("low", "high").agg(F.min("id").alias("id")))
     leaders = sketched.join(classes, ["low", "high", "id"], "left_semi")
     entries = leaders.select("id", F.posexplode("bands").alias("band", "value")).select(
-        "id", F.xxhash64("band", "value").alias("bucket")).distinct()
+        "id", F.xxhash64("band", "value").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = materialize(entries.join(shared.select("bucket", "first"), "bucket"))
     involved = members.select("id").distinct()
-    sets = materialize(_sets(source.join(involved, "id", "left_semi"), width).dropDuplicates(["id"]))
+    sets = materialize(_sets(source.join(involved, "id", "left_semi").select("id", words), width).dropDuplicates(["id"]))
 
     # First with the smallest member of all its buckets, then one member of each component
     # with a member of the bucket's largest component, then whatever may still be linked.
