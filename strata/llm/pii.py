@@ -44,7 +44,6 @@ TERM = "term"
 CONTEXT_CHARS = 60
 MIN_PASSAGES = 3
 MIN_DISCLOSURE = 0.5
-KEY = ["id", "version"]
 
 
 def _words(text: Column) -> Column:
@@ -53,13 +52,9 @@ def _words(text: Column) -> Column:
 
 
 def _rows(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """(id, version, body): null texts are empty; the version tells rows of one id apart."""
+    """(row, body): null texts are empty; ``row`` is the id with a hash of the text, as ids may repeat."""
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(body).alias("version"), body.alias("body"))
-
-
-def _same_row(left: DataFrame, right: DataFrame) -> Column:
-    return left["id"].eqNullSafe(right["id"]) & (left["version"] == right["version"])
+    return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(body).alias("version")).alias("row"), body.alias("body"))
 
 
 def _context(body: Column, span: Column) -> Column:
@@ -94,30 +89,28 @@ def disclosing_terms(rows: DataFrame, mentions: DataFrame, min_passages: int = M
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, version, spans), one row per input row: identifiers and disclosing terms by position.
+    """(row, spans), one row per input row: identifiers and disclosing terms by position.
 
-    Null and empty texts have no spans. Rows that repeat an id are searched each
-    on its own; ``version`` is the hash of their text. Further columns are ignored.
+    ``row`` holds the id and a hash of the text, so rows that repeat an id are
+    searched each on its own. Null and empty texts have no spans. Further columns
+    are ignored.
     """
     rows = _rows(docs, id_col, text)
-    searched = rows.select("id", "version", "body", spans_of(F.col("body"), RULES).alias("spans"))
+    searched = rows.select("row", "body", spans_of(F.col("body"), RULES).alias("spans"))
     mentions = F.transform("spans", lambda s: F.struct(F.lower(s["hit"]).alias("entity"),
                                                        _context(F.col("body"), s).alias("context")))
-    found = materialize(searched.select("id", "version", "spans", mentions.alias("mentions")))
+    found = materialize(searched.select("row", "spans", mentions.alias("mentions")))
     terms = materialize(disclosing_terms(rows, found.select(F.inline("mentions"))))
     if terms.isEmpty():
-        return found.select("id", "version", "spans")
+        return found.select("row", "spans")
 
-    used = (rows.select("id", "version", F.explode(_words(F.col("body"))).alias("term")).join(terms, "term")
-            .groupBy("id", "version").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    used = (rows.select("row", F.explode(_words(F.col("body"))).alias("term")).join(terms, "term")
+            .groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = (rows.join(used, _same_row(rows, used))
-              .select(rows["id"], rows["version"], located(F.col("body"), pattern, TERM, len(RULES)).alias("more"))
-              .dropDuplicates(KEY))
-    none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return (found.join(marked, _same_row(found, marked), "left")
-            .select(found["id"], found["version"],
-                    F.array_sort(F.concat("spans", F.coalesce("more", none))).alias("spans")))
+    marked = (rows.join(used, "row").select("row", located(F.col("body"), pattern, TERM, len(RULES)).alias("more"))
+              .dropDuplicates(["row"]))
+    more = F.coalesce("more", F.expr(f"cast(array() as array<{SPAN}>)"))
+    return found.join(marked, "row", "left").select("row", F.array_sort(F.concat("spans", more)).alias("spans"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,8 +118,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Dat
 
     All columns and rows stay; overlapping spans become one label. Null texts stay null.
     """
-    found = find_personal_data(docs, id_col, text).where(F.size("spans") > 0).dropDuplicates(KEY)
-    found = found.select(F.struct("id", "version").alias("_row"), F.col("spans").alias("_spans"))
+    found = find_personal_data(docs, id_col, text).where(F.size("spans") > 0).dropDuplicates(["row"])
+    found = found.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     body = F.col(text)
 
     def step(acc: Column, span: Column) -> Column:
@@ -149,5 +142,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind of identifier, a digest of their spans and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return found.select(
-        F.col("id").alias("doc_id"), *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in KINDS],
+        F.col("row.id").alias("doc_id"), *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in KINDS],
         F.sha2(written(F.col("spans"), KINDS), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
