@@ -9,10 +9,13 @@ joined text never merges across the border.
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import gc
 import hashlib
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -29,7 +32,7 @@ from strata.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 SLICE_CHARS = 1 << 22
 
 
@@ -174,58 +177,100 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+@contextlib.contextmanager
+def collection_paused() -> Iterator[None]:
+    """Python's cycle collector would walk all cached words again and again while new ones are made."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
+class WordCache:
+    """What is known of the latest words: when it is full, the words not used since it last was are forgotten."""
+
+    def __init__(self, words: int = CACHED_WORDS):
+        self.size, self.now, self.before = words, {}, {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Words to be learned; what is known of the others moves to ``now``."""
+        if len(self.now) > self.size:
+            self.now, self.before = {}, self.now
+        new = words - self.now.keys()
+        old = new & self.before.keys()
+        self.now.update((w, self.before[w]) for w in old)
+        return list(new - old)
+
+
 class TextEncoder:
-    """Encodes texts from their distinct words; each of ``views`` turns a word's ids into what is kept of them."""
+    """Encodes texts from their distinct words; ``view`` turns a word's ids into what is kept of them."""
 
-    def __init__(self, bpe: WordBpe, *views: Callable[[list[int]], str | bytes]):
-        self.bpe, self.views = bpe, views
-        self.kept: list[dict[str, str | bytes]] = [{} for _ in views]
+    def __init__(self, bpe: WordBpe, view: Callable[[WordBpe, list[int]], tuple | bytes]):
+        self.bpe, self.view, self.cache = bpe, view, WordCache()
+        self.lines = regex.compile(bpe.words.pattern + "|\n")
 
-    def _parts(self, word: str) -> list[str]:
-        """The pre-tokens of a word; special tokens stand for themselves."""
-        parts = []
-        for part in self.bpe.breaks.split(word):
+    def _special_parts(self, word: str) -> list[int]:
+        """Ids of a word that holds special tokens: those stand for themselves, whatever is around them."""
+        ids = []
+        for part in filter(None, self.bpe.breaks.split(word)):
             if part in self.bpe.special:
-                parts.append(part)
-            else:  # a capital sigma has one lower-case form here, wherever it stands
-                low = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-                parts += self.bpe.words.findall(low)
-        return parts
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.kept[0]) > CACHED_WORDS:
-            for kept in self.kept:
-                kept.clear()
-        parts = {word: self._parts(word) for word in words - self.kept[0].keys()}
-        bodies = {p for found in parts.values() for p in found if p not in self.bpe.special}
-        ids = self.bpe.encode([b.encode() for b in bodies])
-        for word, found in parts.items():
-            own = [i for p in found for i in ([self.bpe.special[p]] if p in self.bpe.special else ids[p.encode()])]
-            for kept, view in zip(self.kept, self.views):
-                kept[word] = view(own)
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[str | bytes], ...]]:
-        """For each text, one list per view with the parts of its words in order."""
+                ids.append(self.bpe.special[part])
+            else:
+                ids += self._ids([part])[0]
+        return ids
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        # A capital sigma has one lower-case form here, wherever it stands.
+        low = unicodedata.normalize("NFC", "\n".join([*words, ""])).replace("\u03a3", "\u03c3").lower()
+        parts = self.lines.findall(low)
+        ids = self.bpe.encode([p.encode() for p in set(parts) - {"\n"}])
+        ids = {p.decode(): found for p, found in ids.items()}
+        result, own = [], []
+        for part in parts:
+            if part == "\n":
+                result.append(own)
+                own = []
+            else:
+                own = own + ids[part] if own else ids[part]
+        return result
+
+    def _learn(self, new: list[str]) -> None:
+        marked = [w for w in new if "<|" in w and self.bpe.breaks.search(w)]
+        plain = list(set(new) - set(marked)) if marked else new
+        self.cache.now.update((w, self.view(self.bpe, ids)) for w, ids in zip(plain, self._ids(plain)))
+        self.cache.now.update((w, self.view(self.bpe, self._special_parts(w))) for w in marked)
+
+    def encode(self, texts: list[str | None]) -> Iterator[list]:
+        """For each text, what is kept of each of its words, in order."""
         start, size = 0, 0
         for i, text in enumerate([*texts, None]):
             size += len(text or "")
             if size < SLICE_CHARS and i < len(texts):
                 continue
             split = [split_words(t or "") for t in texts[start:i + 1]]
-            self.learn(set().union(*split))
+            with collection_paused():
+                self._learn(self.cache.missing(set().union(*split)))
+            known = self.cache.now
             for words in split:
-                yield tuple([kept[w] for w in words] for kept in self.kept)
+                yield [known[w] for w in words]
             start, size = i + 1, 0
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordBpe:
-    return WordBpe(definition)
+def id_bytes(bpe: WordBpe, ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit ids."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def written_ids(bpe: WordBpe, ids: list[int]) -> tuple[str, str]:
+    """Decimal ids, and the tokens they name."""
+    return " ".join(map(str, ids)), " ".join([bpe.names[i] for i in ids])
 
 
-def load_encoder(definition: str) -> WordBpe:
-    """The encoder of a tokenizer definition, built once per Python process."""
-    return _encoder(definition)
+@functools.lru_cache(maxsize=2)
+def load_encoder(definition: str, view: Callable[[WordBpe, list[int]], tuple | bytes]) -> TextEncoder:
+    """The encoder of a tokenizer definition; a Python process keeps it, with its words, from task to task."""
+    return TextEncoder(WordBpe(definition), view)
 
 
 def read_definition(folder: str | None = None) -> str:
@@ -247,14 +292,13 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text:
     kind = docs.schema[id_col].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_encoder(held.value)
-        encoder = TextEncoder(bpe, lambda ids: " ".join(map(str, ids)), lambda ids: " ".join([bpe.names[i] for i in ids]))
+        encoder = load_encoder(held.value, written_ids)
         finish = (lambda t: hashlib.sha256(t.encode()).hexdigest()) if digests else str
         for batch in batches:
             rows = []
-            for ids, names in encoder.encode(batch.column(1).to_pylist()):
-                written = " ".join(ids)
-                rows.append((written.count(" ") + 1 if written else 0, finish(written), finish(" ".join(names))))
+            for words in encoder.encode(batch.column(1).to_pylist()):
+                written, names = " ".join([w[0] for w in words]), " ".join([w[1] for w in words])
+                rows.append((written.count(" ") + 1 if written else 0, finish(written), finish(names)))
             count, written, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count, pa.int64()), pa.array(written, pa.string()),
                                               pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids", "decoded"])

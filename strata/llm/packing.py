@@ -1,6 +1,6 @@
 """Packing token sequences along a space-filling curve.
 
-A document's hashed n-gram vector is projected to three dimensions, and its place
+A document's hashed word vector is projected to three dimensions, and its place
 on the Hilbert curve through them is its sort key, so documents that are alike
 become neighbours. After a range sort by that key each task packs its stretch of
 the curve: the token ids follow one another and are cut every ``length`` ids.
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import TextEncoder, load_encoder, read_definition
+from strata.llm.bpe import id_bytes, load_encoder, read_definition
 from strata.sources.tables import read_table
 
 LENGTH = 2048
@@ -57,16 +57,17 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _signs() -> np.ndarray:
-    """For each hashed n-gram, one random bit per dimension, each in its lane."""
+    """For each hashed word, one random bit per dimension, each in its lane."""
     bits = np.random.default_rng(3).integers(0, 2, (DIMENSIONS, 1 << 16), np.int64)
     return sum(bits[d] << (_LANE * d) for d in range(DIMENSIONS))
 
 
 def curve_keys(texts: list[str | None]) -> np.ndarray:
-    """Hilbert position of each text; empty texts are at 0.
+    """Hilbert position of each text.
 
-    Each coordinate is the share of the text's 4-byte n-grams whose hash has that
-    dimension's bit. Texts beyond two million bytes may be placed anywhere.
+    Words are hashed by their first four bytes, and each coordinate is the share of
+    the text's words whose hash has that dimension's bit. Texts of over two million
+    words may be placed anywhere.
     """
     signs = _signs()
     keys = np.zeros(len(texts), np.int64)
@@ -75,13 +76,14 @@ def curve_keys(texts: list[str | None]) -> np.ndarray:
         held += len(text or "")
         if held < 1 << 20 and i < len(texts):
             continue
-        parts = [(t or "").encode() for t in texts[start:i + 1]]
-        data = np.frombuffer(b"".join(parts) + b"\0\0\0", np.uint8)
-        ends = np.cumsum([0, *map(len, parts)])
-        code = data[:-3].astype(np.uint32)
-        for n in (1, 2, 3):
-            code = code * np.uint32(0x01000193) + data[n:len(data) - 3 + n]
+        parts = [b" " + (t or "").encode() for t in texts[start:i + 1]]
+        data = np.frombuffer(b"".join(parts) + b" \0\0\0\0", np.uint8)
+        words = np.flatnonzero(data[:-4] <= 32) + 1
+        code = np.zeros(len(words), np.uint32)
+        for n in range(4):
+            code = code * np.uint32(0x01000193) + data[words + n]
         sums = np.concatenate([[0], np.cumsum(signs[(code * np.uint32(0x9E3779B1)) >> np.uint32(16)])])
+        ends = np.searchsorted(words, np.cumsum([0, *map(len, parts)]), side="right")
         hits, size = sums[ends[1:]] - sums[ends[:-1]], np.maximum(np.diff(ends), 1)
         lanes = [(hits >> (_LANE * d)) & ((1 << _LANE) - 1) for d in range(DIMENSIONS)]
         points = np.stack([np.minimum(lane * ((1 << BITS) - 1) // size, (1 << BITS) - 1) for lane in lanes], axis=1)
@@ -125,12 +127,12 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text: str = "
     along = rows.withColumn("key", key("text")).repartitionByRange("key", "id").sortWithinPartitions("key", "id", "text")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(load_encoder(held.value), lambda ids: np.array(ids, "<u4").tobytes())
+        encoder = load_encoder(held.value, id_bytes)
         packer = Packer(length, TaskContext.get().partitionId() << 36)
         close = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for frame in frames:
             pieces = []
-            for doc, (parts,) in zip(frame["id"].tolist(), encoder.encode(frame["text"].tolist())):
+            for doc, parts in zip(frame["id"].tolist(), encoder.encode(frame["text"].tolist())):
                 ids = b"".join(parts) + close
                 for start, size, sequence, offset in packer.add(len(ids) // 4):
                     crc = zlib.crc32(ids[4 * start:4 * (start + size)])

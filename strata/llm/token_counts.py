@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from strata.llm.bpe import CACHED_WORDS, SLICE_CHARS, split_words
+from strata.llm.bpe import SLICE_CHARS, WordCache, collection_paused, split_words
 from strata.llm.tries import PieceAutomaton, WordTrie, by_length
 from strata.sources.tables import read_table
 
@@ -83,8 +83,9 @@ class UnigramCounter:
 
 
 @functools.lru_cache(maxsize=1)
-def _counter(pieces: tuple[bytes, ...]) -> UnigramCounter:
-    return UnigramCounter(list(pieces))
+def _counter(pieces: tuple[bytes, ...]) -> tuple[UnigramCounter, WordCache]:
+    """A Python process keeps the vocabulary and the counted words from task to task."""
+    return UnigramCounter(list(pieces)), WordCache()
 
 
 def count_tokens(docs: DataFrame, pieces: list[bytes], id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,7 +98,7 @@ def count_tokens(docs: DataFrame, pieces: list[bytes], id_col: str = "doc_id", t
     held = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = _counter(held.value), {}
+        counter, cache = _counter(held.value)
         for batch in batches:
             texts, rows, start, size = batch.column(1).to_pylist(), [], 0, 0
             for i, body in enumerate([*texts, None]):
@@ -105,11 +106,11 @@ def count_tokens(docs: DataFrame, pieces: list[bytes], id_col: str = "doc_id", t
                 if size < SLICE_CHARS and i < len(texts):
                     continue
                 split = [split_words(t or "") for t in texts[start:i + 1]]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = {w: (WORD_START + w).encode() for w in set().union(*split) - known.keys()}
-                counted = counter.count(list(new.values()))
-                known.update((w, counted[b]) for w, b in new.items())
+                new = {w: (WORD_START + w).encode() for w in cache.missing(set().union(*split))}
+                known = cache.now
+                with collection_paused():
+                    counted = counter.count(list(new.values()))
+                    known.update((w, counted[b]) for w, b in new.items())
                 for words in split:
                     found = [known[w] for w in words]
                     rows.append((len(words), sum(n for n, _ in found), float(sum(s for _, s in found))))
