@@ -161,7 +161,7 @@ def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) ->
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
     Each round takes the minimum label over a node's neighbours, then jumps
@@ -171,7 +171,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     labels = materialize(nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp")))
     previous = None
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         proposed = (edges.join(labels.withColumnRenamed("vec_id", "src"), "src")
                     .groupBy("dst").agg(F.min("comp").alias("_new")))
         stepped = (labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
@@ -182,21 +182,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = materialize(jumped)
         total = labels.agg(F.sum("comp")).first()[0]
         if total == previous:
-            break
+            return labels
         previous = total
-    return labels
 
 
 def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int | None = None) -> DataFrame:
     """Density clusters: (vec_id, cluster, is_core); noise is -1; clusters are numbered by
-    their smallest vec_id; a border row joins the lowest-numbered neighbouring cluster."""
+    their smallest vec_id, border rows included; a border row joins the lowest-numbered neighbouring cluster."""
     pairs = materialize(neighbour_pairs(df, eps, block_size))
     counts = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("_nb"))
     core = counts.where(F.col("_nb") >= min_points).select(F.col("src").alias("vec_id"))
     core_edges = (pairs.join(core.withColumnRenamed("vec_id", "src"), "src", "left_semi")
                   .join(core.withColumnRenamed("vec_id", "dst"), "dst", "left_semi"))
     comps = connected_components(core, core_edges.select("src", "dst"))
-    numbered = global_positions(comps.select("comp").distinct(), [F.col("comp")], name="cluster", start=0)
+    near = pairs.join(comps.withColumnRenamed("vec_id", "dst"), "dst").groupBy("comp").agg(F.min("src").alias("_first"))
+    numbered = global_positions(near, [F.col("_first")], name="cluster", start=0).select("comp", "cluster")
     core_cluster = comps.join(numbered, "comp").select("vec_id", "cluster")
     border = (pairs.join(core_cluster.withColumnRenamed("vec_id", "dst"), "dst")
               .groupBy("src").agg(F.min("cluster").alias("_bc")))

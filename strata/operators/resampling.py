@@ -82,6 +82,25 @@ def bootstrap_means(df: DataFrame, value: str, key: str, group: str | None, reps
     return out if group else out.drop(gcol)
 
 
+def hypergeometric_table(good: int, bad: int, sample: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a hypergeometric variable and their cumulative probabilities, for counts of any size.
+
+    Neighbouring probabilities have a simple ratio, so their logarithms add up from
+    the centre outwards. Values over 12 standard deviations away are left out: their
+    joint probability is below what a double can hold beside 1.
+    """
+    total = good + bad
+    centre = sample * good / max(total, 1)
+    spread = np.sqrt(centre * (bad / max(total, 1)) * (total - sample) / max(total - 1, 1))
+    low = max(0, sample - bad, int(centre - 12 * spread) - 30)
+    high = min(good, sample, int(centre + 12 * spread) + 30)
+    k = np.arange(low, high, dtype=np.float64)
+    ratio = np.log(good - k) + np.log(sample - k) - np.log(k + 1) - np.log(bad - sample + k + 1)
+    weight = np.concatenate([[0.0], np.cumsum(ratio)])
+    weight = np.exp(weight - weight.max())
+    return np.arange(low, high + 1), np.cumsum(weight) / weight.sum()
+
+
 def hypergeometric_draws(reps_df: DataFrame, rep: str, good, bad, sample, seed: int) -> DataFrame:
     """Add ``drawn``: a hypergeometric draw per replicate, seeded by (seed, replicate).
 
@@ -92,9 +111,11 @@ def hypergeometric_draws(reps_df: DataFrame, rep: str, good, bad, sample, seed:
     @F.pandas_udf(T.LongType())
     def draw(r: pd.Series, g: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
         out = np.empty(len(r), dtype=np.int64)
-        for i, (ri, gi, bi, ni) in enumerate(zip(r, g, b, n)):
-            rng = np.random.default_rng([seed & 0xFFFFFFFF, int(ri)])
-            out[i] = rng.hypergeometric(int(gi), int(bi), int(ni)) if ni > 0 else 0
+        u = np.array([np.random.default_rng([seed & 0xFFFFFFFF, int(i)]).random() for i in r])
+        cases = pd.Series(range(len(r))).groupby([g.to_numpy(), b.to_numpy(), n.to_numpy()])
+        for (good_n, bad_n, sample_n), rows in cases:
+            values, below = hypergeometric_table(int(good_n), int(bad_n), int(sample_n))
+            out[rows] = values[np.minimum(np.searchsorted(below, u[rows], side="right"), len(values) - 1)]
         return pd.Series(out)
 
     return reps_df.withColumn("drawn", draw(F.col(rep), good, bad, sample))

@@ -114,8 +114,8 @@ FROM accounts, a
 
 
 def _ingest_key(spark: SparkSession, data_dir: str) -> str:
-    return sinks.fingerprint(read_table(spark, data_dir, "engagement"), job="engagement_ingest",
-                             accounts=sorted(read_table(spark, data_dir, "accounts").inputFiles()))
+    return sinks.fingerprint(read_table(spark, data_dir, "engagement"), read_table(spark, data_dir, "accounts"),
+                             job="engagement_ingest")
 
 
 def engagement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +186,8 @@ def _fit_adoption_model(spark: SparkSession, data_dir: str, seed: int = 31):
     """Fit (or reload the committed) adoption model; returns (scored frame, model)."""
     from strata.operators.classification import ScaledLogistic
     frame, passthrough = _adoption_frame(spark, data_dir, seed)
-    key = sinks.fingerprint(read_table(spark, data_dir, "engagement"), job="adoption_model", seed=seed,
-                            accounts=sorted(read_table(spark, data_dir, "accounts").inputFiles()))
+    key = sinks.fingerprint(read_table(spark, data_dir, "engagement"), read_table(spark, data_dir, "accounts"),
+                            job="adoption_model", seed=seed)
     root = job_dir(spark, "adoption_model")
     if sinks.committed_path(spark, f"{root}/model", key):
         model = ScaledLogistic.from_table(sinks.read_committed(spark, f"{root}/model", key))

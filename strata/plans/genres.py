@@ -32,8 +32,8 @@ def _data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, data_dir: str, model: str) -> str:
-    return sinks.fingerprint(read_table(spark, data_dir, "tracks"), job="genre_models", model=model,
-                             features=sorted(read_table(spark, data_dir, "track_features").inputFiles()))
+    return sinks.fingerprint(*(read_table(spark, data_dir, t) for t in ("tracks", "track_features", "genres")),
+                             job="genre_models", model=model)
 
 
 def _cached(spark: SparkSession, data_dir: str, model: str, build) -> DataFrame:

@@ -25,8 +25,8 @@ def parse_genre_list(text: Column) -> Column:
 def typed_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.select(
         "track_id", parse_genre_list(F.col("genres")).alias("genre_ids"), "genres",
-        F.nullif(F.trim("genre_top"), F.lit("")).alias("genre_top"), "split", "subset",
-        F.nullif(F.col("duration"), F.lit(0)).alias("duration"))
+        F.nullif(F.trim("genre_top"), F.lit("")).alias("genre_top"), F.col("genre_top").alias("listed_top"),
+        "split", "subset", F.nullif(F.col("duration"), F.lit(0)).alias("duration"))
 
 
 def track_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def lookup_from(tracks: DataFrame, genres: DataFrame) -> DataFrame:
     roots = _roots(genres)
     levels = genres.select(F.col("genre_id").alias("first_genre_id"), F.col("top_level").alias("first_top_id"))
     out = (typed.withColumn("first_genre_id", F.try_element_at("genre_ids", F.lit(1)))
-           .join(roots, typed.genre_top == roots._title, "left")
+           .join(roots, typed.listed_top == roots._title, "left")
            .join(levels, "first_genre_id", "left"))
     return out.select("track_id", "top_id", "first_genre_id", "first_top_id", "split", "subset")
 
@@ -177,8 +177,8 @@ def track_dataset(spark: SparkSession, data_dir: str, subset: str = "small") ->
     tracks = read_table(spark, data_dir, "tracks")
     data = modelling_set(tracks, read_table(spark, data_dir, "track_features"),
                          read_table(spark, data_dir, "genres"), subset)
-    key = sinks.fingerprint(tracks, job="track_dataset", subset=subset,
-                            features=sorted(read_table(spark, data_dir, "track_features").inputFiles()))
+    key = sinks.fingerprint(tracks, read_table(spark, data_dir, "track_features"),
+                            read_table(spark, data_dir, "genres"), job="track_dataset", subset=subset)
     root = job_dir(spark, "track_dataset")
     sinks.publish(data, f"{root}/dataset", key, partition_by=["split"])
     return sinks.read_committed(spark, f"{root}/dataset", key).select(
@@ -245,7 +245,8 @@ def genre_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     total = float(vals.sum())
     coords = [sum((F.col(nm) - float(mean[i])) * float(vecs[i, j]) for i, nm in enumerate(names)).alias(f"pc{j + 1}")
               for j in range(k)]
-    key = sinks.fingerprint(read_table(spark, data_dir, "tracks"), job="genre_pca", k=k)
+    key = sinks.fingerprint(*(read_table(spark, data_dir, t) for t in ("tracks", "track_features", "genres")),
+                            job="genre_pca", k=k)
     sinks.publish(wide.select("track_id", *coords), f"{job_dir(spark, 'genre_pca')}/coordinates", key)
     rows = [(j + 1, float(vals[j]), float(vals[j] / total)) for j in range(k)]
     return spark.createDataFrame(rows, "component int, explained_variance double, explained_ratio double")

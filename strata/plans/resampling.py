@@ -59,10 +59,10 @@ def toxic_rate_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     p2 = F.try_divide(F.col("k2"), F.col("n2"))
     m = m.withColumn("p1", p1).withColumn("p2", p2).withColumn("diff", F.col("p1") - F.col("p2"))
     p = F.try_divide(F.col("k1") + F.col("k2"), F.col("n1") + F.col("n2"))
-    se0 = F.sqrt(p * (1 - p) * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
-    z = F.when((p > 0) & (p < 1), F.col("diff") / se0)
-    se1 = F.sqrt(F.col("p1") * (1 - F.col("p1")) / F.col("n1")
-                 + F.col("p2") * (1 - F.col("p2")) / F.col("n2"))
+    se0 = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), F.col("n1")) + F.try_divide(F.lit(1.0), F.col("n2"))))
+    z = F.when((p > 0) & (p < 1), F.try_divide(F.col("diff"), se0))
+    se1 = F.sqrt(F.try_divide(F.col("p1") * (1 - F.col("p1")), F.col("n1"))
+                 + F.try_divide(F.col("p2") * (1 - F.col("p2")), F.col("n2")))
     m = m.withColumn("z", z)
     return m.select("n1", "n2", "p1", "p2", "diff", "z",
                     (2.0 * normal_cdf(-F.abs(F.col("z")))).alias("p_value"),
@@ -87,7 +87,7 @@ def permutation_diff_test(spark: SparkSession, data_dir: str, reps: int = 10_000
     # differences scaled by n1 * n2 stay integral, so |d| >= |observed| is exact
     scaled = F.col("drawn") * n2 - (k - F.col("drawn")) * n1
     obs_scaled = k1 * n2 - (k - k1) * n1
-    drawn = drawn.withColumn("_s", scaled).withColumn("diff", F.col("_s") / (n1 * n2))
+    drawn = drawn.withColumn("_s", scaled).withColumn("diff", F.try_divide(F.col("_s"), n1 * n2))
     summary = drawn.agg(
         F.avg((F.abs(F.col("_s")) >= F.abs(obs_scaled)).cast("double")).alias("p_two_sided"),
         F.percentile("diff", 0.025).alias("null_lo"), F.percentile("diff", 0.975).alias("null_hi"))

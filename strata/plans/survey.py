@@ -105,8 +105,7 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey cleaned by its codebook, written as a committed table."""
     cleaned = clean_survey(spark, data_dir)
-    key = sinks.fingerprint(read_table(spark, data_dir, "survey"), job="survey_clean",
-                            codebook=sorted(read_table(spark, data_dir, "codebook").inputFiles()))
+    key = sinks.fingerprint(*_inputs(spark, data_dir), job="survey_clean")
     root = job_dir(spark, "survey_clean")
     sinks.publish(cleaned, f"{root}/clean", key)
     return sinks.read_committed(spark, f"{root}/clean", key).select(*cleaned.columns)
@@ -493,8 +492,7 @@ def survey_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     long = wide.select("DOEID", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols])).alias("f"))
     long = long.select("DOEID", "f.feature", "f.value")
-    key = sinks.fingerprint(read_table(spark, data_dir, "survey"), job="survey_feature_matrix",
-                            codebook=sorted(read_table(spark, data_dir, "codebook").inputFiles()))
+    key = sinks.fingerprint(*_inputs(spark, data_dir), job="survey_feature_matrix")
     root = job_dir(spark, "survey_feature_matrix")
     sinks.publish(spark.createDataFrame([(json.dumps(meta, default=str),)], "metadata string"),
                   f"{root}/metadata", key)
@@ -528,9 +526,13 @@ def _publish_report(spark, name, key, scored):
     sinks.publish(regression_report(scored, "y", "prediction"), f"{root}/report", key)
 
 
+def _inputs(spark, data_dir):
+    """The tables that every survey result follows from."""
+    return read_table(spark, data_dir, "survey"), read_table(spark, data_dir, "codebook")
+
+
 def _survey_key(spark, data_dir, job, **params):
-    return sinks.fingerprint(read_table(spark, data_dir, "survey"), job=job,
-                             codebook=sorted(read_table(spark, data_dir, "codebook").inputFiles()),
+    return sinks.fingerprint(*_inputs(spark, data_dir), job=job,
                              **params)
 
 

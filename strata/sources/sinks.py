@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,15 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def fingerprint(df: DataFrame, **params) -> str:
-    """Identify a job run by its input files (name, size, mtime) and parameters."""
-    spark = df.sparkSession
-    parts = []
-    for f in sorted(df.inputFiles()):
-        fs, jpath = _fs(spark, f)
-        st = fs.getFileStatus(jpath)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    parts.append(json.dumps(params, sort_keys=True, default=str))
+def fingerprint(*tables: DataFrame, **params) -> str:
+    """Identify a job run by the files of all its input tables (path, size, time) and its parameters."""
+    parts = [json.dumps(params, sort_keys=True, default=str)]
+    for df in tables:
+        # Spark lists the files in parallel and adds up their hashes; no content is read.
+        files = df.sparkSession.read.format("binaryFile").load(df.inputFiles())
+        total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        parts.append(str(tuple(files.agg(F.count(F.lit(1)), total).first())))
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
 
 

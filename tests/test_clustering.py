@@ -46,7 +46,11 @@ def _dbscan_brute_force(x, eps, min_pts):
                     elif comp[i] > comp[j]:
                         comp[i] = comp[j]
                         changed = True
-    roots = sorted({comp[i] for i in range(n) if core[i]})
+    first = {}
+    for i in range(n):
+        if core[i]:
+            first[comp[i]] = min(first.get(comp[i], n), np.nonzero(nb[i])[0].min())
+    roots = sorted(first, key=first.get)
     ids = {r: k for k, r in enumerate(roots)}
     out = []
     for i in range(n):

@@ -1,7 +1,9 @@
+from math import comb
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.operators.resampling import bootstrap_means, hypergeometric_draws
+from strata.operators.resampling import bootstrap_means, hypergeometric_draws, hypergeometric_table
 
 
 def test_bootstrap_interval_matches_normal_theory(spark):
@@ -30,3 +32,13 @@ def test_hypergeometric_draws_are_repeatable_and_centred(spark):
     values = np.array(list(da.values()))
     assert values.min() >= 0 and values.max() <= 30
     assert abs(values.mean() - 12.0) < 0.2
+
+
+def test_hypergeometric_table_matches_exact_probabilities_and_takes_large_counts():
+    values, below = hypergeometric_table(7, 12, 9)
+    exact = [comb(7, k) * comb(12, 9 - k) / comb(19, 9) for k in range(8)]
+    assert values.tolist() == list(range(8))
+    assert np.allclose(np.diff([0.0, *below]), exact)
+    values, below = hypergeometric_table(3 * 10**9, 5 * 10**9, 10**9)
+    mean = (np.diff([0.0, *below]) * values).sum()
+    assert abs(mean - 10**9 * 3 / 8) < 1

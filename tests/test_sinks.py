@@ -1,4 +1,5 @@
 from strata.sources import sinks
+from strata.sources.sinks import fingerprint
 
 
 def test_publish_is_idempotent_and_ignores_uncommitted_attempts(spark, tmp_path):
@@ -13,3 +14,14 @@ def test_publish_is_idempotent_and_ignores_uncommitted_attempts(spark, tmp_path)
     assert sorted(tuple(r) for r in sinks.read_committed(spark, root, "key1").collect()) == [(1, "a"), (2, "b")]
     third = sinks.publish(df.limit(1), root, "key2")
     assert third != first and sinks.read_committed(spark, root, "key2").count() == 1
+
+
+def test_fingerprint_follows_every_input_table(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    spark.range(3).write.parquet(first)
+    spark.range(3).write.parquet(second)
+    read = lambda: fingerprint(spark.read.parquet(first), spark.read.parquet(second), job="x")
+    before = read()
+    assert before == read()
+    spark.range(5).write.mode("overwrite").parquet(second)
+    assert read() != before
