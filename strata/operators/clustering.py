@@ -161,25 +161,32 @@ def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) ->
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, task_rows: int = 5_000) -> DataFrame:
     """Smallest node id of each node's component.
 
     Each round takes the minimum label over a node's neighbours, then jumps
     every node to its label's label (pointer jumping), which shortens label
     chains geometrically. ``edges`` holds (src, dst) in both directions. Labels
-    are checkpointed each round so the lineage stays short.
+    are checkpointed each round so the lineage stays short. Small graphs use few
+    tasks, as each round writes a file per task for every exchange.
     """
-    labels = materialize(nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp")))
+    tasks = 1 + (nodes.count() + edges.count()) // task_rows
+
+    def few(df: DataFrame) -> DataFrame:
+        return df.coalesce(tasks)
+
+    edges = few(edges)
+    labels = materialize(few(nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp"))))
     previous = None
     while True:  # labels only fall, so this ends
-        proposed = (edges.join(labels.withColumnRenamed("vec_id", "src"), "src")
+        proposed = (few(edges.join(labels.withColumnRenamed("vec_id", "src"), "src"))
                     .groupBy("dst").agg(F.min("comp").alias("_new")))
-        stepped = (labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
-                   .select("vec_id", F.least("comp", F.coalesce("_new", "comp")).alias("comp")))
+        stepped = few(labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
+                      .select("vec_id", F.least("comp", F.coalesce("_new", "comp")).alias("comp")))
         jumped = (stepped.join(stepped.select(F.col("vec_id").alias("comp"), F.col("comp").alias("_up")),
                                "comp", "left")
                   .select("vec_id", F.least("comp", F.coalesce("_up", "comp")).alias("comp")))
-        labels = materialize(jumped)
+        labels = materialize(few(jumped))
         total = labels.agg(F.sum("comp")).first()[0]
         if total == previous:
             return labels
