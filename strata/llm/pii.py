@@ -44,6 +44,7 @@ TERM = "term"
 CONTEXT_CHARS = 60
 MIN_PASSAGES = 3
 MIN_DISCLOSURE = 0.5
+BROADCAST_TERMS = 100_000
 
 
 def _words(text: Column) -> Column:
@@ -101,8 +102,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
                                                        _context(F.col("body"), s).alias("context")))
     found = materialize(searched.select("row", "spans", mentions.alias("mentions")))
     terms = materialize(disclosing_terms(rows, found.select(F.inline("mentions"))))
-    if terms.isEmpty():
+    count = terms.count()
+    if not count:
         return found.select("row", "spans")
+    if count <= BROADCAST_TERMS:  # else all words are shuffled to meet the terms
+        terms = F.broadcast(terms)
 
     used = (rows.select("row", F.explode(_words(F.col("body"))).alias("term")).join(terms, "term")
             .groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
