@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import global_positions
-from strata.session import materialize
+from strata.session import materialize, stored
 
 
 def valid_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
@@ -164,26 +164,22 @@ def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) ->
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
-    Each round takes the minimum label over a node's neighbours, then jumps
-    every node to its label's label (pointer jumping), which shortens label
-    chains geometrically. ``edges`` holds (src, dst) in both directions. Labels
-    are checkpointed each round so the lineage stays short.
+    Each round takes the minimum label over a node and its neighbours, then jumps
+    to that label's own label (pointer jumping), which shortens label chains
+    geometrically. ``edges`` holds (src, dst) in both directions. Labels are stored
+    each round, so the lineage stays short and a round over few nodes shuffles once.
     """
-    labels = materialize(nodes.select(F.col("vec_id"), F.col("vec_id").alias("comp")))
-    previous = None
-    while True:  # labels only fall, so this ends
-        proposed = (edges.join(labels.withColumnRenamed("vec_id", "src"), "src")
-                    .groupBy("dst").agg(F.min("comp").alias("_new")))
-        stepped = (labels.join(proposed.withColumnRenamed("dst", "vec_id"), "vec_id", "left")
-                   .select("vec_id", F.least("comp", F.coalesce("_new", "comp")).alias("comp")))
-        jumped = (stepped.join(stepped.select(F.col("vec_id").alias("comp"), F.col("comp").alias("_up")),
-                               "comp", "left")
-                  .select("vec_id", F.least("comp", F.coalesce("_up", "comp")).alias("comp")))
-        labels = materialize(jumped)
-        total = labels.agg(F.sum("comp")).first()[0]
-        if total == previous:
-            return labels
-        previous = total
+    edges = stored(edges.select("src", "dst"))
+    labels = stored(nodes.select("vec_id", F.col("vec_id").alias("comp"), F.lit(True).alias("moved")))
+    while not labels.where("moved").isEmpty():  # labels only fall, so this ends
+        around = edges.join(labels.select(F.col("vec_id").alias("src"), "comp"), "src").select(
+            F.col("dst").alias("vec_id"), "comp", F.lit(None).cast("long").alias("held"))
+        least = (labels.select("vec_id", "comp", F.col("comp").alias("held")).unionAll(around)
+                 .groupBy("vec_id").agg(F.min("comp").alias("least"), F.max("held").alias("held")))
+        jump = labels.select(F.col("vec_id").alias("least"), "comp")
+        labels = stored(least.where("held is not null").join(jump, "least")
+                        .select("vec_id", "comp", (F.col("comp") < F.col("held")).alias("moved")))
+    return labels.select("vec_id", "comp")
 
 
 def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int | None = None) -> DataFrame:

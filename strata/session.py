@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df):
+    """Cut lineage by a Parquet table in the shared folder.
+
+    Unlike a checkpoint the table has a known size, so Spark plans joins with a small
+    one without a shuffle and reads many small files in few tasks.
+    """
+    path = job_dir(df.sparkSession, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_workers_import(spark: SparkSession) -> None:
     """Let local Python workers import this package.
 
