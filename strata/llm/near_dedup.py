@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.clustering import connected_components
-from strata.session import materialize
+from strata.session import stored
 from strata.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -120,17 +120,24 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (src, dst) pairs whose full sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
+    both = (stored(pairs).join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), "src")
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b")), "dst"))
     common = F.size(F.array_intersect("a", "b"))
     return both.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent).select("src", "dst")
 
 
-def _components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, component) of all members under ``links``."""
-    ids = members.select(F.col("id").alias("vec_id")).distinct()
-    both = links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return connected_components(ids, materialize(both)).select(F.col("vec_id").alias("id"), F.col("comp").alias("component"))
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (id, component) after ``links`` (src, dst) between ids have joined components.
+
+    Only components that a link leaves take part, so later calls work on small graphs.
+    """
+    source = placed.select(F.col("id").alias("src"), F.col("component").alias("a"))
+    target = placed.select(F.col("id").alias("dst"), F.col("component").alias("b"))
+    between = stored(links.join(source, "src").join(target, "dst").where("a <> b").select("a", "b").distinct())
+    edges = between.toDF("src", "dst").unionAll(between.select("b", "a"))
+    joined = connected_components(edges.select(F.col("src").alias("vec_id")).distinct(), edges)
+    return stored(placed.join(joined.toDF("component", "top"), "component", "left")
+                  .select("id", F.coalesce("top", "component").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
@@ -145,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     words = _word_hashes(F.col("text")).alias("words")
-    sketched = materialize(_sketched(source.select("id", words), width))
+    sketched = stored(_sketched(source.select("id", words), width))
     rows = sketched.select("id", "n_shingles", "low", "high")
     # Equal sets are one class, represented by its smallest id.
     classes = (sketched.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
@@ -154,21 +161,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     entries = leaders.select("id", F.posexplode("bands").alias("band", "value")).select(
         "id", F.xxhash64("band", "value").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = materialize(entries.join(shared.select("bucket", "first"), "bucket"))
-    involved = members.select("id").distinct()
-    sets = materialize(_sets(source.join(involved, "id", "left_semi").select("id", words), width).dropDuplicates(["id"]))
+    members = stored(entries.join(shared.select("bucket", "first"), "bucket"))
+    involved = stored(members.select("id").distinct())
+    sets = stored(_sets(source.join(involved, "id", "left_semi").select("id", words), width).dropDuplicates(["id"]))
 
     # First with the smallest member of all its buckets, then one member of each component
     # with a member of the bucket's largest component, then whatever may still be linked.
     pairs = members.groupBy("id").agg(F.min("first").alias("dst")).where("id <> dst").select(F.col("id").alias("src"), "dst")
-    links = materialize(_confirmed(pairs, sets, percent))
+    placed = _merged(involved.select("id", F.col("id").alias("component")), _confirmed(pairs, sets, percent))
     for candidates in (_between_components, lambda m: _by_rare_shingles(m, sets, percent)):
-        placed = materialize(_open_members(members.join(_components(members, links), "id")))
-        links = materialize(links.unionAll(_confirmed(candidates(placed), sets, percent)))
+        undecided = stored(_open_members(members.join(placed, "id")))
+        placed = _merged(placed, _confirmed(candidates(undecided), sets, percent))
 
-    reached = classes.join(_components(members, links), "id", "left").select(
-        "low", "high", F.coalesce("component", "id").alias("component"))
-    found = rows.join(materialize(reached), ["low", "high"], "left")
+    reached = classes.join(placed, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component"))
+    found = rows.join(stored(reached), ["low", "high"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return found.select("id", "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
@@ -205,7 +211,7 @@ def _by_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataF
             .where("components > 1"))
     ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("weight", F.lit(0)), F.col("shingle"), F.col("components"))))
     longest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    rare = materialize(
+    rare = stored(
         each.join(held, "shingle", "left").groupBy("id", "component", "n").agg(ordered.alias("ordered"))
         .select("id", "component", "n", F.posexplode(F.slice("ordered", F.lit(1), longest.cast("int"))).alias("place", "s"))
         .where("s.components is not null").select("id", "component", "n", "place", "s.shingle"))
