@@ -36,7 +36,7 @@ def _phone_number(hit: Column) -> Column:
 RULES = [
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", marker="@"),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", valid=_address_parts, marker="."),
-    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", valid=_card_number),
+    Rule("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])", valid=_card_number),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", valid=_phone_number, marker="+"),
 ]
 KINDS = [r.kind for r in RULES]
