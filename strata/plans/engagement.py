@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,3 +222,56 @@ def adoption_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adoption model's named coefficients ranked by value and by magnitude."""
     _scored, model, _root, _key = _fit_adoption_model(spark, data_dir)
     return model.coefficients(spark)
+
+
+def user_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id named anywhere, and whether accounts, visits or invitations name it."""
+    accounts = read_table(spark, data_dir, "accounts")
+    places = {
+        "has_account": accounts.select("user_id"),
+        "has_visits": read_table(spark, data_dir, "engagement").select("user_id"),
+        "has_invited": accounts.select(F.col("invited_by_user_id").alias("user_id")),
+    }
+    named = [ids.select(F.col("user_id").cast("long"), *[F.lit(name == place).alias(name) for name in places])
+             for place, ids in places.items()]
+    return (reduce(DataFrame.unionAll, named).where("user_id is not null")
+            .groupBy("user_id").agg(*[F.bool_or(name).alias(name) for name in places]))
+
+
+USER_REFERENCE_AUDIT_SQL = """
+WITH ids AS (SELECT user_id FROM accounts UNION SELECT invited_by_user_id FROM accounts UNION SELECT user_id FROM engagement)
+SELECT user_id, user_id IN (SELECT user_id FROM accounts WHERE user_id IS NOT NULL) AS has_account,
+  user_id IN (SELECT user_id FROM engagement WHERE user_id IS NOT NULL) AS has_visits,
+  user_id IN (SELECT invited_by_user_id FROM accounts WHERE invited_by_user_id IS NOT NULL) AS has_invited
+FROM ids WHERE user_id IS NOT NULL
+"""
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new accounts that visit in each later month, months without visits included."""
+    accounts = read_table(spark, data_dir, "accounts").select(
+        "user_id", "creation_time", F.trunc(utc_date(F.col("creation_time")), "month").alias("cohort_month"))
+    month = F.trunc(utc_date(F.col("time_stamp")), "month")
+    returned = (read_table(spark, data_dir, "engagement").where("visited = 1").join(accounts, "user_id")
+                .where("time_stamp >= creation_time").select("cohort_month", month.alias("month"), "user_id").distinct())
+    active = returned.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    sizes = accounts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("accounts"))
+    last = active.agg(F.max("month")).first()[0]
+    grid = sizes.where(F.col("cohort_month") <= F.lit(last).cast("date")).select(
+        "cohort_month", "accounts",
+        F.explode(F.sequence("cohort_month", F.lit(last).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_number"), "accounts",
+        F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("accounts")).alias("retention"))
+
+
+SIGNUP_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT user_id, creation_time, date_trunc('month', creation_time)::DATE AS cohort_month FROM accounts),
+v AS (SELECT cohort_month, date_trunc('month', time_stamp)::DATE AS month, count(DISTINCT user_id) AS active
+      FROM engagement JOIN a USING (user_id) WHERE visited = 1 AND time_stamp >= creation_time GROUP BY ALL),
+g AS (SELECT cohort_month, count(*) AS accounts, unnest(generate_series(0,
+        date_diff('month', cohort_month, (SELECT max(month) FROM v)))) AS month_number FROM a GROUP BY cohort_month)
+SELECT g.cohort_month, month_number::INT AS month_number, accounts, coalesce(active, 0) AS active, coalesce(active, 0) / accounts AS retention
+FROM g LEFT JOIN v ON g.cohort_month = v.cohort_month AND date_diff('month', v.cohort_month, v.month) = month_number
+"""

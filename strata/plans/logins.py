@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +99,43 @@ def logins_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     logins_ingest(spark, data_dir)
     key = sinks.fingerprint(read_table(spark, data_dir, "logins"), job="logins_ingest")
     return sinks.read_committed(spark, f"{job_dir(spark, 'logins_ingest')}/quarantine", key).select("login_time")
+
+
+def login_week_comparison(spark: SparkSession, data_dir: str, first_a: date = date(2026, 1, 12),
+                          first_b: date = date(2026, 4, 6), days: int = 8) -> DataFrame:
+    """Logins per quarter hour in two periods of equal length, side by side; end days are included."""
+    slot_seconds = 900
+    slots = days * 86_400 // slot_seconds
+    start_a, start_b = (int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) for d in (first_a, first_b))
+    at = F.col("login_ts")
+
+    def within(start: int) -> Column:
+        return (at >= F.timestamp_seconds(F.lit(start))) & (at < F.timestamp_seconds(F.lit(start + days * 86_400)))
+
+    def slot(start: int) -> Column:
+        return F.when(within(start), F.floor((F.unix_seconds(at) - start) / slot_seconds))
+
+    # A login counts in each period that holds it, as the periods may overlap.
+    places = F.array(F.struct(slot(start_a).alias("id"), F.lit("a").alias("period")),
+                     F.struct(slot(start_b).alias("id"), F.lit("b").alias("period")))
+    counts = (valid_logins(read_table(spark, data_dir, "logins")).where(within(start_a) | within(start_b))
+              .select(F.inline(places)).where("id is not null").groupBy("id")
+              .agg(F.count_if(F.col("period") == "a").alias("a"), F.count_if(F.col("period") == "b").alias("b")))
+    a, b = F.coalesce("a", F.lit(0)), F.coalesce("b", F.lit(0))
+    return spark.range(slots).join(counts, "id", "left").select(
+        F.col("id").cast("int").alias("slot"),
+        F.timestamp_seconds(F.col("id") * slot_seconds + start_a).alias("start_a"), a.alias("logins_a"),
+        F.timestamp_seconds(F.col("id") * slot_seconds + start_b).alias("start_b"), b.alias("logins_b"),
+        (b - a).alias("change"))
+
+
+LOGIN_WEEK_COMPARISON_SQL = r"""
+WITH v AS (SELECT try_strptime(login_time, '%Y-%m-%d %H:%M:%S') AS ts FROM logins
+           WHERE regexp_full_match(login_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')),
+c AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS start, count(*) AS n FROM v WHERE ts IS NOT NULL GROUP BY ALL),
+s AS (SELECT i::INT AS slot, TIMESTAMP '2026-01-12' + i * INTERVAL 15 MINUTE AS start_a,
+        TIMESTAMP '2026-04-06' + i * INTERVAL 15 MINUTE AS start_b FROM range(768) t(i))
+SELECT slot, start_a, coalesce(a.n, 0) AS logins_a, start_b, coalesce(b.n, 0) AS logins_b,
+  coalesce(b.n, 0) - coalesce(a.n, 0) AS change
+FROM s LEFT JOIN c a ON a.start = start_a LEFT JOIN c b ON b.start = start_b
+"""

@@ -9,7 +9,7 @@ window, so a partition's rows never have to fit one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.distributions import normal_cdf
@@ -419,3 +419,37 @@ def balance_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     z = F.try_divide(F.col("c_acctbal") - m, s)
     return pos.select("c_custkey", "c_acctbal", "position",
                       (F.col("position") / n).alias("ecdf"), normal_cdf(z).alias("normal_cdf"))
+
+
+def brand_revenue_by_customer_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per brand: households pay the list price, all others the discounted line price."""
+    lineitem, orders, customer, part = (read_table(spark, data_dir, t) for t in ("lineitem", "orders", "customer", "part"))
+    private = F.coalesce(F.col("c_mktsegment") == "HOUSEHOLD", F.lit(False))
+    listed = F.col("l_quantity") * F.col("p_retailprice")
+    discounted = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+
+    def revenue(of_class: Column, price: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of_class, price)).cast("double"), F.lit(0.0))
+
+    buyers = (orders.join(customer, orders["o_custkey"] == customer["c_custkey"])
+              .select("o_orderkey", private.alias("private")))
+    sold = (lineitem.join(buyers, lineitem["l_orderkey"] == buyers["o_orderkey"])
+            .join(part, lineitem["l_partkey"] == part["p_partkey"]))
+    brands = sold.groupBy("p_brand").agg(
+        F.count(F.lit(1)).alias("lines"), revenue(F.col("private"), listed).alias("private_revenue"),
+        revenue(~F.col("private"), discounted).alias("business_revenue"))
+    return brands.withColumn("total_revenue", F.col("private_revenue") + F.col("business_revenue"))
+
+
+BRAND_REVENUE_BY_CUSTOMER_CLASS_SQL = """
+WITH s AS (
+  SELECT p_brand, coalesce(c_mktsegment = 'HOUSEHOLD', false) AS private,
+    l_quantity * p_retailprice AS listed, l_extendedprice * (1 - l_discount) AS discounted
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+    JOIN part ON l_partkey = p_partkey),
+b AS (
+  SELECT p_brand, count(*) AS lines, coalesce(sum(listed) FILTER (WHERE private), 0)::DOUBLE AS private_revenue,
+    coalesce(sum(discounted) FILTER (WHERE NOT private), 0)::DOUBLE AS business_revenue
+  FROM s GROUP BY p_brand)
+SELECT *, private_revenue + business_revenue AS total_revenue FROM b
+"""

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import engagement, events, logins, music, projects, reviews, riders, star, survey
+from strata.plans import engagement, events, logins, music, projects, reviews, riders, staff, star, survey
 
 ORACLES = [
     (star.region_nation_rollup, star.REGION_NATION_ROLLUP_SQL),
@@ -61,6 +61,12 @@ ORACLES = [
     (survey.survey_median_baseline, survey.SURVEY_MEDIAN_BASELINE_SQL),
     (survey.survey_imputation_audit, survey.SURVEY_IMPUTATION_AUDIT_SQL),
     (survey.survey_weighted_density, survey.SURVEY_WEIGHTED_DENSITY_SQL),
+    (staff.staff_division_joins, staff.STAFF_DIVISION_JOINS_SQL),
+    (staff.staff_assistant_titles, staff.STAFF_ASSISTANT_TITLES_SQL),
+    (star.brand_revenue_by_customer_class, star.BRAND_REVENUE_BY_CUSTOMER_CLASS_SQL),
+    (logins.login_week_comparison, logins.LOGIN_WEEK_COMPARISON_SQL),
+    (engagement.user_reference_audit, engagement.USER_REFERENCE_AUDIT_SQL),
+    (engagement.signup_cohort_retention, engagement.SIGNUP_COHORT_RETENTION_SQL),
 ]
 
 
