@@ -1,0 +1,200 @@
+"""Gradient-boosted trees without a Spark job per round.
+
+Training rows are dealt evenly to tasks. Each task cuts its rows' features into at
+most 64 bins and runs all rounds on them, the trees of all classes together; the
+model is the mean of the tasks' models. A lost task repeats only its own share.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BINS = 64
+ROWS_PER_TASK = 100_000  # a task's model takes a few megabytes, whatever its rows
+BLOCK = 1 << 16
+LARGEST_STEP = 4.0  # of a class score before the rate; rows with a class probability near 0 would ask for far more
+
+
+@dataclass(frozen=True)
+class Settings:
+    """``drawn`` features are tried at each split; nodes below ``min_weight`` are not split.
+
+    A row weighs 1 in regression, and the variance of its class probability in classification.
+    """
+
+    rounds: int
+    depth: int
+    rate: float
+    drawn: int
+    min_weight: float = 0.0
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The trees of ``models`` models as arrays (round, output, node).
+
+    Node i has the children 2i + 1 and 2i + 2; leaves have feature -1.
+    """
+
+    models: int
+    edges: list[np.ndarray]
+    start: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Each row's score, the mean over the models, one column per output."""
+        bins = binned(x, self.edges)
+        total = np.zeros((len(x), len(self.start)))
+        rows = np.arange(len(x))
+        for feature, cut, value in zip(self.feature, self.cut, self.value):
+            for k in range(len(self.start)):
+                node = np.zeros(len(x), np.int64)
+                inner = rows
+                while len(inner):
+                    inner = inner[feature[k, node[inner]] >= 0]
+                    at = node[inner]
+                    node[inner] = 2 * at + 1 + (bins[inner, feature[k, at]] > cut[k, at])
+                total[:, k] += value[k, node]
+        return self.start + total / self.models
+
+
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """For each value, how many of its feature's edges lie below it."""
+    return np.stack([np.searchsorted(e, x[:, j]) for j, e in enumerate(edges)], axis=1).astype(np.uint8)
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _best_splits(sums: np.ndarray, min_weight: float) -> tuple[np.ndarray, ...]:
+    """Per node: whether to split, which drawn feature, after which bin, and both sides' mean gradients.
+
+    ``sums`` holds gradients and weights by (node, drawn feature, bin).
+    """
+    left = np.cumsum(sums, axis=3)
+    whole = left[..., -1:]
+    right = whole - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[0] ** 2 / left[1] + right[0] ** 2 / right[1] - whole[0] ** 2 / whole[1]
+    gain = np.where((left[1] > 1e-9) & (right[1] > 1e-9), gain, 0.0).reshape(sums.shape[1], -1)
+    best = gain.argmax(axis=1)
+    nodes = np.arange(len(best))
+    split = (gain[nodes, best] > 1e-9) & (whole[1, :, 0, 0] >= min_weight)
+    sides = [np.divide(s[0], s[1], out=np.zeros(len(best)), where=split)
+             for s in (part.reshape(2, len(best), -1)[:, nodes, best] for part in (left, right))]
+    return split, best // sums.shape[3], best % sums.shape[3], *sides
+
+
+def _rounds(bins: np.ndarray, target: np.ndarray, start: np.ndarray,
+            settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(feature, cut, value) of each round's trees, one row per output."""
+    outputs, width = len(start), bins.shape[1]
+    drawn = min(settings.drawn, width)
+    chance = np.random.default_rng(settings.seed)
+    scores = np.tile(start, (len(bins), 1))
+    for _ in range(settings.rounds):
+        if outputs == 1:
+            gradient, weight = target[:, None] - scores, np.ones_like(scores)
+        else:
+            p = softmax(scores)
+            gradient, weight = (target[:, None] == np.arange(outputs)) - p, p * (1 - p)
+        gradient, weight = gradient.ravel(), weight.ravel()
+        row, node = np.divmod(np.arange(gradient.size), outputs)  # every row is in one node of each tree
+        place = np.arange(gradient.size)
+        feature = np.full((outputs, 2 ** (settings.depth + 1) - 1), -1, np.int16)
+        cut, value = np.zeros(feature.shape, np.uint8), np.zeros(feature.shape)
+        for level in range(settings.depth):
+            nodes = outputs << level
+            choice = chance.random((nodes, width)).argsort(axis=1)[:, :drawn]
+            sums = np.zeros((2, nodes * drawn * BINS))
+            for i in range(0, len(row), BLOCK):
+                r, n, p = row[i:i + BLOCK], node[i:i + BLOCK], place[i:i + BLOCK]
+                cell = (n[:, None] * drawn + np.arange(drawn)) * BINS + bins[r[:, None], choice[n]]
+                for total, w in zip(sums, (gradient, weight)):
+                    total += np.bincount(cell.ravel(), np.repeat(w[p], drawn), len(total))
+            split, which, after, low, high = _best_splits(sums.reshape(2, nodes, drawn, BINS), settings.min_weight)
+            if not split.any():
+                break
+            if outputs > 1:
+                low, high = np.clip([low, high], -LARGEST_STEP, LARGEST_STEP)
+            tree, at = np.divmod(np.flatnonzero(split), 1 << level)
+            at += (1 << level) - 1
+            chosen = choice[np.arange(nodes), which]
+            feature[tree, at], cut[tree, at] = chosen[split], after[split]
+            value[tree, 2 * at + 1], value[tree, 2 * at + 2] = settings.rate * low[split], settings.rate * high[split]
+            inside = split[node]
+            row, node, place = row[inside], node[inside], place[inside]
+            above = bins[row, chosen[node]] > after[node]
+            # A row's score moves by its deepest node's value: take back the parent's.
+            tree, at = np.divmod(node, 1 << level)
+            at += (1 << level) - 1
+            scores.reshape(-1)[place] += value[tree, 2 * at + 1 + above] - value[tree, at]
+            node = 2 * node + above
+        yield feature, cut, value
+
+
+def fit(rows: DataFrame, target: str, settings: Settings, classes: int | None = None,
+        features: str = "features") -> BoostedTrees:
+    """Boost trees for ``target`` on the array column ``features``.
+
+    Without ``classes`` the loss is the squared error and scores start at the mean;
+    otherwise labels are 0 to ``classes`` - 1, the loss is the multinomial deviance
+    and scores start at the classes' log shares. Every tree is scaled by the rate.
+    """
+    rows = rows.select(F.col(features).alias("x"), F.col(target).cast("double").alias("y")).persist()
+    first = rows.select(F.size("x")).first()
+    if first is None:
+        raise ValueError("no rows to train on")
+    probs = [i / (BINS - 1) for i in range(BINS - 1)]
+    held = [F.avg("y")] if classes is None else [F.count_if(F.col("y") == k) for k in range(classes)]
+    size, *found = rows.agg(F.count(F.lit(1)), *held,
+                            *[F.percentile_approx(F.col("x")[i], probs) for i in range(first[0])]).first()
+    start = np.array(found[:len(held)], float)
+    if classes is not None:
+        start = np.log((start + 1) / (size + classes))
+    edges = [np.unique(e) for e in found[len(held):]]
+    tasks = -(-size // ROWS_PER_TASK)
+
+    def grow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bins, values = [], []
+        for frame in frames:
+            bins.append(binned(np.vstack(frame["x"].to_numpy()), edges))
+            values.append(frame["y"].to_numpy())
+        if bins:
+            trees = _rounds(np.concatenate(bins), np.concatenate(values), start, settings)
+            yield pd.DataFrame([[b"".join(a.tobytes() for a in part) for part in zip(*trees)]],
+                               columns=["feature", "cut", "value"])
+
+    grown = rows.repartition(tasks).mapInPandas(grow, "feature binary, cut binary, value binary").collect()
+    rows.unpersist()
+    shape = (len(grown) * settings.rounds, len(start), -1)
+    return BoostedTrees(len(grown), edges, start, *[
+        np.frombuffer(b"".join(m[name] for m in grown), kind).reshape(shape)
+        for name, kind in (("feature", np.int16), ("cut", np.uint8), ("value", float))])
+
+
+def predicted(model: BoostedTrees, features: str = "features") -> Column:
+    """The regression model's prediction for each row."""
+    @F.pandas_udf("double")
+    def score(x: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(np.vstack(x.to_numpy()))[:, 0] if len(x) else [], dtype=float)
+    return score(features)
+
+
+def probabilities(model: BoostedTrees, features: str = "features") -> Column:
+    """The classification model's probability of each class, in label order."""
+    @F.pandas_udf("array<double>")
+    def score(x: pd.Series) -> pd.Series:
+        return pd.Series(list(softmax(model.scores(np.vstack(x.to_numpy())))) if len(x) else [], dtype=object)
+    return score(features)

@@ -7,27 +7,15 @@ index of the largest probability).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       MultilayerPerceptronClassifier)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def sized_for_iterations(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition an iteratively scanned input to about ``rows_per_partition`` rows each.
-
-    Tree boosting runs several jobs per round; on a small input every extra
-    partition adds scheduling work to each of them, while a large input keeps
-    one partition per couple of hundred thousand rows.
-    """
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+from strata.operators import boosting
 
 
 def argmax_index(probs: Column) -> Column:
@@ -69,32 +57,14 @@ def multinomial_logistic(df: DataFrame, train: Column, c: float = 1.0) -> DataFr
                                                                 "prediction")
 
 
-def one_vs_rest_boosted(df: DataFrame, train: Column, classes: int, rounds: int = 750, depth: int = 5,
-                        rate: float = 0.1, seed: int = 9, parallelism: int = 8) -> DataFrame:
-    """One gradient-boosted tree model per class; class scores normalised to sum to 1.
-
-    The per-class models are independent, so they are fitted as concurrent
-    Spark jobs.
-    """
-    data = df.withColumn("_vec", array_to_vector("features")).persist()
-    fit_rows = sized_for_iterations(data.where(train)).persist()
-
-    def fit(k: int):
-        rows = fit_rows.withColumn("_y", (F.col("label") == k).cast("double"))
-        gbt = GBTClassifier(featuresCol="_vec", labelCol="_y", maxIter=rounds, maxDepth=depth,
-                            stepSize=rate, featureSubsetStrategy="sqrt", seed=seed + k)
-        return gbt.fit(rows)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(fit, range(classes)))
-    scored = data
-    for k, model in enumerate(models):
-        m = model.copy()
-        m.setProbabilityCol(f"_p{k}").setRawPredictionCol(f"_r{k}").setPredictionCol(f"_c{k}")
-        scored = m.transform(scored).withColumn(f"_s{k}", vector_to_array(f"_p{k}")[1]).drop(
-            f"_p{k}", f"_r{k}", f"_c{k}")
-    probs = normalized(F.array(*[F.col(f"_s{k}") for k in range(classes)]))
-    return _finish(scored, probs).drop("_vec", *[f"_s{k}" for k in range(classes)])
+def boosted_trees(df: DataFrame, train: Column, classes: int, rounds: int = 750, depth: int = 5,
+                  rate: float = 0.1, seed: int = 9) -> DataFrame:
+    """Multinomial gradient-boosted trees; each split draws a square-root-sized set of features."""
+    fit_rows = df.where(train)
+    width = fit_rows.select(F.size("features")).first()[0]
+    settings = boosting.Settings(rounds, depth, rate, drawn=round(width ** 0.5), seed=seed)
+    model = boosting.fit(fit_rows, "label", settings, classes)
+    return _finish(df, boosting.probabilities(model))
 
 
 def random_fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 300,

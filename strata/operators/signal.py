@@ -14,35 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hz_to_mel(f):
-    """Slaney mel scale: linear below 1 kHz, logarithmic above."""
-    f = np.asarray(f, dtype=np.float64)
-    f_sp = 200.0 / 3
-    min_log_hz = 1000.0
-    min_log_mel = min_log_hz / f_sp
-    logstep = np.log(6.4) / 27.0
-    return np.where(f >= min_log_hz, min_log_mel + np.log(np.maximum(f, 1e-10) / min_log_hz) / logstep, f / f_sp)
+# Slaney's mel scale: 3 mel per 200 Hz up to 1 kHz (15 mel), then 27 mel per factor of 6.4.
 
 
-def mel_to_hz(m):
-    m = np.asarray(m, dtype=np.float64)
-    f_sp = 200.0 / 3
-    min_log_hz = 1000.0
-    min_log_mel = min_log_hz / f_sp
-    logstep = np.log(6.4) / 27.0
-    return np.where(m >= min_log_mel, min_log_hz * np.exp(logstep * (m - min_log_mel)), f_sp * m)
+def hz_to_mel(hz) -> np.ndarray:
+    hz = np.asarray(hz, dtype=float)
+    return np.where(hz < 1000, hz * 3 / 200, 15 + 27 * np.log(np.maximum(hz, 1000) / 1000) / np.log(6.4))
+
+
+def mel_to_hz(mel) -> np.ndarray:
+    mel = np.asarray(mel, dtype=float)
+    return np.where(mel < 15, mel * 200 / 3, 1000 * 6.4 ** ((mel - 15) / 27))
 
 
 def mel_filterbank(rate: int, n_fft: int, n_mels: int) -> np.ndarray:
-    """Triangular filters evenly spaced in mel, area-normalised: shape (n_mels, n_fft // 2 + 1)."""
-    bins = np.linspace(0, rate / 2.0, n_fft // 2 + 1)
-    edges = mel_to_hz(np.linspace(hz_to_mel(0.0), hz_to_mel(rate / 2.0), n_mels + 2))
-    widths = np.diff(edges)
-    ramps = edges[:, None] - bins[None, :]
-    lower = -ramps[:-2] / widths[:-1, None]
-    upper = ramps[2:] / widths[1:, None]
-    weights = np.maximum(0.0, np.minimum(lower, upper))
-    return weights * (2.0 / (edges[2:n_mels + 2] - edges[:n_mels]))[:, None]
+    """Triangles of area 1 whose corners are evenly spaced in mel: shape (n_mels, n_fft // 2 + 1)."""
+    corners = mel_to_hz(np.linspace(0, hz_to_mel(rate / 2), n_mels + 2))
+    frequencies = np.fft.rfftfreq(n_fft, 1 / rate)
+    return np.array([np.interp(frequencies, corners[i:i + 3], [0, 2 / (corners[i + 2] - corners[i]), 0])
+                     for i in range(n_mels)])
 
 
 def mel_power_db(samples: np.ndarray, rate: int, n_fft: int = 2048, hop: int = 512, n_mels: int = 128,

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.multiclass import (argmax_index, kernel_svm, mlp_out_of_fold,
-                                         multinomial_logistic, neural_classifier,
-                                         one_vs_rest_boosted, standardize_features)
+from strata.operators.multiclass import (argmax_index, boosted_trees, kernel_svm, mlp_out_of_fold,
+                                         multinomial_logistic, neural_classifier, standardize_features)
 from strata.plans.music import modelling_set
 from strata.sources import sinks
 from strata.sources.tables import read_table
@@ -61,10 +60,10 @@ def genre_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-vs-rest boosted trees (750 rounds, depth 5), normalised class probabilities."""
+    """Multinomial boosted trees (750 rounds, depth 5), normalised class probabilities."""
     def build():
         data = _scaled(spark, data_dir)
-        return one_vs_rest_boosted(data, _fit(), _classes(data)).select(*OUT)
+        return boosted_trees(data, _fit(), _classes(data)).select(*OUT)
     return _cached(spark, data_dir, "boosted", build).select(*OUT)
 
 
@@ -145,7 +144,7 @@ def genre_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         classes = _classes(stacked)
         width = WIDTH + classes
         parts = [multinomial_logistic(stacked, _fit()).select(*OUT),
-                 one_vs_rest_boosted(stacked, _fit(), classes).select(*OUT),
+                 boosted_trees(stacked, _fit(), classes).select(*OUT),
                  kernel_svm(stacked, _fit(), classes, width).select(*OUT)]
         return soft_vote(parts)
     return _cached(spark, data_dir, "stacked", build).select(*OUT)

@@ -1,0 +1,30 @@
+import numpy as np
+import pandas as pd
+
+from strata.operators import boosting
+
+
+def _rows(spark, n):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(n, 5))
+    x[:, 4] = x[:, 4] > 1
+    y = 3 * np.abs(x[:, 0]) + 5 * x[:, 4] + 100
+    return x, y, spark.createDataFrame(pd.DataFrame({"features": x.tolist(), "y": y}))
+
+
+def test_one_full_tree_gives_the_means_of_its_leaves(spark):
+    rows = spark.createDataFrame([([0.0], 1.0), ([0.0], 3.0), ([1.0], 10.0), ([2.0], 20.0)], "features array<double>, y double")
+    model = boosting.fit(rows, "y", boosting.Settings(rounds=1, depth=2, rate=1.0, drawn=1))
+    assert np.allclose(model.scores(np.array([[0.0], [1.0], [2.0], [9.0]]))[:, 0], [2, 10, 20, 20])
+    small = boosting.fit(rows, "y", boosting.Settings(rounds=1, depth=2, rate=0.1, drawn=1, min_weight=4))
+    assert np.allclose(small.scores(np.array([[0.0], [2.0]]))[:, 0], [8.5 + 0.1 * (14 / 3 - 8.5), 8.5 + 0.1 * (20 - 8.5)])
+
+
+def test_fits_with_one_task_and_with_several(spark, monkeypatch):
+    x, y, rows = _rows(spark, 900)
+    settings = boosting.Settings(rounds=60, depth=3, rate=0.2, drawn=3, min_weight=4)
+    for rows_per_task, models in [(1000, 1), (300, 3)]:
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+        model = boosting.fit(rows, "y", settings)
+        assert model.models == models
+        assert np.var(y - model.scores(x)[:, 0]) < 0.02 * np.var(y)

@@ -3,8 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.multiclass import (kernel_svm, multinomial_logistic, one_vs_rest_boosted,
-                                         standardize_features)
+from strata.operators.multiclass import boosted_trees, kernel_svm, multinomial_logistic, standardize_features
 
 
 @pytest.fixture(scope="module")
@@ -37,5 +36,5 @@ def test_kernel_svm(blobs):
     _check(kernel_svm(blobs, F.col("split") == "training", 3, 4, dims=100), 0.9)
 
 
-def test_one_vs_rest_boosted(blobs):
-    _check(one_vs_rest_boosted(blobs, F.col("split") == "training", 3, rounds=10, depth=3), 0.8)
+def test_boosted_trees(blobs):
+    _check(boosted_trees(blobs, F.col("split") == "training", 3, rounds=10, depth=3), 0.8)

@@ -6,6 +6,7 @@ from strata.operators.signal import hz_to_mel, mel_filterbank, mel_features, mel
 def test_mel_scale_round_trips_and_filters_cover_the_spectrum():
     f = np.array([0.0, 440.0, 1000.0, 4000.0, 11025.0])
     assert np.allclose(mel_to_hz(hz_to_mel(f)), f)
+    assert np.allclose(hz_to_mel([200, 1000, 6400]), [3, 15, 42])
     fb = mel_filterbank(22050, 2048, 128)
     assert fb.shape == (128, 1025)
     assert np.all(fb.max(axis=1) > 0)
