@@ -22,11 +22,6 @@ def argmax_index(probs: Column) -> Column:
     return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
 
 
-def normalized(probs: Column) -> Column:
-    total = F.aggregate(probs, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(probs, lambda v: v / total)
-
-
 def standardize_features(df: DataFrame, fit_rows: DataFrame, width: int) -> DataFrame:
     """Scale the ``features`` array by the fit rows' means and population sds."""
     cols = [F.col("features")[i] for i in range(width)]
