@@ -1,135 +1,186 @@
-"""Line deduplication by aligning overlapping documents.
+"""Deletes the passages that an earlier document holds.
 
-A repeated line points to the first document that holds it, so documents that
-share a rare line are found without listing all pairs that share a common one.
-Each such pair is aligned by patience diff: lines that are unique in both, in the
-longest common order, anchor blocks that grow over equal neighbours. Blocks of at
-least ``min_words`` words are deleted from the later document.
+A passage counts as shared when ``min_words`` words in a row are the same, wherever
+its lines break. Every run of that many words belongs to the first document that
+holds it, and goes from all later ones, so neither the order of passages nor how
+often a document repeats them matters.
+
+Comparing all runs would move the corpus many times over. Each run therefore has an
+anchor: of the runs of half its length inside it, the one with the smallest hash.
+Equal runs have equal anchors, neighbouring runs mostly share theirs, and only runs
+whose anchor stands in two different texts are compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import materialize
+from strata.operators.ordering import global_positions
+from strata.session import materialize, stored
 from strata.sources.tables import read_table
 
 MIN_WORDS = 40
-BREAK = r"\n"
-
-
-def longest_increasing(values: list[int]) -> list[int]:
-    """Indices of a longest increasing subsequence, found by patience sorting."""
-    tops, piles, before = [], [], []
-    for i, value in enumerate(values):
-        pile = bisect_left(tops, value)
-        before.append(piles[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(value)
-            piles.append(i)
+SPACE = " \t\n\x0b\f\r"
+WORD = re.compile(f"[^{SPACE}]+")
+BASE = 0x9E3779B97F4A7C15
+PART_WORDS = 100_000
+IS_SPACE = np.isin(np.arange(256), list(SPACE.encode()))
+DELETED = "array<struct<start:int,end:int>>"
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+POWERS, INVERSE = _powers(BASE, 1 << 14), _powers(pow(BASE, -1, 1 << 64), 1 << 14)
+
+
+def slice_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Hash of ``values[start:end]`` for every start and end, as a polynomial modulo 2^64."""
+    count = len(values) + 1
+    short = count <= len(POWERS)
+    powers = POWERS[:count] if short else _powers(BASE, count)
+    inverse = INVERSE[:count] if short else _powers(pow(BASE, -1, 1 << 64), count)
+    sums = np.zeros(count, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hash of every word of a UTF-8 text, in order."""
+    data = np.frombuffer(text, np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    parts = [np.empty(0, np.uint64)]
+    for i in range(0, len(starts), PART_WORDS):
+        first, last = starts[i:i + PART_WORDS], ends[i:i + PART_WORDS]
+        values = data[first[0]:last[-1]].astype(np.uint64) + np.uint64(1)
+        parts.append(slice_hashes(values, first - first[0], last - first[0]))
+    hashes = np.concatenate(parts)
+    hashes ^= hashes >> np.uint64(32)  # so that sums of words do not carry over to runs
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    count = max(len(words) - size + 1, 0)
+    return slice_hashes(words, slice(0, count), slice(size, size + count))
+
+
+def run_anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """Anchor of every run of ``size`` words."""
+    part = max(size // 2, 1)
+    least, width, span = run_hashes(words, part), size - part + 1, 1
+    while span < width:  # least[i] is the smallest of span hashes from i on
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    return least
+
+
+def repeated_spans(text: str, starts: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Character spans to delete, given the first words of the repeated runs.
+
+    Of the white space on both sides of a deleted passage one stays, a line break if there is one.
+    """
+    places = [m.span() for m in WORD.finditer(text)]
+    change = np.zeros(len(places) + 1, int)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + size, -1)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0]).astype(int)))
+    spans = []
+    for first, after in zip(edges[::2], edges[1::2]):
+        begin, end = places[first][0], places[after - 1][1]
+        before = places[first - 1][1] if first else 0
+        behind = places[after][0] if after < len(places) else len(text)
+        if first and (after == len(places) or ("\n" in text[end:behind] and "\n" not in text[before:begin])):
+            spans.append((before, end if after < len(places) else behind))
         else:
-            tops[pile], piles[pile] = value, i
-    chain, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Aligned blocks as (first, last + 1) line numbers of ``later``, in order."""
-    def single(lines: list[int]) -> dict[int, int]:
-        place: dict[int, int] = {}
-        for i, line in enumerate(lines):
-            place[line] = -1 if line in place else i
-        return {line: i for line, i in place.items() if i >= 0}
-
-    ours, theirs = single(later), single(earlier)
-    shared = [(i, theirs[line]) for line, i in ours.items() if line in theirs]
-    blocks: list[tuple[int, int]] = []
-    used_later, used_earlier = 0, 0
-    for k in longest_increasing([e for _, e in shared]):
-        i, e = shared[k]
-        if i < used_later:
-            continue
-        first, last = i, i + 1
-        while first > used_later and e - (i - first) > used_earlier and later[first - 1] == earlier[e - (i - first) - 1]:
-            first -= 1
-        while last < len(later) and e + last - i < len(earlier) and later[last] == earlier[e + last - i]:
-            last += 1
-        if blocks and blocks[-1][1] == first:
-            first = blocks.pop()[0]
-        blocks.append((first, last))
-        used_later, used_earlier = last, e + last - i
-    return blocks
+            spans.append((begin if first else 0, behind))
+    return spans
 
 
 def _row_key(id_col: str, text: str) -> Column:
     return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("version"))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """(row, lines): numbers of the lines to delete, for each row that has any.
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """(row, starts): first words of the runs that an earlier document holds, for each row that has any.
 
     Documents are ordered by id; ``row`` is the id with a hash of the text. Rows with
     a null id take no part. Of rows that repeat an id, the text with the smallest hash
     comes first.
     """
-    split = F.split(F.coalesce(F.col(text), F.lit("")), BREAK)
-    rows = docs.where(F.col(id_col).isNotNull()).select(
-        _row_key(id_col, text).alias("row"),
-        F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
-        F.transform(split, lambda line: F.size(F.split(F.trim(line), r"\s+")) * (F.trim(line) != "").cast("int")).alias("words"))
-    rows = materialize(rows).dropDuplicates(["row"])
-    lines = rows.select("row", F.explode(F.arrays_zip("lines", "words")).alias("l")).select("row", "l.lines", "l.words").where("words > 0")
-    owners = lines.groupBy("lines").agg(F.min("row").alias("owner"), F.max("row").alias("other")).where("owner < other")
-    # A pair can hold a long enough block only if the later document repeats that many words.
-    repeats = lines.join(materialize(owners.select("lines", "owner")), "lines").where("row <> owner")
-    long_enough = repeats.groupBy("row").agg(F.sum("words").alias("repeated"), F.collect_set("owner").alias("owners"))
-    pairs = long_enough.where(F.col("repeated") >= min_words).select("row", F.explode("owners").alias("owner"))
-    earlier = rows.select(F.col("row").alias("owner"), F.col("lines").alias("earlier"))
-    sides = pairs.join(rows, "row").join(earlier, "owner").select("row", "lines", "words", "earlier")
-
-    @F.pandas_udf("array<int>")
-    def deleted(later: pd.Series, words: pd.Series, earlier: pd.Series) -> pd.Series:
-        found = []
-        for ours, size, theirs in zip(later, words, earlier):
-            ours = ours.tolist()
-            blocks = [b for b in common_blocks(theirs.tolist(), ours) if size[b[0]:b[1]].sum() >= min_words]
-            gone = {i for first, last in blocks for i in range(first, last)}
-            # A line long enough to count alone is deleted wherever the later document repeats it.
-            whole = {ours[i] for i in gone if size[i] >= min_words}
-            found.append(sorted(gone | {i for i, line in enumerate(ours) if line in whole}))
-        return pd.Series(found)
-
-    return (sides.select("row", F.explode(deleted("lines", "words", "earlier")).alias("line"))
-            .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+    @F.pandas_udf("size int, anchors array<long>")
+    def anchors_of(body: pd.Series) -> pd.DataFrame:
+        found = [(len(w), np.unique(run_anchors(w, min_words)).view(np.int64)) for w in map(word_hashes, body)]
+        return pd.DataFrame(found, columns=["size", "anchors"])
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for place, body, anchors in zip(batch["place"], batch["body"], batch["anchors"]):
+                words = word_hashes(body)
+                at = np.flatnonzero(np.isin(run_anchors(words, min_words), anchors.astype(np.uint64)))
+                yield pd.DataFrame({"place": place, "at": at.astype(np.int32), "run": run_hashes(words, min_words)[at].view(np.int64)})
+
+    rows = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(_row_key(id_col, text).alias("row"), F.col(text).cast("binary").alias("body"))
+    texts = materialize(rows.select("row", anchors_of("body").alias("found")).where(F.col("found.size") >= min_words).select("row.*", "found.*"))
+
+    # Copies of a whole text need no comparison: only its first row does.
+    firsts = global_positions(texts.groupBy("version").agg(F.min("id").alias("id")), ["id", "version"], "place")
+    copies = texts.join(firsts.select("version", F.col("id").alias("first")), "version").where("id > first").select(
+        F.struct("id", "version").alias("row"), F.sequence(F.lit(0), F.col("size") - min_words).alias("starts"))
+
+    anchors = texts.select("version", F.explode("anchors").alias("anchor"))
+    shared = anchors.groupBy("anchor").agg(F.min("version").alias("one"), F.max("version").alias("other")).where("one <> other")
+    # Stored, as Spark splits a skewed join only between plain inputs.
+    wanted = anchors.join(materialize(shared.select("anchor")), "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = wanted.join(firsts, "version").select(F.struct("id", "version").alias("row"), "place", "anchors")
+    runs = stored(rows.join(wanted, "row").select("place", "body", "anchors")
+                  .mapInPandas(compared, "place long, at int, run long"))
+
+    owners = runs.groupBy("run").agg(F.min("place").alias("owner"), F.max("place").alias("last")).where("owner < last")
+    later = runs.join(materialize(owners.select("run", "owner")), "run").where("place > owner").groupBy("place").agg(F.collect_set("at").alias("starts"))
+    return later.join(firsts, "place").select(F.struct("id", "version").alias("row"), "starts").unionByName(copies.dropDuplicates(["row"]))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                     report: bool = False, drop_emptied: bool = False) -> DataFrame:
-    """``docs`` with repeated blocks of lines deleted from all but the first document that holds them.
+    """``docs`` with repeated passages deleted from all but the first document that holds them.
 
     All rows and columns stay, and null texts stay null. A document that repeats
     others entirely is left empty, or goes with ``drop_emptied``. ``report`` adds the
-    array column ``deleted_lines``.
+    array column ``deleted_spans``: start and end of what was deleted, in characters.
     """
-    found = repeated_lines(docs, id_col, text, min_words).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
-    lines = F.split(F.col(text), BREAK)
-    rest = F.filter(lines, lambda line, i: ~F.array_contains(F.col("_lines"), i))
-    joined = docs.withColumn("_row", _row_key(id_col, text)).join(found, "_row", "left").withColumn(
-        text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")))
+    @F.pandas_udf(f"text string, spans {DELETED}")
+    def cut(body: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        rest, deleted = [], []
+        for whole, firsts in zip(body, starts):
+            spans = [] if firsts is None else repeated_spans(whole, firsts, min_words)
+            kept = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), None])
+            rest.append("".join(whole[a:b] for a, b in kept) if spans else None)
+            deleted.append([{"start": start, "end": end} for start, end in spans])
+        return pd.DataFrame({"text": rest, "spans": deleted})
+
+    found = repeated_runs(docs, id_col, text, min_words).select(F.col("row").alias("_row"), F.col("starts").alias("_starts"))
+    joined = docs.withColumn("_row", _row_key(id_col, text)).join(found, "_row", "left")
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_starts").isNotNull(), F.col(text)), F.col("_starts")))
+    joined = joined.withColumn(text, F.when(F.col("_starts").isNull(), F.col(text)).otherwise(F.col("_cut.text")))
     if drop_emptied:
-        joined = joined.where(F.col("_lines").isNull() | F.col(text).rlike(r"\S"))
-    more = [F.coalesce("_lines", F.expr("cast(array() as array<int>)")).alias("deleted_lines")] if report else []
-    return joined.select(*docs.columns, *more)
+        joined = joined.where(F.col("_starts").isNull() | F.col(text).rlike(r"\S"))
+    return joined.select(*docs.columns, *([F.col("_cut.spans").alias("deleted_spans")] if report else []))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the blocks that an earlier document holds, and the lines deleted."""
+    """Every document's text without the passages that an earlier document holds, and the spans deleted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeats(docs, report=True)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strata.llm import bpe, near_dedup, packing, token_counts, toxicity
-from strata.llm.line_dedup import common_blocks, without_repeats
+from strata.llm.line_dedup import without_repeats
 
 ODD_TEXTS = [None, "", " \n\t ", "The the THE theory theo", "É́ naïve ΣΑΣ İstanbul", "a" * 3000, "x<|endoftext|>y <|startoftext|>",
              "tab\x1cseparated\x1f words", "日本語 テスト 12345 don't we'll", "!!??...,,;", "word " * 500, " non breaking", "🙂🙂 emoji"]
@@ -156,7 +156,22 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert {r["doc_id"] for r in without_repeats(docs.drop("_lines"), drop_emptied=True).collect()} == {0, 1, 2, 3, 4}
 
 
-def test_blocks_align_in_order_and_grow_over_common_lines():
-    assert common_blocks([1, 2, 3, 2, 4], [9, 1, 2, 3, 2, 4, 8]) == [(1, 6)]
-    assert common_blocks([1, 2], [2, 1]) in ([(0, 1)], [(1, 2)])
-    assert common_blocks([], [1]) == []
+def _deduplicated(spark, *texts, **more):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in without_repeats(docs, **more).orderBy("doc_id").collect()]
+
+
+def _passage(name, words=60):
+    return " ".join(f"{name}{i}" for i in range(words))
+
+
+def test_blocks_grow_over_common_words_in_any_order(spark):
+    assert _deduplicated(spark, "1 2 3 2 4", "9 1 2 3 2 4 8", min_words=5) == ["1 2 3 2 4", "9 8"]
+    assert _deduplicated(spark, "1 2", "2 1", min_words=1) == ["1 2", ""]
+    assert _deduplicated(spark, "", "1", min_words=1) == ["", "1"]
+
+
+def test_passages_inside_lines_are_cut(spark):
+    first = "some start " + _passage("p") + " and an end"
+    later = "another line " + _passage("p").replace("p30 ", "p30\n") + " goes on\nlast"
+    assert _deduplicated(spark, first, later) == [first, "another line goes on\nlast"]
