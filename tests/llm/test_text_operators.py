@@ -175,3 +175,9 @@ def test_passages_inside_lines_are_cut(spark):
     first = "some start " + _passage("p") + " and an end"
     later = "another line " + _passage("p").replace("p30 ", "p30\n") + " goes on\nlast"
     assert _deduplicated(spark, first, later) == [first, "another line goes on\nlast"]
+
+
+def test_repeated_and_swapped_passages_are_all_cut(spark):
+    p, q = _passage("p"), _passage("q")
+    texts = f"{p}\nbetween\n{p}\n{q}", f"one\n{p}\ntwo", f"three\n{q}\nfour\n{p}\nfive\n{p}\nsix"
+    assert _deduplicated(spark, *texts) == [texts[0], "one\ntwo", "three\nfour\nfive\nsix"]
