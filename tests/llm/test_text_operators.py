@@ -181,3 +181,9 @@ def test_repeated_and_swapped_passages_are_all_cut(spark):
     p, q = _passage("p"), _passage("q")
     texts = f"{p}\nbetween\n{p}\n{q}", f"one\n{p}\ntwo", f"three\n{q}\nfour\n{p}\nfive\n{p}\nsix"
     assert _deduplicated(spark, *texts) == [texts[0], "one\ntwo", "three\nfour\nfive\nsix"]
+
+
+def test_passage_of_lines_known_from_different_documents_is_cut(spark):
+    a, b = _passage("a", 30), _passage("b", 30)
+    texts = f"{a}\nfirst", f"{b}\nsecond", f"third\n{a}\n{b}", f"fourth\n{a}\n{b}\nend"
+    assert _deduplicated(spark, *texts) == [*texts[:3], "fourth\nend"]
