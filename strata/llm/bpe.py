@@ -32,7 +32,8 @@ from strata.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 500_000
+CACHE_BYTES = 40 << 20
+WORD_BYTES = 200  # what a short word takes beside its characters
 SLICE_CHARS = 1 << 22
 
 
@@ -149,12 +150,12 @@ class WordBpe:
             last = np.full((len(group), trie.width + 1), -1, np.int32)
             state = np.zeros(len(group), np.int32)
             for depth, nodes, rows, node in trie.levels():
-                state[nodes] = self.automaton.step[state[nodes], trie.byte[nodes, depth - 1]]
+                state[nodes] = self.automaton.step(state[nodes], trie.byte[nodes, depth - 1])
                 last[nodes, depth] = self._last(last, nodes, np.full(len(nodes), depth),
                                                 self.automaton.longest[state[nodes]])
                 state[rows], last[rows, depth] = state[node], last[node, depth]
             rows = np.arange(len(group))
-            token = self._last(last, rows, trie.length, self.automaton.longest[self.automaton.step[state, END]])
+            token = self._last(last, rows, trie.length, self.automaton.longest[self.automaton.step(state, END)])
             at, backwards = trie.length.copy(), []
             while len(rows):
                 backwards.append((rows, token))
@@ -190,14 +191,15 @@ def collection_paused() -> Iterator[None]:
 class WordCache:
     """What is known of the latest words: when it is full, the words not used since it last was are forgotten."""
 
-    def __init__(self, words: int = CACHED_WORDS):
-        self.size, self.now, self.before = words, {}, {}
+    def __init__(self, size: int = CACHE_BYTES):
+        self.size, self.held, self.now, self.before = size, 0, {}, {}
 
     def missing(self, words: set[str]) -> list[str]:
         """Words to be learned; what is known of the others moves to ``now``."""
-        if len(self.now) > self.size:
-            self.now, self.before = {}, self.now
+        if self.held > self.size:
+            self.held, self.now, self.before = 0, {}, self.now
         new = words - self.now.keys()
+        self.held += sum(map(len, new)) + WORD_BYTES * len(new)
         old = new & self.before.keys()
         self.now.update((w, self.before[w]) for w in old)
         return list(new - old)

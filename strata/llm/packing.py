@@ -24,7 +24,7 @@ LENGTH = 2048
 END_OF_DOCUMENT = 1
 DIMENSIONS, BITS = 3, 16
 PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-_LANE = 21  # bits that count one dimension's hits; three dimensions share one 64-bit sum
+SHORT_WORD, LONG_WORD = 8, 64  # bytes that all words, and the longer ones, are hashed by together
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -57,17 +57,33 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _signs() -> np.ndarray:
-    """For each hashed word, one random bit per dimension, each in its lane."""
-    bits = np.random.default_rng(3).integers(0, 2, (DIMENSIONS, 1 << 16), np.int64)
-    return sum(bits[d] << (_LANE * d) for d in range(DIMENSIONS))
+    """For each hashed word, one random bit per dimension."""
+    return np.random.default_rng(3).integers(0, 2, (DIMENSIONS, 1 << 16), np.int64)
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of all bytes of each word; ``starts`` and ``ends`` are its places in ``data``."""
+    codes = np.zeros(len(starts), np.uint32)
+    for n in range(SHORT_WORD):
+        at = np.minimum(starts + n, ends)  # white space ends a word
+        codes = codes * np.uint32(0x01000193) + data[at]
+    left = np.flatnonzero(ends - starts > SHORT_WORD)
+    at = starts + SHORT_WORD
+    for _ in range(SHORT_WORD, LONG_WORD):
+        left = left[at[left] < ends[left]]
+        if not len(left):
+            break
+        codes[left] = codes[left] * np.uint32(0x01000193) + data[at[left]]
+        at[left] += 1
+    for i in left[at[left] < ends[left]].tolist():  # few words are this long
+        codes[i] = zlib.crc32(data[at[i]:ends[i]], int(codes[i]))
+    return codes
 
 
 def curve_keys(texts: list[str | None]) -> np.ndarray:
     """Hilbert position of each text.
 
-    Words are hashed by their first four bytes, and each coordinate is the share of
-    the text's words whose hash has that dimension's bit. Texts of over two million
-    words may be placed anywhere.
+    Each coordinate is the share of the text's words whose hash has that dimension's bit.
     """
     signs = _signs()
     keys = np.zeros(len(texts), np.int64)
@@ -76,19 +92,18 @@ def curve_keys(texts: list[str | None]) -> np.ndarray:
         held += len(text or "")
         if held < 1 << 20 and i < len(texts):
             continue
-        parts = [b" " + (t or "").encode() for t in texts[start:i + 1]]
-        data = np.frombuffer(b"".join(parts) + b" \0\0\0\0", np.uint8)
-        words = np.flatnonzero(data[:-4] <= 32) + 1
-        code = np.zeros(len(words), np.uint32)
-        for n in range(4):
-            code = code * np.uint32(0x01000193) + data[words + n]
-        sums = np.concatenate([[0], np.cumsum(signs[(code * np.uint32(0x9E3779B1)) >> np.uint32(16)])])
-        ends = np.searchsorted(words, np.cumsum([0, *map(len, parts)]), side="right")
-        hits, size = sums[ends[1:]] - sums[ends[:-1]], np.maximum(np.diff(ends), 1)
-        lanes = [(hits >> (_LANE * d)) & ((1 << _LANE) - 1) for d in range(DIMENSIONS)]
-        points = np.stack([np.minimum(lane * ((1 << BITS) - 1) // size, (1 << BITS) - 1) for lane in lanes], axis=1)
+        parts = [(t or "").encode() + b" " for t in texts[start:i + 1]]
+        data = np.frombuffer(b" " + b"".join(parts), np.uint8)
+        edges = np.flatnonzero(np.diff(data <= 32)) + 1
+        starts, ends = edges[::2], edges[1::2]
+        codes = (word_codes(data, starts, ends) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+        borders = np.searchsorted(starts, np.cumsum([1, *map(len, parts)]))
+        size, points = np.maximum(np.diff(borders), 1), []
+        for bits in signs:
+            hits = np.diff(np.concatenate([[0], np.cumsum(bits[codes])])[borders])
+            points.append(np.minimum(hits * ((1 << BITS) - 1) // size, (1 << BITS) - 1))
         if len(parts):
-            keys[start:i + 1] = hilbert_index(points, BITS)
+            keys[start:i + 1] = hilbert_index(np.stack(points, axis=1), BITS)[:len(texts) - start]
         start, held = i + 1, 0
     return keys
 

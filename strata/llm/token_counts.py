@@ -58,7 +58,7 @@ class UnigramCounter:
             tokens = np.zeros((len(group), trie.width + 1), np.int64)
             state = np.zeros(len(group), np.int32)
             for depth, nodes, rows, node in trie.levels():
-                state[nodes] = self.automaton.step[state[nodes], trie.byte[nodes, depth - 1]]
+                state[nodes] = self.automaton.step(state[nodes], trie.byte[nodes, depth - 1])
                 score = np.full(len(nodes), -np.inf)
                 number = np.zeros(len(nodes), np.int64)
                 piece, left = self.automaton.longest[state[nodes]], np.arange(len(nodes))

@@ -14,6 +14,13 @@ import numpy as np
 END = 256  # the symbol that follows the last byte of a word
 
 
+SLOTS = 1 << 20
+
+
+def _slot(edge: np.ndarray) -> np.ndarray:
+    return (edge * 0x9E3779B1 >> 9) & (SLOTS - 1)
+
+
 class PieceAutomaton:
     """Transitions over the pieces' bytes that keep the longest piece ending at each position.
 
@@ -40,22 +47,48 @@ class PieceAutomaton:
                 piece_at[node] = i
         parent, symbol, depth = np.array(parent), np.array(symbol), np.array(depth)
         own = np.array(piece_at)
-        self.step = np.zeros((len(parent), END + 1), np.int32)
+        edges = parent[1:] * (END + 1) + symbol[1:]
+        order = np.argsort(edges)
+        self.edges, self.below = np.append(edges[order], -1), np.append(order + 1, 0).astype(np.int32)
+        # Most edges are found at their hash; the few that lost their place to another are searched.
+        self.place = np.full(SLOTS, -1, np.int32)
+        slot, number = _slot(self.edges[:-1]), np.arange(len(order), dtype=np.int32)
+        self.place[slot] = number
+        self.lost = number[self.place[slot] != number]
+        self.lost_edges = self.edges[self.lost]
+        self.fall = np.zeros(len(parent), np.int32)  # the longest proper suffix that is also a node
         self.longest = np.full(len(parent), -1, np.int32)
         self.shorter = np.full(len(pieces), -1, np.int32)
         level = np.flatnonzero(depth == 1)
-        self.step[0, symbol[level]] = level
-        fall = np.zeros(len(parent), np.int64)  # the longest proper suffix that is also a node
         while len(level):
-            self.step[level] = self.step[fall[level]]
-            self.longest[level] = np.where(own[level] >= 0, own[level], self.longest[fall[level]])
+            self.longest[level] = np.where(own[level] >= 0, own[level], self.longest[self.fall[level]])
             held = level[own[level] >= 0]
-            self.shorter[own[held]] = self.longest[fall[held]]
+            self.shorter[own[held]] = self.longest[self.fall[held]]
             below = np.flatnonzero(np.isin(parent, level) & (depth == depth[level[0]] + 1))
-            fall[below] = self.step[fall[parent[below]], symbol[below]]
-            self.step[parent[below], symbol[below]] = below
+            self.fall[below] = self.step(self.fall[parent[below]], symbol[below])
             level = below
 
+    def step(self, state: np.ndarray, symbol: np.ndarray | int) -> np.ndarray:
+        """The node after each ``state`` once ``symbol`` is read.
+
+        Only the tree's own edges are kept; a node without the edge asks its suffixes.
+        """
+        state, symbol = np.array(state, np.int64), np.broadcast_to(symbol, len(state)).astype(np.int64)
+        result, left = np.zeros(len(state), np.int32), np.arange(len(state))
+        while len(left):
+            edge = state[left] * (END + 1) + symbol[left]
+            at = self.place[_slot(edge)]
+            found = self.edges[at] == edge
+            if len(self.lost):
+                other = np.flatnonzero(~found)
+                near = np.minimum(np.searchsorted(self.lost_edges, edge[other]), len(self.lost) - 1)
+                hit = self.lost_edges[near] == edge[other]
+                at[other[hit]], found[other[hit]] = self.lost[near[hit]], True
+            result[left[found]] = self.below[at[found]]
+            left = left[~found & (state[left] > 0)]
+            state[left] = self.fall[state[left]]
+        return result
+
 
 class WordTrie:
     """The trie of distinct, sorted byte strings of similar length."""
