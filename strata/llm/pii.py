@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.spans import SPAN, Rule, count_kind, located, spans_of, written
+from strata.llm.spans import SPAN, Rule, bound, count_kind, cut, located, pages, running, spans_of, written
 from strata.session import materialize
 from strata.sources.tables import read_table
 
@@ -58,10 +58,15 @@ def _rows(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(body).alias("version")).alias("row"), body.alias("body"))
 
 
-def _context(body: Column, span: Column) -> Column:
-    before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    return F.concat(F.substring(body, before + 1, span["start"] - before), F.lit(" "),
-                    F.substring(body, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+def _mentions(body: Column, spans: Column) -> Column:
+    """(entity, context) of each span: what was found, and the text around it."""
+    def mention(pieces: Column, span: Column) -> Column:
+        before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+        context = F.concat(cut(pieces, before, span["start"] - before), F.lit(" "), cut(pieces, span["end"], F.lit(CONTEXT_CHARS)))
+        return F.struct(F.lower(span["hit"]).alias("entity"), context.alias("context"))
+
+    found = bound(pages(body), lambda pieces: F.transform(spans, lambda span: mention(pieces, span)))
+    return F.when(F.size(spans) > 0, found).otherwise(F.array().cast("array<struct<entity:string,context:string>>"))
 
 
 def disclosing_terms(rows: DataFrame, mentions: DataFrame, min_passages: int = MIN_PASSAGES,
@@ -98,9 +103,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     """
     rows = _rows(docs, id_col, text)
     searched = rows.select("row", "body", spans_of(F.col("body"), RULES).alias("spans"))
-    mentions = F.transform("spans", lambda s: F.struct(F.lower(s["hit"]).alias("entity"),
-                                                       _context(F.col("body"), s).alias("context")))
-    found = materialize(searched.select("row", "spans", mentions.alias("mentions")))
+    found = materialize(searched.select("row", "spans", _mentions(F.col("body"), F.col("spans")).alias("mentions")))
     terms = materialize(disclosing_terms(rows, found.select(F.inline("mentions"))))
     count = terms.count()
     if not count:
@@ -117,29 +120,31 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     return found.join(marked, "row", "left").select("row", F.array_sort(F.concat("spans", more)).alias("spans"))
 
 
+def _labelled(body: Column, spans: Column) -> Column:
+    """``body`` with a label for each stretch that ``spans`` cover; ``spans`` are ordered and not empty."""
+    def clean(pieces: Column) -> Column:
+        return bound(F.transform(spans, lambda s: s["end"]), lambda ends: F.concat(
+            F.array_join(F.zip_with(spans, running(ends, lambda a, b: F.greatest(a, b)), lambda s, at: label(pieces, s, at)), ""),
+            cut(pieces, F.array_max(ends), F.length(body) - F.array_max(ends))))
+
+    def label(pieces: Column, span: Column, at: Column) -> Column:
+        named = F.concat(cut(pieces, at, span["start"] - at), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.when(span["start"] < at, "").otherwise(named)
+
+    return bound(pages(body), clean)
+
+
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, such as ``[EMAIL]``.
 
     All columns and rows stay; overlapping spans become one label. Null texts stay null.
     """
     found = find_personal_data(docs, id_col, text).where(F.size("spans") > 0).dropDuplicates(["row"])
-    found = found.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    body = F.col(text)
-
-    def step(acc: Column, span: Column) -> Column:
-        gap = F.substring(body, acc["at"] + 1, span["start"] - acc["at"])
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < acc["at"], acc["out"])
-                        .otherwise(F.concat(acc["out"], F.array(gap, label))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    clean = F.aggregate("_spans", start, step, lambda acc: F.array_join(
-        F.concat(acc["out"], F.array(F.substring(body, acc["at"] + 1, F.length(body)))), ""))
-    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(body, F.lit(""))).alias("version"))
-    return (docs.withColumn("_row", row).join(found, "_row", "left")
-            .withColumn(text, F.when(F.col("_spans").isNull(), body).otherwise(clean))
-            .select(*docs.columns))
+    body = F.col(f"own.`{text}`")
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("version"))
+    joined = docs.select(row.alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")).join(found, "row", "left")
+    clean = joined.select("own", F.when(F.col("spans").isNull(), body).otherwise(_labelled(body, F.col("spans"))).alias("clean"))
+    return clean.select(*(F.col("clean").alias(c) if c == text else F.col(f"own.`{c}`") for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256
+PAGE = 4096
 SPAN = "struct<start:int,rank:int,end:int,kind:string,hit:string>"
 
 
@@ -31,27 +33,60 @@ class Rule:
     version: int = 1
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it for the elements of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (whole numbers, 0 or more), what ``step`` makes of 0 and all values before it.
+
+    Whole blocks are reduced first, so that no value is read more than about
+    BLOCK times and nothing that grows is copied.
+    """
+    def reduced(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), step)
+
+    def places(count: Column) -> Column:
+        return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+    def before(all_values: Column) -> Column:
+        count = F.ceil(F.size(all_values) / BLOCK).cast("int")
+        blocks = F.transform(places(count), lambda b: reduced(F.slice(all_values, b * BLOCK + 1, F.lit(BLOCK))))
+        starts = bound(blocks, lambda known: F.transform(places(count), lambda b: reduced(F.slice(known, F.lit(1), b))))
+        return bound(starts, lambda known: F.transform(places(F.size(all_values)), lambda i: step(
+            F.get(known, F.floor(i / BLOCK).cast("int")),
+            reduced(F.slice(all_values, F.floor(i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK)))))
+
+    return bound(values, before)
+
+
 def located(text: Column, pattern: Column, kind: str, rank: int) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, in order, as an array of SPAN.
 
     The pieces between the matches and the matches themselves add up to the text,
     so their lengths give every position.
     """
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("found"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), pair["hit"].alias("hit"))
-        found = F.when(pair["hit"].isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(span)))
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    spans = F.aggregate(pairs, start, step, lambda acc: acc["found"])
-    return F.when(text.rlike(pattern) if isinstance(pattern, str) else F.regexp_like(text, pattern), spans)
+    def spans(hits: Column) -> Column:
+        sizes = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        return bound(sizes, lambda known: F.zip_with(hits, F.zip_with(running(known, lambda a, b: a + b), known, lambda at, size: at + size), _span))
+
+    def _span(hit: Column, end: Column) -> Column:
+        return F.struct((end - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+                        F.lit(kind).alias("kind"), hit.alias("hit"))
+
+    return F.when(F.regexp_like(text, pattern), bound(F.regexp_extract_all(text, pattern, F.lit(0)), spans))
+
+
+def pages(text: Column) -> Column:
+    """``text`` in pieces of PAGE characters, from which ``cut`` reads without walking over the whole text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def cut(pieces: Column, start: Column, length: Column) -> Column:
+    """``length`` characters of a text from ``start`` on (0 or more), given its ``pages``."""
+    first, last = F.floor(start / PAGE).cast("int"), F.floor((start + length) / PAGE).cast("int")
+    return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start % PAGE + 1, length)
 
 
 def spans_of(text: Column, rules: list[Rule], due: Column | None = None) -> Column:
