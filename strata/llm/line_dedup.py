@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import unused
 from strata.operators.ordering import global_positions
 from strata.session import materialize, stored
 from strata.sources.tables import read_table
@@ -171,13 +172,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             deleted.append([{"start": start, "end": end} for start, end in spans])
         return pd.DataFrame({"text": rest, "spans": deleted})
 
-    found = repeated_runs(docs, id_col, text, min_words).select(F.col("row").alias("_row"), F.col("starts").alias("_starts"))
-    joined = docs.withColumn("_row", _row_key(id_col, text)).join(found, "_row", "left")
-    joined = joined.withColumn("_cut", cut(F.when(F.col("_starts").isNotNull(), F.col(text)), F.col("_starts")))
-    joined = joined.withColumn(text, F.when(F.col("_starts").isNull(), F.col(text)).otherwise(F.col("_cut.text")))
+    row, starts, rest = (unused(docs, name) for name in ("row", "starts", "rest"))
+    found = repeated_runs(docs, id_col, text, min_words).select(F.col("row").alias(row), F.col("starts").alias(starts))
+    joined = docs.withColumn(row, _row_key(id_col, text)).join(found, row, "left")
+    joined = joined.withColumn(rest, cut(F.when(F.col(starts).isNotNull(), F.col(text)), F.col(starts)))
+    joined = joined.withColumn(text, F.when(F.col(starts).isNull(), F.col(text)).otherwise(F.col(f"{rest}.text")))
     if drop_emptied:
-        joined = joined.where(F.col("_starts").isNull() | F.col(text).rlike(r"\S"))
-    return joined.select(*docs.columns, *([F.col("_cut.spans").alias("deleted_spans")] if report else []))
+        joined = joined.where(F.col(starts).isNull() | F.col(text).rlike(r"\S"))
+    return joined.select(*docs.columns, *([F.col(f"{rest}.spans").alias("deleted_spans")] if report else []))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import unused
 from strata.operators.clustering import connected_components
 from strata.session import stored
 from strata.sources.tables import read_table
@@ -228,8 +229,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     Rows with a null id stay, as nothing can name them; so do rows that repeat a kept id.
     """
     found = near_duplicates(docs, id_col, text, **settings)
-    dropped = found.where(~F.col("kept") & F.col("id").isNotNull()).select(F.col("id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    name = unused(docs, "dropped")
+    dropped = found.where(~F.col("kept") & F.col("id").isNotNull()).select(F.col("id").alias(name)).distinct()
+    return docs.join(dropped, F.col(id_col) == F.col(name), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

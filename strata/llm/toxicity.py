@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from strata.functions.hashing import uniform
+from strata.llm.columns import unused
 from strata.sources.tables import read_table
 
 ORDERS = (3, 4, 5)
@@ -163,7 +164,8 @@ def with_score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "te
 def accepted(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
              threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with their columns as they are."""
-    return with_score(docs, model, text, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    score = unused(docs, "toxicity")
+    return with_score(docs, model, text, score).where(F.col(score) < threshold).drop(score)
 
 
 def train_rows(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
