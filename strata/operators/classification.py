@@ -7,6 +7,8 @@ by distributed Newton steps (see ``strata.operators.glm``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,49 @@ def confusion_counts(df: DataFrame, actual: str, predicted: str, classes: list[i
                       F.when(total > 0, F.col("count") / total).otherwise(0.0).alias("share_of_actual"))
 
 
+Metric = Callable[[np.ndarray, np.ndarray, np.ndarray], float]
+
+
+def accuracy(true: np.ndarray, predicted: np.ndarray, count: np.ndarray) -> float:
+    """Share of rows predicted correctly."""
+    return float(count[true == predicted].sum() / count.sum())
+
+
+def precision(true: np.ndarray, predicted: np.ndarray, count: np.ndarray) -> float:
+    """Share of rows predicted 1 that are 1; 0 without such rows."""
+    claimed = count[predicted == 1].sum()
+    return float(count[(predicted == 1) & (true == 1)].sum() / claimed) if claimed else 0.0
+
+
+def recall(true: np.ndarray, predicted: np.ndarray, count: np.ndarray) -> float:
+    """Share of rows that are 1 predicted so; 0 without such rows."""
+    return precision(predicted, true, count)
+
+
+def f1(true: np.ndarray, predicted: np.ndarray, count: np.ndarray) -> float:
+    """Harmonic mean of precision and recall; 0 when both are."""
+    p, r = precision(true, predicted, count), recall(true, predicted, count)
+    return 2 * p * r / (p + r) if p + r else 0.0
+
+
+def scores_by_fold(predictions: DataFrame, fold: str, true: str, predicted: str, metrics: dict[str, Metric]) -> DataFrame:
+    """Any metrics of held-out predictions: metric, fold, score and the metric's mean over the folds.
+
+    A metric gets the distinct pairs of true and predicted labels and how many rows
+    have each, as scikit-learn's metrics take them with ``sample_weight``. Spark counts
+    the pairs, so what reaches the driver grows with the classes, not with the rows.
+    """
+    counted = predictions.groupBy(F.col(fold).alias("fold"), F.col(true).alias("t"), F.col(predicted).alias("p")).count()
+    folds: dict[int, list[tuple]] = {}
+    for row in counted.orderBy("fold", "t", "p").collect():
+        folds.setdefault(row["fold"], []).append((row["t"], row["p"], row["count"]))
+    rows = []
+    for name, metric in metrics.items():
+        scores = {k: float(metric(*map(np.array, zip(*pairs)))) for k, pairs in folds.items()}
+        rows += [(name, k, score, sum(scores.values()) / len(scores)) for k, score in scores.items()]
+    return predictions.sparkSession.createDataFrame(rows, "metric string, fold int, score double, mean_score double")
+
+
 class ScaledLogistic:
     """A binary L2 logistic model on standardised features, kept as a coefficient table."""
 

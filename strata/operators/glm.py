@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+RANK_TOLERANCE = 1e-12  # share of the largest eigenvalue; rounding in sums of products stays below it
+
+
 def summed_partials(df: DataFrame, cols: list[str],
                     partial: Callable[[pd.DataFrame], np.ndarray], length: int) -> np.ndarray:
     """Sum ``partial(batch)`` (a vector of ``length``) over all rows of ``df``."""
@@ -99,26 +102,18 @@ def sse(beta: np.ndarray, xtx: np.ndarray, xty: np.ndarray, yty: float) -> float
     return float(yty - 2 * beta @ xty + beta @ xtx @ beta)
 
 
-def dependent_columns(xtx: np.ndarray, names: list[str]) -> list[str]:
-    """Columns that are linear combinations of earlier ones (from the Gram matrix)."""
-    basis, dependent = [], []
-    for j, name in enumerate(names):
-        trial = basis + [j]
-        if np.linalg.matrix_rank(xtx[np.ix_(trial, trial)]) > len(basis):
-            basis.append(j)
-        else:
-            dependent.append(name)
-    return dependent
-
-
-def ols_solve(xtx: np.ndarray, xty: np.ndarray, names: list[str] | None = None) -> np.ndarray:
-    """Least squares; fails on a singular design instead of guessing."""
-    if np.linalg.matrix_rank(xtx) < xtx.shape[0]:
-        detail = ""
-        if names is not None:
-            detail = ": dependent columns " + ", ".join(dependent_columns(xtx, names))
-        raise np.linalg.LinAlgError("X'X is singular" + detail)
-    return np.linalg.solve(xtx, xty)
+def least_squares(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Estimates, pseudo-inverse of X'X and rank of X, from the eigenvalues of X'X.
+
+    Where columns depend on each other, the solution with the smallest sum of squares
+    is taken. Directions whose eigenvalue is within rounding of 0 count as dependent
+    for all three.
+    """
+    values, vectors = np.linalg.eigh(xtx)
+    real = values > max(values.max(initial=0.0), 0.0) * RANK_TOLERANCE
+    kept = vectors[:, real]
+    inverse = kept / values[real] @ kept.T
+    return inverse @ xty, inverse, int(real.sum())
 
 
 def ridge_solve(xtx: np.ndarray, xty: np.ndarray, alpha: float) -> np.ndarray:

@@ -10,6 +10,8 @@ task instead of rows x replicates.
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,6 +84,59 @@ def bootstrap_means(df: DataFrame, value: str, key: str, group: str | None, reps
     return out if group else out.drop(gcol)
 
 
+Statistic = Callable[[np.ndarray, np.ndarray], float]
+
+
+def weighted_quantile(q: float) -> Statistic:
+    """The ``q``-quantile, linear between neighbours, of values that occur ``counts`` times each."""
+    def of(values: np.ndarray, counts: np.ndarray) -> float:
+        last = np.cumsum(counts)
+        place = q * (last[-1] - 1)
+        low, high = values[np.searchsorted(last, [math.floor(place), math.ceil(place)], side="right")]
+        return float(low + (high - low) * (place - math.floor(place)))
+
+    return of
+
+
+def bootstrap_statistics(df: DataFrame, value: str, group: str, statistics: dict[str, Statistic], reps: int,
+                         seed: int, low: float = 0.025, high: float = 0.975, block: int = 100) -> DataFrame:
+    """Percentile intervals of any statistic per group: group, statistic, n, estimate, ci_low, ci_high.
+
+    A statistic gets a sample as its distinct values in rising order and how often
+    each occurs. So a group is first reduced to that table, and a resample is one
+    draw of new counts; blocks of replicates share the table and run as separate
+    tasks. The table must fit one task: right for measurements of fixed precision,
+    whose distinct values do not grow with the rows. Null values and NaN are left out.
+    A replicate's draw follows from the seed, the group and its block alone.
+    """
+    clean = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counted = clean.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    tables = counted.groupBy("g").agg(F.array_sort(F.collect_list(F.struct("v", "c"))).alias("t"))
+    blocks = tables.select("g", F.col("t.v").alias("values"), F.col("t.c").alias("counts"),
+                           F.explode(F.sequence(F.lit(-1), F.lit(math.ceil(reps / block) - 1))).alias("block"))
+    spread = blocks.repartition(max(df.sparkSession.sparkContext.defaultParallelism, 1), "g", "block")
+
+    def replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                values, counts = np.asarray(row.values), np.asarray(row.counts)
+                size, samples = counts.sum(), [counts]
+                if row.block >= 0:  # block -1 is the group itself
+                    draw = np.random.default_rng([seed, zlib.crc32(str(row.g).encode()), row.block])
+                    samples = draw.multinomial(size, counts / size, min(block, reps - row.block * block))
+                for name, statistic in statistics.items():
+                    found = [float(statistic(values[s > 0], s[s > 0])) for s in samples]
+                    yield pd.DataFrame({"g": [row.g] * len(found), "statistic": name, "n": size, "drawn": row.block >= 0, "x": found})
+
+    kind = clean.schema["g"].dataType.simpleString()
+    found = spread.mapInPandas(replicate, f"g {kind}, statistic string, n long, drawn boolean, x double")
+    drawn = F.when(F.col("drawn"), F.col("x"))
+    # reps values a group and statistic: bounded by the replicate count, not by the data
+    return found.groupBy(F.col("g").alias(group), "statistic").agg(
+        F.max("n").alias("n"), F.max(F.when(~F.col("drawn"), F.col("x"))).alias("estimate"),
+        F.percentile(drawn, low).alias("ci_low"), F.percentile(drawn, high).alias("ci_high"))
+
+
 def hypergeometric_table(good: int, bad: int, sample: int) -> tuple[np.ndarray, np.ndarray]:
     """Values of a hypergeometric variable and their cumulative probabilities, for counts of any size.
 

@@ -20,9 +20,9 @@ from strata.functions.distributions import (Z_975, f_upper_np, f_upper_p, normal
                                             normal_cdf_np, normal_ppf_np, normal_quantile,
                                             t_two_sided_np)
 from strata.operators import boosting
-from strata.operators.glm import FoldGram, elastic_net_exact, ols_solve, ridge_solve, sse
+from strata.operators.glm import FoldGram, elastic_net_exact, least_squares, ridge_solve, sse
 from strata.operators.ordering import exact_quantiles, global_positions
-from strata.operators.stats import equal_width_bin, null_safe_join, pearson, pivot_quantiles
+from strata.operators.stats import correlation_matrix, equal_width_bin, null_safe_join, pearson, pivot_quantiles
 from strata.sources import sinks
 from strata.sources.tables import read_table
 from strata.session import job_dir
@@ -30,6 +30,7 @@ from strata.session import job_dir
 Y = "TOTALBTU"
 X1 = "TOTSQFT_EN"
 PASS_THROUGH = ["NWEIGHT", "TOTALBTU", "TOTALDOL"]
+EXACT_FIT = 1e-9  # a row with so little left beside its leverage determines its own fit
 RANGE_PIECE = r"^-?[0-9]+(\.[0-9]+)?\s*-\s*-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -47,14 +48,20 @@ def _mark(col: Column) -> Column:
 
 
 def parsed_codebook(codebook: DataFrame) -> DataFrame:
-    """variable, type, description, is_feature, is_include, data_type, codes, labels."""
+    """variable, type, description, is_feature, is_include, data_type, codes, labels.
+
+    A code's label is the one at the same place of the label list, if any; pairs whose
+    code is a range of numbers are left out.
+    """
+    labels = _pieces(F.col("response_labels"))
+    pairs = F.transform(_pieces(F.col("response_values")), lambda code, i: F.struct(code.alias("code"), F.get(labels, i).alias("label")))
+    pairs = F.filter(pairs, lambda pair: ~pair["code"].rlike(RANGE_PIECE))
     return codebook.select(
         F.trim("variable").alias("variable"), F.trim("type").alias("type"),
         F.col("variable_description").alias("description"),
         _mark(F.col("feature")).alias("is_feature"), _mark(F.col("include")).alias("is_include"),
         F.upper(F.trim("data_type")).alias("data_type"),
-        F.filter(_pieces(F.col("response_values")), lambda s: ~s.rlike(RANGE_PIECE)).alias("codes"),
-        _pieces(F.col("response_labels")).alias("labels"))
+        F.transform(pairs, lambda pair: pair["code"]).alias("codes"), F.transform(pairs, lambda pair: pair["label"]).alias("labels"))
 
 
 def survey_codebook_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +262,12 @@ def survey_top_correlations(spark: SparkSession, data_dir: str, k: int = 10) ->
     return long.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def survey_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric survey columns over heated households, codes as stored."""
+    s = read_table(spark, data_dir, "survey").where(F.col("TOTHSQFT") > 0)
+    return correlation_matrix(s, [f.name for f in s.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != "DOEID"])
+
+
 def _fisher(r: Column, n: Column) -> Column:
     return F.atanh(r) * F.sqrt(n - 3)
 
@@ -375,7 +388,7 @@ def survey_nested_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rss_of(idx):
         a = xtx[np.ix_(idx, idx)]
-        b = ols_solve(a, xty[idx])
+        b = least_squares(a, xty[idx])[0]
         return sse(b, a, xty[idx], yty)
 
     rss_r, rss_f = rss_of([0, 1]), rss_of([0, 1, 2, 3])
@@ -537,16 +550,18 @@ def _survey_key(spark, data_dir, job, **params):
                              **params)
 
 
-def _ols_inference(gram_train, beta, names):
-    xtx, xty, yty, n = gram_train
-    p = len(beta)
-    rss = sse(beta, xtx, xty, yty)
-    s2 = rss / (n - p)
-    cov = s2 * np.linalg.inv(xtx)
-    se = np.sqrt(np.diag(cov))
-    t = beta / se
-    pv = t_two_sided_np(t, np.full(p, n - p))
-    return [(nm, float(b), float(e), float(tv), float(pp)) for nm, b, e, tv, pp in zip(names, beta, se, t, pv)]
+def _ols_inference(train, names):
+    """(term, estimate, std_error, t_value, p_value) of each feature; null where they are not defined."""
+    xtx, xty, yty, n = train
+    beta, inverse, rank = least_squares(xtx, xty)
+    free = int(n) - rank
+    if free <= 0:
+        return [(name, float(b), None, None, None) for name, b in zip(names, beta)]
+    se = np.sqrt(np.maximum(np.diag(inverse), 0) * max(sse(beta, xtx, xty, yty), 0) / free)
+    t = np.divide(beta, se, out=np.zeros_like(beta), where=se > 0)
+    p = t_two_sided_np(t, np.full(len(beta), free))
+    return [(name, float(b), float(e), *((float(tv), float(pv)) if e > 0 else (None, None)))
+            for name, b, e, tv, pv in zip(names, beta, se, t, p)]
 
 
 def survey_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,70 +570,56 @@ def survey_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     d = d.persist()
     gram = _split_gram(d, x_cols)
     train = gram.total([0])
-    beta = ols_solve(train[0], train[1], x_cols)
-    rows = _ols_inference(train, beta, x_cols)
+    beta = least_squares(train[0], train[1])[0]
+    rows = _ols_inference(train, x_cols)
     _publish_report(spark, "survey_ols", _survey_key(spark, data_dir, "survey_ols"), _score(d, x_cols, beta))
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, "
                                        "t_value double, p_value double")
 
 
 def _trimmed(spark: SparkSession, data_dir: str, limit: float = 3.0):
-    """Training rows kept after dropping |internally studentized residual| > limit.
+    """The design, its rows without large residuals, the features and the estimates before.
 
-    Fitted values, residuals and leverages (the hat matrix diagonal) are unique
-    even when the design is rank deficient, so the pseudo-inverse is used and
-    s^2 has n - rank degrees of freedom; only the coefficients would be
-    ambiguous, and the callers that report coefficients check the rank.
+    Training rows whose internally studentized residual exceeds ``limit`` go. Fitted
+    values and leverages are unique even when columns depend on each other. A row
+    with leverage 1 is fitted exactly and stays, as do all rows when there are no
+    residual degrees of freedom.
     """
     d, x_cols = _design(spark, data_dir)
-    d = d.persist()
-    gram = _split_gram(d, x_cols)
-    xtx, xty, yty, n = gram.total([0])
-    inv = np.linalg.pinv(xtx, hermitian=True)
-    beta = inv @ xty
-    rank = np.linalg.matrix_rank(xtx)
-    # no residual degrees of freedom: no residual can be called large
-    s = np.sqrt(sse(beta, xtx, xty, yty) / (n - rank)) if n > rank else np.inf
-    schema = T.StructType([T.StructField("DOEID", T.LongType()), T.StructField("t", T.DoubleType())])
-
-    def studentized(batches):
-        for pdf in batches:
-            x = pdf[x_cols].to_numpy(dtype=np.float64)
-            h = np.einsum("ij,jk,ik->i", x, inv, x)
-            r = pdf["y"].to_numpy(dtype=np.float64) - x @ beta
-            with np.errstate(divide="ignore", invalid="ignore"):
-                t = r / (s * np.sqrt(np.maximum(1 - h, 0.0)))
-            yield pd.DataFrame({"DOEID": pdf["DOEID"].astype("int64"), "t": t})
-
-    t = d.where(F.col("split") == "train").select("DOEID", "y", *x_cols).mapInPandas(studentized, schema)
-    removed = t.where(F.abs("t") > limit).select("DOEID")
-    kept = d.join(removed.withColumn("_rm", F.lit(True)), "DOEID", "left").where(
-        F.col("_rm").isNull() | (F.col("split") == "test")).drop("_rm")
-    return d, kept, x_cols, beta, removed
+    xtx, xty, yty, n = _split_gram(d, x_cols).total([0])
+    beta, inverse, rank = least_squares(xtx, xty)
+    s = np.sqrt(max(sse(beta, xtx, xty, yty), 0) / (n - rank)) if n > rank else np.inf
+
+    @F.pandas_udf(T.DoubleType())
+    def studentized(features: pd.Series, y: pd.Series) -> pd.Series:
+        x = np.stack(features.to_numpy()) if len(features) else np.zeros((0, len(beta)))
+        free = 1 - np.einsum("ij,jk,ik->i", x, inverse, x)
+        scale = s * np.sqrt(np.where(free > EXACT_FIT, free, np.inf))
+        return pd.Series(np.divide(y.to_numpy() - x @ beta, scale, out=np.zeros(len(y)), where=scale > 0))
+
+    sized = d.withColumn("_t", F.when(F.col("split") == "train", studentized(F.array(*x_cols), F.col("y"))).otherwise(0.0)).persist()
+    return sized.drop("_t"), sized.where(F.abs("_t") <= limit).drop("_t"), x_cols, beta
 
 
 def survey_trim_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the no-intercept regression without training rows whose |studentized residual| > 3."""
-    d, kept, x_cols, before, removed = _trimmed(spark, data_dir)
-    train_gram = _split_gram(d, x_cols).total([0])
-    before = ols_solve(train_gram[0], train_gram[1], x_cols)
+    d, kept, x_cols, before = _trimmed(spark, data_dir)
     key = _survey_key(spark, data_dir, "survey_trim_refit")
     root = job_dir(spark, "survey_trim_refit")
     sinks.publish(kept.where(F.col("split") == "train"), f"{root}/trimmed_train", key)
-    kept = sinks.read_committed(spark, f"{root}/trimmed_train", key).unionByName(
-        d.where(F.col("split") == "test"))
-    gram = _split_gram(kept, x_cols)
-    after = ols_solve(*gram.total([0])[:2], x_cols)
-    n_removed = removed.count()
+    kept = sinks.read_committed(spark, f"{root}/trimmed_train", key).unionByName(d.where(F.col("split") == "test"))
+    left = _split_gram(kept, x_cols).total([0])
+    after = least_squares(left[0], left[1])[0]
+    n_removed = d.where(F.col("split") == "train").count() - int(left[3])
     _publish_report(spark, "survey_trim_refit", key, _score(kept, x_cols, after))
-    rows = [(c, float(a), float(b), int(n_removed)) for c, a, b in zip(x_cols, before, after)]
+    rows = [(c, float(a), float(b), n_removed) for c, a, b in zip(x_cols, before, after)]
     return spark.createDataFrame(rows, "term string, estimate_before double, estimate_after double, "
                                        "n_removed bigint")
 
 
 def _cv_design(spark: SparkSession, data_dir: str, folds: int = 5):
     """Trimmed training rows with contiguous DOEID-ordered folds, plus test rows (fold -1)."""
-    d, kept, x_cols, _before, _removed = _trimmed(spark, data_dir)
+    d, kept, x_cols, _before = _trimmed(spark, data_dir)
     train = kept.where(F.col("split") == "train")
     pos = global_positions(train, [F.col("DOEID")], name="_pos")
     n = train.select(F.count(F.lit(1))).scalar()

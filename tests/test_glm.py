@@ -1,8 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.glm import (FoldGram, elastic_net_exact, logistic_newton, ols_solve,
-                                  ridge_solve)
+from strata.operators.glm import (FoldGram, elastic_net_exact, least_squares, logistic_newton, ridge_solve)
 
 
 def _frame(spark, x, y, folds=None):
@@ -21,12 +20,23 @@ def test_fold_gram_gives_least_squares_and_ridge(spark):
     g = FoldGram.compute(_frame(spark, x, y, folds), [f"x{i}" for i in range(4)], "y", "fold", folds=3)
     xtx, xty, _yty, n = g.total()
     assert n == 300
-    assert np.allclose(ols_solve(xtx, xty), np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-10)
+    assert np.allclose(least_squares(xtx, xty)[0], np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-10)
     assert np.allclose(ridge_solve(xtx, xty, 5.0), np.linalg.solve(x.T @ x + 5 * np.eye(4), x.T @ y))
     keep = folds != 1
     assert np.allclose(g.excluding(1)[0], x[keep].T @ x[keep])
 
 
+def test_dependent_columns_give_the_smallest_estimates():
+    rng = np.random.default_rng(8)
+    levels = np.eye(3)[rng.integers(0, 3, 200)]
+    x = np.hstack([rng.normal(size=(200, 2)), levels, levels[:, :1] + levels[:, 1:2], np.zeros((200, 1))])
+    y = rng.normal(size=200)
+    beta, inverse, rank = least_squares(x.T @ x, x.T @ y)
+    best, _, true_rank, _ = np.linalg.lstsq(x, y, rcond=None)
+    assert rank == true_rank == 5 and np.allclose(beta, best, atol=1e-9)
+    assert np.allclose(inverse, np.linalg.pinv(x) @ np.linalg.pinv(x).T, atol=1e-9)
+
+
 def test_elastic_net_matches_soft_threshold_on_orthogonal_design():
     # with A = I the solution is soft-thresholding divided by (1 + l2)
     c = np.array([[3.0, -0.5, 0.2, -4.0]])
