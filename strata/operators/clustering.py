@@ -114,24 +114,83 @@ def silhouette(df: DataFrame, cluster: str, block_size: int | None = None) -> Da
     return agg.select("vec_id", a.alias("a"), "b", s.alias("silhouette"))
 
 
-def neighbour_pairs(df: DataFrame, eps: float, block_size: int | None = None) -> DataFrame:
-    """All ordered pairs (src, dst) within Euclidean distance eps, each row with itself included."""
-    n = df.select(F.count(F.lit(1))).first()[0]
-    blocked, blocks = _blocks(df.select("vec_id", "features"), n, block_size)
-    groups = _pair_groups(blocked, blocks, ["vec_id", "features"])
-
-    def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-        q, r, xq, xr = _split(pdf)
-        if not len(q) or not len(r):
-            return pd.DataFrame({"src": [], "dst": [], "dist": []})
-        d = _distances(xq, xr)
-        qi, ri = np.nonzero(d <= eps)
-        qid, rid = q["vec_id"].to_numpy(), r["vec_id"].to_numpy()
-        dist = d[qi, ri]
-        dist[qid[qi] == rid[ri]] = 0.0
-        return pd.DataFrame({"src": qid[qi], "dst": rid[ri], "dist": dist})
+class PivotGroups:
+    """Vectors grouped around pivots, so that only groups within reach are compared.
+
+    Every row belongs to its nearest pivot and visits each group that may hold a row
+    within ``eps`` of it: by the triangle inequality, those whose pivot is no farther
+    than the group's radius and ``eps``. Groups and their visitors are dealt into
+    blocks of bounded size. The pivots, at most MAX_PIVOTS, and figures about them are
+    all that reaches the driver.
+    """
 
-    return groups.groupBy("_qb", "_rb").applyInPandas(pairs, "src long, dst long, dist double")
+    MAX_PIVOTS = 2048
+
+    def __init__(self, df: DataFrame, eps: float, block_size: int | None = None):
+        self.block_size = block_size or 2048
+        wanted = min(self.MAX_PIVOTS, max(1, df.count() * 4 // self.block_size))
+        chosen = df.orderBy(F.xxhash64("features"), "vec_id").limit(wanted).select("features").collect()
+        self.pivots = np.array([r["features"] for r in chosen]).reshape(len(chosen), -1)
+        nearest = self._per_row("own int, far double", lambda d: pd.DataFrame({"own": d.argmin(1), "far": d.min(1)}))
+        figures = df.select(nearest("features").alias("g")).groupBy("g.own").agg(F.count(F.lit(1)).alias("n"), F.max("g.far").alias("far")).collect()
+        radius, sizes = np.full(len(chosen), -np.inf), np.zeros(len(chosen), int)
+        for r in figures:
+            radius[r["own"]], sizes[r["own"]] = r["far"], r["n"]
+        reach = (radius + eps) * (1 + 1e-9)
+        self.own = self._per_row("int", lambda d: pd.Series(d.argmin(1)))
+        self.reached = self._per_row("array<int>", lambda d: pd.Series([np.flatnonzero(row) for row in d <= reach]))
+        visits = {r["own"]: r["count"] for r in df.select(F.explode(self.reached("features")).alias("own")).groupBy("own").count().collect()}
+        table = [(h, self._blocks(int(sizes[h])), self._blocks(visits.get(h, 0))) for h in range(len(chosen))]
+        self.blocks = df.sparkSession.createDataFrame(table, "own int, parts int, turns int")
+
+    def _blocks(self, rows: int) -> int:
+        return max(1, math.ceil(rows / self.block_size))
+
+    def _per_row(self, kind: str, use):
+        pivots = self.pivots
+
+        def run(features: pd.Series):
+            return use(_distances(np.vstack(features.to_numpy()), pivots) if len(features) else np.zeros((0, len(pivots))))
+
+        run.__annotations__ = {"features": pd.Series, "return": pd.DataFrame if " " in kind else pd.Series}
+        return F.pandas_udf(run, kind)
+
+    def compare(self, df: DataFrame, use, schema: str) -> DataFrame:
+        """``use(visitors, members, distances)`` for every block of ``df`` (vec_id, features, ...)."""
+        def dealt(rows: DataFrame, mine: str, others: str, query: bool) -> DataFrame:
+            place = F.pmod(F.xxhash64("vec_id"), F.col(mine)).cast("int").alias(mine)
+            sized = rows.join(F.broadcast(self.blocks), "own")
+            return sized.select(*df.columns, "own", place, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others + "_"),
+                                F.lit(query).alias("_query")).withColumnRenamed(others + "_", others)
+
+        members = dealt(df.withColumn("own", self.own("features")), "parts", "turns", False)
+        visitors = dealt(df.withColumn("own", F.explode(self.reached("features"))), "turns", "parts", True)
+
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            q, r, xq, xr = _split(pdf)
+            return use(q, r, _distances(xq, xr) if len(q) and len(r) else np.zeros((len(q), len(r))))
+
+        return members.unionByName(visitors).groupBy("own", "parts", "turns").applyInPandas(run, schema)
+
+
+def spanning_links(near: np.ndarray) -> tuple[list[int], list[int]]:
+    """Pairs (row, column) of the True cells of ``near`` that connect all that they connect, as few as possible."""
+    rows_left, columns_left = near.any(1), near.any(0)
+    found: tuple[list[int], list[int]] = ([], [])
+    for start in np.flatnonzero(rows_left):
+        if not rows_left[start]:
+            continue
+        rows_left[start], open_rows = False, [start]
+        while open_rows:
+            row = open_rows.pop()
+            for column in np.flatnonzero(near[row] & columns_left):
+                columns_left[column] = False
+                new = np.flatnonzero(near[:, column] & rows_left)
+                rows_left[new] = False
+                open_rows += new.tolist()
+                found[0].extend([row, *new])
+                found[1].extend([column] * (1 + len(new)))
+    return found
 
 
 def nearest_neighbours(df: DataFrame, k: int, block_size: int | None = None) -> DataFrame:
@@ -184,20 +243,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int | None = None) -> DataFrame:
     """Density clusters: (vec_id, cluster, is_core); noise is -1; clusters are numbered by
-    their smallest vec_id, border rows included; a border row joins the lowest-numbered neighbouring cluster."""
-    pairs = materialize(neighbour_pairs(df, eps, block_size))
-    counts = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("_nb"))
-    core = counts.where(F.col("_nb") >= min_points).select(F.col("src").alias("vec_id"))
-    core_edges = (pairs.join(core.withColumnRenamed("vec_id", "src"), "src", "left_semi")
-                  .join(core.withColumnRenamed("vec_id", "dst"), "dst", "left_semi"))
-    comps = connected_components(core, core_edges.select("src", "dst"))
-    near = pairs.join(comps.withColumnRenamed("vec_id", "dst"), "dst").groupBy("comp").agg(F.min("src").alias("_first"))
-    numbered = global_positions(near, [F.col("_first")], name="cluster", start=0).select("comp", "cluster")
-    core_cluster = comps.join(numbered, "comp").select("vec_id", "cluster")
-    border = (pairs.join(core_cluster.withColumnRenamed("vec_id", "dst"), "dst")
-              .groupBy("src").agg(F.min("cluster").alias("_bc")))
-    out = (df.select("vec_id")
-           .join(core_cluster, "vec_id", "left")
-           .join(border.withColumnRenamed("src", "vec_id"), "vec_id", "left"))
-    return out.select("vec_id", F.coalesce("cluster", "_bc", F.lit(-1)).cast("int").alias("cluster"),
-                      F.col("cluster").isNotNull().alias("is_core"))
+    their smallest vec_id, border rows included; a border row joins the lowest-numbered neighbouring cluster.
+
+    Equal vectors count as one with their number. Rows within ``eps`` are counted, not
+    listed: links are kept only as far as they connect core rows, and a border row has
+    fewer than ``min_points`` of them, so what is stored grows with the rows.
+    """
+    rows = df.select("vec_id", "features")
+    unique = stored(rows.groupBy("features").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("same")))
+    groups = PivotGroups(unique, eps, block_size)
+
+    def count(q: pd.DataFrame, r: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"vec_id": q["vec_id"], "near": (d <= eps) @ r["same"].to_numpy(np.int64)})
+
+    near = groups.compare(unique, count, "vec_id long, near long").groupBy("vec_id").agg(F.sum("near").alias("near"))
+    known = stored(unique.join(near.select("vec_id", (F.col("near") >= min_points).alias("core")), "vec_id"))
+
+    def link(q: pd.DataFrame, r: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        core, close = q["core"].to_numpy(bool), (d <= eps) & r["core"].to_numpy(bool)
+        one, other = spanning_links(close & core[:, None])
+        edge, inner = np.nonzero(close & ~core[:, None])
+        ids, members = q["vec_id"].to_numpy(), r["vec_id"].to_numpy()
+        return pd.DataFrame({"src": ids[[*one, *edge]], "dst": members[[*other, *inner]], "core": [True] * len(one) + [False] * len(edge)})
+
+    links = stored(groups.compare(known.select("vec_id", "features", "core"), link, "src long, dst long, core boolean"))
+    between = links.where("core and src <> dst")
+    comps = connected_components(known.where("core").select("vec_id"), between.select("src", "dst").unionAll(between.select(F.col("dst"), F.col("src"))))
+    border = links.where("not core").select("src", F.col("dst").alias("vec_id")).join(comps, "vec_id").select("src", "comp")
+    firsts = comps.select(F.col("vec_id").alias("src"), "comp").unionAll(border).groupBy("comp").agg(F.min("src").alias("first"))
+    numbered = stored(global_positions(firsts, ["first"], name="cluster", start=0).select("comp", "cluster"))
+    inner = comps.join(numbered, "comp").select("vec_id", "cluster", F.lit(True).alias("is_core"))
+    outer = border.join(numbered, "comp").groupBy(F.col("src").alias("vec_id")).agg(F.min("cluster").alias("cluster"))
+    placed = unique.join(inner.unionAll(outer.withColumn("is_core", F.lit(False))), "vec_id", "left").select("features", "cluster", "is_core")
+    return rows.join(placed, "features").select("vec_id", F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
+                                                F.coalesce("is_core", F.lit(False)).alias("is_core"))

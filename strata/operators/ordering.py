@@ -8,7 +8,7 @@ the offsets that turn local numbers into global positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import materialize
@@ -32,42 +32,43 @@ def global_positions(df: DataFrame, order: list, name: str = "position",
             .drop("_mid", "_part", "_local", "_offset"))
 
 
+def running_counts(df: DataFrame, order: list, count: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``count`` over all rows that come earlier in ``order``."""
+    ordered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_part").agg(F.sum(count).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier.orderBy("_part")), F.lit(0)).alias("_offset"))
+    within = F.coalesce(F.sum(count).over(earlier.partitionBy("_part").orderBy("_mid")), F.lit(0))
+    return (ordered.withColumn("_within", within).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_within")).drop("_mid", "_part", "_within", "_offset"))
+
+
 def exact_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles at position p (n - 1) of each group's sorted values.
 
     Returns one row per group and probability: keys, ``p``, ``q``. NULL values are
-    left out. NULL keys form their own group. Works by a distributed sort, so a
-    group's values are never gathered in one place.
+    left out. NULL keys form their own group. Rows are first counted per distinct
+    value, then those counts are sorted and added up, so neither a large group nor a
+    value that most rows share meets in one task.
     """
-    d = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    keyed = d
-    if not keys:
-        keyed = d.withColumn("_all", F.lit(0))
-        keys_used = ["_all"]
-    else:
-        keys_used = keys
-    # NULL-safe grouping: give each key a non-null stand-in for the join
-    tagged = keyed
-    for k in keys_used:
-        tagged = tagged.withColumn(f"_k_{k}", F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")))
-    kcols = [f"_k_{k}" for k in keys_used]
-    pos = global_positions(tagged, [*kcols, "_v"], name="_gpos", start=0)
-    firsts = pos.groupBy(*kcols).agg(F.min("_gpos").alias("_first"),
-                                     F.count(F.lit(1)).alias("_n"))
-    targets = firsts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    targets = (targets.withColumn("_k", F.col("p") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_k").cast("long"))
-               .withColumn("_hi", F.ceil("_k").cast("long"))
-               .withColumn("_frac", F.col("_k") - F.col("_lo")))
-    wanted = targets.select(*kcols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_idx"),
-                            "_first")
-    wanted = wanted.select(*kcols, (F.col("_first") + F.col("_idx")).alias("_gpos")).distinct()
-    picked = pos.join(wanted, [*kcols, "_gpos"], "left_semi")
-    picked = picked.join(firsts.select(*kcols, "_first"), kcols).select(
-        *kcols, (F.col("_gpos") - F.col("_first")).alias("_idx"), "_v")
-    lo = picked.select(*kcols, F.col("_idx").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*kcols, F.col("_idx").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = (targets.join(lo, [*kcols, "_lo"]).join(hi, [*kcols, "_hi"])
-           .withColumn("q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
-    cols = [F.col(f"_k_{k}.v").alias(k) for k in keys]
-    return out.select(*cols, "p", "q")
+    # NULL-safe grouping: every key has a non-null stand-in
+    stand_ins = [F.struct(F.col(k).isNull().alias("n"), F.col(k).alias("v")).alias(f"k{i}") for i, k in enumerate(keys)]
+    keyed = df.where(F.col(value).isNotNull()).select(F.struct(F.lit(0).alias("all"), *stand_ins).alias("key"), F.col(value).alias("v"))
+    placed = running_counts(keyed.groupBy("key", "v").agg(F.count(F.lit(1)).alias("c")), ["key", "v"], "c")
+    groups = placed.groupBy("key").agg(F.min("before").alias("first"), F.sum("c").alias("n"))
+
+    def target(p: float) -> Column:
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        return F.struct(F.lit(float(p)).alias("p"), F.floor(at).alias("low"), F.ceil(at).alias("high"), (at - F.floor(at)).alias("part"))
+
+    def holds(place: Column) -> Column:
+        return (place >= F.col("begin")) & (place < F.col("begin") + F.col("c"))
+
+    begun = placed.join(groups, "key").withColumn("begin", F.col("before") - F.col("first"))
+    near = begun.withColumn("t", F.filter(F.array(*[target(p) for p in probs]), lambda t: holds(t["low"]) | holds(t["high"])))
+    hits = near.select("key", "v", F.explode("t").alias("t"), "begin", "c")
+    low, high = (F.max(F.when(holds(F.col(f"t.{side}")), F.col("v"))) for side in ("low", "high"))
+    found = hits.groupBy("key", F.col("t.p").alias("p")).agg(low.alias("low"), high.alias("high"), F.max("t.part").alias("part"))
+    return found.select(*[F.col(f"key.k{i}.v").alias(k) for i, k in enumerate(keys)], "p",
+                        (F.col("low") + (F.col("high") - F.col("low")) * F.col("part")).alias("q"))

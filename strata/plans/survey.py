@@ -48,10 +48,10 @@ def _mark(col: Column) -> Column:
 
 
 def parsed_codebook(codebook: DataFrame) -> DataFrame:
-    """variable, type, description, is_feature, is_include, data_type, codes, labels.
+    """variable, type, description, is_feature, is_include, data_type, codes, labels, label_list.
 
     A code's label is the one at the same place of the label list, if any; pairs whose
-    code is a range of numbers are left out.
+    code is a range of numbers are left out. ``label_list`` has all labels.
     """
     labels = _pieces(F.col("response_labels"))
     pairs = F.transform(_pieces(F.col("response_values")), lambda code, i: F.struct(code.alias("code"), F.get(labels, i).alias("label")))
@@ -61,7 +61,8 @@ def parsed_codebook(codebook: DataFrame) -> DataFrame:
         F.col("variable_description").alias("description"),
         _mark(F.col("feature")).alias("is_feature"), _mark(F.col("include")).alias("is_include"),
         F.upper(F.trim("data_type")).alias("data_type"),
-        F.transform(pairs, lambda pair: pair["code"]).alias("codes"), F.transform(pairs, lambda pair: pair["label"]).alias("labels"))
+        F.transform(pairs, lambda pair: pair["code"]).alias("codes"), F.transform(pairs, lambda pair: pair["label"]).alias("labels"),
+        labels.alias("label_list"))
 
 
 def survey_codebook_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         x = F.col(name)
         if rule is not None:
-            labels = [str(s).lower() for s in (rule["labels"] or [])]
+            labels = [s.lower() for s in rule["label_list"]]
             if rule["type"] == "Character":
                 codes = F.array(*[F.lit(c) for c in rule["codes"]])
                 pos = F.array_position(codes, F.trim(x))

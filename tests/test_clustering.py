@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.clustering import dbscan, silhouette, valid_vectors
+from strata.operators.clustering import dbscan, silhouette, spanning_links, valid_vectors
 
 
 def _vectors(spark, x, labels=None):
@@ -71,6 +71,33 @@ def test_dbscan_matches_brute_force(spark):
     assert [got[i][1] for i in range(len(x))] == list(core)
 
 
+def test_dbscan_over_many_groups_and_equal_vectors(spark):
+    """More rows than a block holds, in clusters of all sizes, with a third of them equal."""
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(c, 0.3, (40, 3)) for c in rng.uniform(-8, 8, (8, 3))] + [rng.uniform(-9, 9, (60, 3)), np.full((120, 3), 3.0)])
+    x = x[rng.permutation(len(x))].round(3)
+    want, core = _dbscan_brute_force(x, 0.6, 4)
+    got = {r["vec_id"]: (r["cluster"], r["is_core"]) for r in dbscan(_vectors(spark, x), 0.6, 4, block_size=32).collect()}
+    assert [got[i] for i in range(len(x))] == list(zip(want, core))
+
+
+def test_spanning_links_connect_the_same():
+    rng = np.random.default_rng(10)
+    for _ in range(50):
+        near = rng.random((12, 9)) < 0.12
+        rows, columns = spanning_links(near)
+        kept = np.zeros_like(near)
+        kept[rows, columns] = True
+        assert (near | ~kept).all() and len(rows) < 21
+
+        def reach(cells):
+            both = np.eye(21, dtype=int)
+            both[:12, 12:], both[12:, :12] = cells, cells.T
+            return np.linalg.matrix_power(both, 21) > 0
+
+        assert (reach(near.astype(int)) == reach(kept.astype(int))).all()
+
+
 def test_valid_vectors_drop_nulls_and_odd_lengths(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, None]), (3, None), (4, [1.0]), (5, [0.0, 0.0])],
                                "vec_id long, embedding array<float>")

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import exact_quantiles, global_positions
@@ -26,3 +27,13 @@ def test_exact_quantiles_match_numpy_with_null_groups_and_values(spark):
         for p in (0.0, 0.25, 0.5, 0.9, 1.0):
             assert abs(got[(g, p)] - np.percentile(values, p * 100)) < 1e-12
     assert not any(k == "c" for k, _ in got)
+
+
+def test_quantiles_when_most_rows_share_a_value(spark):
+    rng = np.random.default_rng(12)
+    values = {"a": np.where(rng.random(5000) < 0.9, 2.5, rng.normal(size=5000)), None: rng.integers(0, 5, 700) / 2, "b": np.array([4.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None), ("c", None)], "g string, v double")
+    probs = [0.0, 0.05, 0.5, 0.97, 1.0]
+    found = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df.repartition(5), "v", ["g"], probs).collect()}
+    assert found == {(g, p): pytest.approx(np.quantile(vs, p)) for g, vs in values.items() for p in probs}
+    assert exact_quantiles(df.where("g = 'c'"), "v", [], probs).count() == 0
