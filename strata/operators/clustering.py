@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.glm import summed_partials
 from strata.operators.ordering import global_positions
 from strata.session import materialize, stored
 
@@ -173,6 +174,55 @@ class PivotGroups:
         return members.unionByName(visitors).groupBy("own", "parts", "turns").applyInPandas(run, schema)
 
 
+def kmeans(df: DataFrame, k: int, seed: int, sample: int = 10_000) -> tuple[DataFrame, np.ndarray]:
+    """Euclidean k-means of ``df`` (features, rows), run until no assignment changes: (features, cluster), centres.
+
+    ``features`` are distinct vectors and ``rows`` says how many rows have each. With
+    fewer than ``k`` vectors there are as many clusters as vectors. The first centres
+    are drawn from at most ``sample`` vectors, each with a chance that grows with its
+    squared distance to those before it. A cluster that loses all members restarts at
+    the vector farthest from its own centre. Equally near centres: the first wins.
+    """
+    points = df.select("features", "rows").persist()
+    draw = np.random.default_rng(seed)
+    chosen = points.orderBy(F.xxhash64(F.lit(seed), "features"), "features").limit(sample).collect()
+    x, weight = np.array([r["features"] for r in chosen], float), np.array([r["rows"] for r in chosen], float)
+    if not len(x):
+        return points.select("features", F.lit(None).cast("int").alias("cluster")), np.zeros((0, 0))
+    centres = x[[draw.choice(len(x), p=weight / weight.sum())]]
+    while len(centres) < min(k, len(x)):
+        far = _distances(x, centres).min(1) ** 2 * weight
+        centres = np.vstack([centres, x[draw.choice(len(x), p=far / far.sum())]])
+    size, width, before = len(centres), x.shape[1], None
+
+    def placed(use, kind: str):
+        def run(features: pd.Series):
+            return use(_distances(np.vstack(features.to_numpy()), centres) if len(features) else np.zeros((0, size)))
+
+        run.__annotations__ = {"features": pd.Series, "return": pd.Series}
+        return F.pandas_udf(run, kind)
+
+    def sums(pdf: pd.DataFrame, now: np.ndarray) -> np.ndarray:
+        features, rows = np.vstack(pdf["features"].to_numpy()), pdf["rows"].to_numpy(float)
+        member = np.zeros((len(pdf), size))
+        member[np.arange(len(pdf)), _distances(features, now).argmin(1)] = rows
+        return np.hstack([member.T @ features, member.sum(0)[:, None]]).ravel()
+
+    while True:
+        now = centres
+        total = summed_partials(points, ["features", "rows"], lambda pdf: sums(pdf, now), size * (width + 1)).reshape(size, -1)
+        empty = np.flatnonzero(total[:, -1] == 0)
+        if not len(empty) and before is not None and np.array_equal(total, before):
+            return points.select("features", placed(lambda d: pd.Series(d.argmin(1)), "int")("features").alias("cluster")), centres
+        held = total[:, -1] > 0
+        centres = centres.copy()
+        centres[held] = total[held, :-1] / total[held, -1:]
+        if len(empty):  # one at a time, so that two clusters do not restart at one vector
+            distance = placed(lambda d: pd.Series(d[:, held].min(1)), "double")("features")
+            centres[empty[0]] = points.select("features", distance.alias("far")).orderBy(F.desc("far"), "features").first()["features"]
+        before = total
+
+
 def spanning_links(near: np.ndarray) -> tuple[list[int], list[int]]:
     """Pairs (row, column) of the True cells of ``near`` that connect all that they connect, as few as possible."""
     rows_left, columns_left = near.any(1), near.any(0)

@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.logins import parse_login_time
-from strata.sources import sinks
-from strata.sources.tables import read_table, stream_table
-from strata.session import job_dir
-from strata.streaming.runner import read_batches, run_to_end
+from strata.sources.tables import stream_table
+from strata.streaming.runner import FILES_PER_BATCH, read_batches, run_to_end, stream_dir
 
 
 def login_stream_15min(spark: SparkSession, data_dir: str, lateness: str = "1 day",
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """15-minute login counts maintained by a watermarked streaming aggregation.
 
     Rows up to ``lateness`` behind the latest event time still update their
     interval; older intervals are finalised and their state dropped. Each
-    micro-batch emits the new counts of the intervals it touched.
+    micro-batch emits the new counts of the intervals it touched. A later run goes on
+    with the files that were added since.
     """
-    key = sinks.fingerprint(read_table(spark, data_dir, "logins"), job="login_stream_15min",
-                            lateness=lateness)
-    root = job_dir(spark, "login_stream_15min", key)
+    root = stream_dir(spark, "login_stream_15min", data_dir, "logins", lateness=lateness)
     stream = stream_table(spark, data_dir, "logins", files_per_trigger)
     parsed = (stream.select(parse_login_time(F.col("login_time")).alias("login_ts"))
               .where(F.col("login_ts").isNotNull()))

@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.clustering import dbscan, silhouette, spanning_links, valid_vectors
+from strata.operators.clustering import dbscan, kmeans, silhouette, spanning_links, valid_vectors
 
 
 def _vectors(spark, x, labels=None):
@@ -81,6 +81,39 @@ def test_dbscan_over_many_groups_and_equal_vectors(spark):
     assert [got[i] for i in range(len(x))] == list(zip(want, core))
 
 
+def test_kmeans_ends_where_no_row_is_nearer_to_another_centre(spark):
+    rng = np.random.default_rng(13)
+    for case, x in enumerate([rng.integers(0, 6, (300, 3)), np.repeat(np.arange(3.0)[:, None], 4, 0), np.zeros((5, 2))]):
+        vectors, counts = np.unique(x.astype(float), axis=0, return_counts=True)
+        df = spark.createDataFrame([(v.tolist(), int(n)) for v, n in zip(vectors, counts)], "features array<double>, rows long")
+        placed, centres = kmeans(df, 8, case)
+        rows = placed.collect()
+        found = np.array([r["cluster"] for r in rows])
+        own = np.array([r["features"] for r in rows])
+        weight = np.array([dict(zip(map(tuple, vectors), counts))[tuple(v)] for v in own])
+        assert len(rows) == len(vectors) and set(found) == set(range(min(8, len(vectors)))) and len(centres) == len(set(found))
+        for c in set(found):
+            assert np.allclose(centres[c], np.average(own[found == c], axis=0, weights=weight[found == c]))
+        distance = np.linalg.norm(own[:, None] - centres, axis=2)
+        assert (distance[np.arange(len(own)), found] <= distance.min(1) + 1e-9).all()
+    assert kmeans(df.where("rows < 0"), 3, 1)[0].count() == 0
+
+
+def test_user_event_segments(spark, odd):
+    from strata.plans.events import user_event_segments, user_event_type_matrix
+    counts = user_event_type_matrix(spark, odd).toPandas().pivot(index="user_id", columns="event_type", values="events")
+    rows = user_event_segments(spark, odd).toPandas().set_index("user_id")
+    assert sorted(rows.index) == sorted(counts.index)
+    segment = rows["segment"].reindex(counts.index)
+    centres = counts.groupby(segment).mean()
+    assert list(centres.index) == list(range(8))
+    distance = np.linalg.norm(counts.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    assert (distance[np.arange(len(counts)), segment] <= distance.min(1) + 1e-9).all()
+    assert (rows["segment_users"] == rows["segment"].map(segment.value_counts())).all()
+    excess = (centres - counts.mean()).round(9)
+    assert (rows["typical_event"] == rows["segment"].map(excess.idxmax(axis=1))).all()
+
+
 def test_spanning_links_connect_the_same():
     rng = np.random.default_rng(10)
     for _ in range(50):

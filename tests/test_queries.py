@@ -172,10 +172,10 @@ def test_streams_over_several_arrivals_equal_batch(spark, tiny, tmp_path):
                 part = part.where(F.col("_i") <= hi)
             part.drop("_i").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
             time.sleep(1.1)
-    stream = login_stream_15min(spark, folder)
+    stream = login_stream_15min(spark, folder, files_per_trigger=1)
     batch = logins.login_counts_15min(spark, folder).where("logins > 0")
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
-    got = engagement_stream_adoption(spark, folder)
+    got = engagement_stream_adoption(spark, folder, files_per_trigger=1)
     v = trailing_counts(engagement.visits(read_table(spark, folder, "engagement")), "user_id", "time_stamp",
                         engagement.WEEK_US, "c")
     want = v.where("c >= 3").groupBy("user_id").agg(F.min("time_stamp").alias("adopted_at"))
