@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import boosting
 
 
 def argmax_index(probs: Column) -> Column:
@@ -52,16 +51,6 @@ def multinomial_logistic(df: DataFrame, train: Column, c: float = 1.0) -> DataFr
                                                                 "prediction")
 
 
-def boosted_trees(df: DataFrame, train: Column, classes: int, rounds: int = 750, depth: int = 5,
-                  rate: float = 0.1, seed: int = 9) -> DataFrame:
-    """Multinomial gradient-boosted trees; each split draws a square-root-sized set of features."""
-    fit_rows = df.where(train)
-    width = fit_rows.select(F.size("features")).first()[0]
-    settings = boosting.Settings(rounds, depth, rate, drawn=round(width ** 0.5), seed=seed)
-    model = boosting.fit(fit_rows, "label", settings, classes)
-    return _finish(df, boosting.probabilities(model))
-
-
 def random_fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 300,
                             seed: int = 13) -> DataFrame:
     """Map ``features`` to sqrt(2/D) cos(W x + b), approximating exp(-gamma |u - v|^2)."""

@@ -6,11 +6,14 @@ the ensembles and reports reuse fitted base models instead of refitting them.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.multiclass import (argmax_index, boosted_trees, kernel_svm, mlp_out_of_fold,
-                                         multinomial_logistic, neural_classifier, standardize_features)
+from strata.operators.classification import confusion_counts
+from strata.operators.multiclass import (argmax_index, kernel_svm, mlp_out_of_fold, multinomial_logistic,
+                                         neural_classifier, standardize_features)
 from strata.plans.music import modelling_set
 from strata.sources import sinks
 from strata.sources.tables import read_table
@@ -59,14 +62,6 @@ def genre_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cached(spark, data_dir, "logistic", build).select(*OUT)
 
 
-def genre_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial boosted trees (750 rounds, depth 5), normalised class probabilities."""
-    def build():
-        data = _scaled(spark, data_dir)
-        return boosted_trees(data, _fit(), _classes(data)).select(*OUT)
-    return _cached(spark, data_dir, "boosted", build).select(*OUT)
-
-
 def genre_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RBF-kernel support vector classifier with calibrated probabilities."""
     def build():
@@ -120,10 +115,9 @@ def soft_vote(parts: list[DataFrame]) -> DataFrame:
     return out.select(*OUT)
 
 
-def genre_soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline ensemble: mean probabilities of the logistic, boosted and kernel models."""
-    return soft_vote([genre_logistic(spark, data_dir), genre_boosted_classifier(spark, data_dir),
-                      genre_kernel_svm(spark, data_dir)])
+def genre_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble: mean class probabilities of the logistic, kernel and neural models."""
+    return soft_vote([genre_logistic(spark, data_dir), genre_kernel_svm(spark, data_dir), genre_neural_classifier(spark, data_dir)])
 
 
 def _stacked_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,17 +131,18 @@ def _stacked_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.join(probs, "track_id").withColumn("features", F.concat("features", "nn_probs")).drop("nn_probs")
 
 
-def genre_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soft vote of the three classifiers fitted on audio features plus network probabilities."""
+def genre_stacked_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Soft vote of logistic and kernel models fitted on audio features plus network probabilities.
+
+    Only training tracks fit them, with out-of-fold probabilities: the validation
+    tracks chose the network, so its probabilities are too good there.
+    """
     def build():
         stacked = _stacked_input(spark, data_dir).persist()
-        classes = _classes(stacked)
-        width = WIDTH + classes
-        parts = [multinomial_logistic(stacked, _fit()).select(*OUT),
-                 boosted_trees(stacked, _fit(), classes).select(*OUT),
-                 kernel_svm(stacked, _fit(), classes, width).select(*OUT)]
-        return soft_vote(parts)
-    return _cached(spark, data_dir, "stacked", build).select(*OUT)
+        train, classes = F.col("split") == "training", _classes(stacked)
+        return soft_vote([multinomial_logistic(stacked, train).select(*OUT),
+                          kernel_svm(stacked, train, classes, WIDTH + classes).select(*OUT)])
+    return _cached(spark, data_dir, "stacked_vote", build).select(*OUT)
 
 
 def f1_table(scored: DataFrame, model: str, classes: int) -> DataFrame:
@@ -176,22 +171,17 @@ def f1_table(scored: DataFrame, model: str, classes: int) -> DataFrame:
                       F.col("support").cast("bigint"))
 
 
-def genre_model_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-class and macro F1 of the baseline and stacked ensembles, on training and test tracks."""
+def genre_vote_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and macro F1 of each genre model and ensemble, on training and test tracks."""
     classes = _classes(_data(spark, data_dir))
-    return (f1_table(genre_soft_vote(spark, data_dir), "baseline", classes)
-            .unionByName(f1_table(genre_stacked_ensemble(spark, data_dir), "stacked", classes)))
+    models = {"logistic": genre_logistic, "kernel": genre_kernel_svm, "neural": genre_neural_classifier,
+              "vote": genre_vote, "stacked": genre_stacked_vote}
+    tables = [f1_table(model(spark, data_dir), name, classes) for name, model in models.items()]
+    return functools.reduce(DataFrame.unionByName, tables)
 
 
-def genre_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion matrix of the stacked ensemble on test tracks, counts and shares of each label."""
+def genre_vote_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the stacked vote on test tracks, counts and shares of each true genre."""
     classes = _classes(_data(spark, data_dir))
-    test = genre_stacked_ensemble(spark, data_dir).where(F.col("split") == "test")
-    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("label"), F.lit(p).alias("predicted"))
-                                for a in range(classes) for p in range(classes)]))
-    grid = spark.range(1).select(pairs.alias("g")).select("g.label", "g.predicted")
-    counts = test.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("count"))
-    totals = test.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    out = grid.join(counts, ["label", "predicted"], "left").fillna(0, ["count"]).join(totals, "label", "left")
-    return out.select(F.col("label").cast("int"), F.col("predicted").cast("int"), F.col("count").cast("bigint"),
-                      F.when(F.col("_n") > 0, F.col("count") / F.col("_n")).otherwise(0.0).alias("share"))
+    test = genre_stacked_vote(spark, data_dir).where(F.col("split") == "test")
+    return confusion_counts(test, "label", "predicted", list(range(classes)))

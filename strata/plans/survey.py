@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from strata.functions.distributions import (Z_975, f_upper_np, f_upper_p, normal_cdf,
                                             normal_cdf_np, normal_ppf_np, normal_quantile,
                                             t_two_sided_np)
-from strata.operators import boosting
 from strata.operators.glm import FoldGram, elastic_net_exact, least_squares, ridge_solve, sse
 from strata.operators.ordering import exact_quantiles, global_positions
 from strata.operators.stats import correlation_matrix, equal_width_bin, null_safe_join, pearson, pivot_quantiles
@@ -819,14 +818,3 @@ def survey_random_forest(spark: SparkSession, data_dir: str, trees: int = 2100,
                                         "feature string, importance double"), f"{root}/importances", key)
     sinks.publish(regression_report(out, "y", "prediction"), f"{root}/report", key)
     return out
-
-
-def survey_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 2200, depth: int = 6,
-                         rate: float = 0.1, features: int = 80, seed: int = 5) -> DataFrame:
-    """Squared-error gradient-boosted regression trees for energy use."""
-    d, x_cols = _design(spark, data_dir, with_weight=True)
-    d = d.select("DOEID", "split", F.col("y").cast("double").alias("y"),
-                 F.array(*[F.col(c).cast("double") for c in x_cols]).alias("features")).persist()
-    settings = boosting.Settings(trees, depth, rate, drawn=features, min_weight=4, seed=seed)
-    model = boosting.fit(d.where(F.col("split") == "train"), "y", settings)
-    return d.select("DOEID", "split", "y", boosting.predicted(model).alias("prediction"))

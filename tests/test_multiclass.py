@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.multiclass import boosted_trees, kernel_svm, multinomial_logistic, standardize_features
+from strata.operators.multiclass import kernel_svm, multinomial_logistic, standardize_features
 
 
 @pytest.fixture(scope="module")
@@ -36,5 +36,24 @@ def test_kernel_svm(blobs):
     _check(kernel_svm(blobs, F.col("split") == "training", 3, 4, dims=100), 0.9)
 
 
-def test_boosted_trees(blobs):
-    _check(boosted_trees(blobs, F.col("split") == "training", 3, rounds=10, depth=3), 0.8)
+def test_genre_models_and_ensembles(spark, sf001):
+    from strata.plans import genres
+    scored = {f: f(spark, sf001).collect() for f in (genres.genre_logistic, genres.genre_kernel_svm, genres.genre_neural_classifier,
+                                                     genres.genre_vote, genres.genre_stacked_vote)}
+    tracks = {r["track_id"]: r["label"] for r in scored[genres.genre_logistic]}
+    for rows in scored.values():
+        assert {r["track_id"]: r["label"] for r in rows} == tracks and len(rows) == len(tracks)
+        assert all(abs(sum(r["probabilities"]) - 1) < 1e-6 and r["predicted"] == int(np.argmax(r["probabilities"])) for r in rows)
+    parts = [{r["track_id"]: np.array(r["probabilities"]) for r in scored[f]} for f in list(scored)[:3]]
+    for r in scored[genres.genre_vote]:
+        assert np.allclose(r["probabilities"], np.mean([p[r["track_id"]] for p in parts], axis=0))
+    test = [r for r in scored[genres.genre_stacked_vote] if r["split"] == "test"]
+    matrix = genres.genre_vote_confusion(spark, sf001).collect()
+    assert sum(r["count"] for r in matrix) == len(test)
+    assert all(r["count"] == sum((t["label"], t["predicted"]) == (r["actual"], r["predicted"]) for t in test) for r in matrix)
+    f1 = {(r["model"], r["split"], r["class"]): r["f1"] for r in genres.genre_vote_f1(spark, sf001).collect()}
+    for c in set(tracks.values()):
+        hits = sum(t["label"] == t["predicted"] == c for t in test)
+        total = sum(t["label"] == c for t in test) + sum(t["predicted"] == c for t in test)
+        if ("stacked", "test", c) in f1:
+            assert abs(f1["stacked", "test", c] - (2 * hits / total if total else 0)) < 1e-12
