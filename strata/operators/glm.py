@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 
 RANK_TOLERANCE = 1e-12  # share of the largest eigenvalue; rounding in sums of products stays below it
+OPTIMALITY = 1e-11  # how far, as a share of the largest correlation, a condition may be missed by rounding
 
 
 def summed_partials(df: DataFrame, cols: list[str],
@@ -121,36 +122,6 @@ def ridge_solve(xtx: np.ndarray, xty: np.ndarray, alpha: float) -> np.ndarray:
     return np.linalg.solve(xtx + alpha * np.eye(len(xty)), xty)
 
 
-def elastic_net_solve(xtx: np.ndarray, xty: np.ndarray, n: float, alpha: float, l1_ratio: float,
-                      tol: float = 1e-10, max_iter: int = 100_000,
-                      start: np.ndarray | None = None) -> np.ndarray:
-    """argmin (1/2n)||y - Xb||^2 + alpha r |b|_1 + alpha (1 - r)/2 ||b||^2 by coordinate descent."""
-    p = len(xty)
-    b = np.zeros(p) if start is None else start.copy()
-    a = xtx / n
-    c = xty / n
-    l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
-    diag = np.diag(a)
-    grad = c - a @ b  # (X'y - X'X b) / n
-    for _ in range(max_iter):
-        max_delta = 0.0
-        max_b = 0.0
-        for j in range(p):
-            if diag[j] == 0:
-                continue
-            old = b[j]
-            rho = grad[j] + diag[j] * old
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-            if new != old:
-                grad -= a[:, j] * (new - old)
-                b[j] = new
-                max_delta = max(max_delta, abs(new - old))
-            max_b = max(max_b, abs(new))
-        if max_delta <= tol * max(max_b, 1e-300) or max_delta == 0.0:
-            break
-    return b
-
-
 def dot_expr(cols: list[str], coefs, intercept: float = 0.0) -> Column:
     """sum_j coef_j x_j + intercept as a Column expression."""
     expr = F.lit(float(intercept))
@@ -163,9 +134,28 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def _newton(evaluate: Callable[[np.ndarray], list[tuple[float, np.ndarray, np.ndarray]]], w: np.ndarray,
+            tol: float) -> np.ndarray:
+    """Minimise several convex objectives at once, starting from the rows of ``w``.
+
+    ``evaluate`` gives each model's objective, gradient and Hessian. A step that raises
+    an objective is halved until it does not, so every model comes to rest; the search
+    ends once no step is longer than ``tol``, relative to the weights.
+    """
+    w, base, step, least = w.copy(), w.copy(), np.zeros_like(w), np.full(len(w), np.inf)
+    while True:
+        for i, (objective, gradient, hessian) in enumerate(evaluate(w)):
+            if objective <= least[i] + 1e-13 * abs(objective):
+                base[i], least[i], step[i] = w[i], objective, np.linalg.solve(hessian, gradient)
+            else:
+                step[i] /= 2
+        w = base - step
+        if np.all(np.abs(step).max(1) <= tol * np.maximum(1.0, np.abs(base).max(1))):
+            return w
+
+
 def logistic_newton(df: DataFrame, x_cols: list[str], y_col: str, cs: list[float],
-                    fold_col: str | None = None, folds: int = 0, max_iter: int = 50,
-                    tol: float = 1e-9) -> dict:
+                    fold_col: str | None = None, folds: int = 0, tol: float = 1e-9) -> dict:
     """L2 logistic regression with an unpenalised intercept, for every (held-out fold, C).
 
     The objective is 0.5 ||w||^2 + C * sum of log losses. Models are indexed by
@@ -181,10 +171,8 @@ def logistic_newton(df: DataFrame, x_cols: list[str], y_col: str, cs: list[float
     block = p + p * p + 1
     cols = [*x_cols, y_col] + ([fold_col] if fold_col else [])
 
-    for _ in range(max_iter):
-        current = w.copy()
-
-        def partial(pdf: pd.DataFrame, current=current) -> np.ndarray:
+    def evaluate(current: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        def partial(pdf: pd.DataFrame) -> np.ndarray:
             x = np.hstack([_matrix(pdf, x_cols), np.ones((len(pdf), 1))])
             y = pdf[y_col].to_numpy(dtype=np.float64)
             f = pdf[fold_col].to_numpy() if fold_col else np.full(len(pdf), -2)
@@ -194,24 +182,18 @@ def logistic_newton(df: DataFrame, x_cols: list[str], y_col: str, cs: list[float
                 if not keep.any():
                     continue
                 xk, yk = x[keep], y[keep]
-                pr = _sigmoid(xk @ current[i])
+                score = xk @ current[i]
+                pr = _sigmoid(score)
                 out[i, :p] = xk.T @ (pr - yk)
                 out[i, p:p + p * p] = (xk.T @ (xk * (pr * (1 - pr))[:, None])).ravel()
-                eps = 1e-300
-                out[i, -1] = -np.sum(yk * np.log(pr + eps) + (1 - yk) * np.log(1 - pr + eps))
+                out[i, -1] = np.sum(np.logaddexp(0, score) - yk * score)
             return out.ravel()
 
         stats = summed_partials(df, cols, partial, m * block).reshape(m, block)
-        max_step = 0.0
-        for i, (_k, c) in enumerate(plan):
-            g = c * stats[i, :p] + penalty @ w[i]
-            h = c * stats[i, p:p + p * p].reshape(p, p) + penalty
-            step = np.linalg.solve(h, g)
-            w[i] -= step
-            max_step = max(max_step, float(np.max(np.abs(step))))
-        if max_step < tol:
-            break
+        return [(c * stats[i, -1] + 0.5 * current[i] @ penalty @ current[i], c * stats[i, :p] + penalty @ current[i],
+                 c * stats[i, p:p + p * p].reshape(p, p) + penalty) for i, (_k, c) in enumerate(plan)]
 
+    w = _newton(evaluate, w, tol)
     result = {"plan": plan, "weights": w}
     if folds:
         final = w.copy()
@@ -305,57 +287,65 @@ def elastic_net_batch(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarr
     return b
 
 
+def _signed_support(a: np.ndarray, c: np.ndarray, l1: float, b: np.ndarray) -> np.ndarray:
+    """argmin 0.5 b'Ab - c'b + l1 |b|_1 from ``b`` on, exact up to rounding.
+
+    With the signs of the non-zero weights fixed the problem is a linear system. Weights
+    move towards its solution and leave at 0; once there, the weight that breaks its
+    optimality condition most joins. A column that depends on the others takes the
+    place of one of them, along the direction that leaves the fit as it is.
+    """
+    b, slack = b.copy(), OPTIMALITY * max(np.abs(c).max(initial=0.0), 1e-300)
+    on = [int(j) for j in np.flatnonzero(b)]
+    sign = np.sign(b)
+    for _ in range(200 * len(c) + 200):
+        if on:
+            goal = np.linalg.solve(a[np.ix_(on, on)], c[on] - l1 * sign[on])
+            turned = np.flatnonzero(goal * sign[on] <= 0)
+            if len(turned):
+                share = np.abs(b[on][turned]) / np.maximum(np.abs(b[on][turned] - goal[turned]), 1e-300)
+                first = turned[share.argmin()]
+                b[on] += min(share.min(), 1.0) * (goal - b[on])
+                b[on[first]] = 0.0
+                del on[first]
+                continue
+            b[on] = goal
+        slope = c - a @ b
+        excess = np.abs(slope) - l1
+        excess[on] = 0.0
+        j = int(excess.argmax())
+        if excess[j] <= slack:
+            return b
+        sign[j] = np.sign(slope[j])
+        if on:
+            same = np.linalg.solve(a[np.ix_(on, on)], a[on, j])
+            if a[j, j] - a[j, on] @ same <= RANK_TOLERANCE ** 0.75 * a[j, j]:
+                move = -same * sign[j]
+                shrinks = np.flatnonzero(move * sign[on] < 0)
+                steps = -b[on][shrinks] / move[shrinks]
+                first = shrinks[steps.argmin()]
+                b[on] += steps.min() * move
+                b[j], b[on[first]] = steps.min() * sign[j], 0.0
+                del on[first]
+        on.append(j)
+    raise ArithmeticError("the elastic net found no weights that meet its optimality conditions")
+
+
 def elastic_net_exact(a: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
-                      start: np.ndarray | None = None, max_iter: int = 5_000,
-                      tol: float = 1e-8) -> np.ndarray:
-    """Many elastic-net problems by batched ADMM, then an exact solve on each support.
-
-    Problem m minimises 0.5 b'A_m b - c_m'b + l1_m |b|_1 + 0.5 l2_m ||b||^2. ADMM
-    splits the smooth part (one cached inverse per problem) from the L1 part
-    (soft thresholding); each iteration is a batched matrix-vector product, so
-    ill-conditioned designs that stall coordinate descent stay cheap. The final
-    support and signs are then used to solve the stationarity equations exactly
-    when the signs agree.
+                      start: np.ndarray | None = None) -> np.ndarray:
+    """Many elastic-net problems: m minimises 0.5 b'A_m b - c_m'b + l1_m |b|_1 + 0.5 l2_m ||b||^2.
+
+    Ends when every weight meets its optimality condition: with g = c - Ab - l2 b, g is
+    l1 times the sign of a non-zero weight and within l1 of 0 for the others. Where
+    columns depend on each other and l2 is 0, one of the minimisers is returned.
     """
-    m, p = c.shape
-    eye = np.eye(p)
-    rho = np.maximum(np.einsum("mii->m", a) / p, 1e-12)
-    inv = np.linalg.inv(a + (l2 + rho)[:, None, None] * eye)
-    z = np.zeros((m, p)) if start is None else start.copy()
-    u = np.zeros((m, p))
-    thr = (l1 / rho)[:, None]
-    for it in range(max_iter):
-        b = np.einsum("mij,mj->mi", inv, c + rho[:, None] * (z - u))
-        v = b + u
-        z_new = np.sign(v) * np.maximum(np.abs(v) - thr, 0.0)
-        u += b - z_new
-        if it % 25 == 0:
-            scale = np.maximum(np.max(np.abs(z_new), axis=1), 1e-12)
-            dual = np.max(np.abs(z_new - z), axis=1) / scale
-            primal = np.max(np.abs(b - z_new), axis=1) / scale
-            if np.all(dual < tol) and np.all(primal < tol):
-                z = z_new
-                break
-        z = z_new
-    out = z.copy()
-    for i in range(m):
-        on = np.nonzero(z[i])[0]
-        if not len(on):
-            continue
-        sub = a[i][np.ix_(on, on)] + l2[i] * np.eye(len(on))
-        rhs = c[i][on] - l1[i] * np.sign(z[i][on])
-        if np.linalg.matrix_rank(sub) < len(on):
-            continue
-        x = np.linalg.solve(sub, rhs)
-        if np.all(np.sign(x) == np.sign(z[i][on])):
-            out[i] = 0.0
-            out[i][on] = x
-    return out
+    start = np.zeros(c.shape) if start is None else start
+    return np.array([_signed_support(a[i] + l2[i] * np.eye(len(c[i])), c[i], l1[i], start[i]) for i in range(len(c))])
 
 
 def squared_hinge_newton(df: DataFrame, x_cols: list[str] | None, y_col: str, classes: list,
                          c: float = 1.0, weight_col: str | None = None, array_col: str | None = None,
-                         max_iter: int = 50, tol: float = 1e-8) -> np.ndarray:
+                         tol: float = 1e-8) -> np.ndarray:
     """One-vs-rest linear SVMs with squared hinge loss and an unpenalised intercept.
 
     Minimises 0.5 ||w||^2 + C sum_i s_i max(0, 1 - y_i (w.x_i + b))^2 for each class
@@ -376,13 +366,12 @@ def squared_hinge_newton(df: DataFrame, x_cols: list[str] | None, y_col: str, cl
     p += 1
     k = len(classes)
     w = np.zeros((k, p))
-    block = p + p * p
+    block = p + p * p + 1
     reg = np.eye(p)
     reg[-1, -1] = 0.0
-    for _ in range(max_iter):
-        current = w.copy()
 
-        def partial(pdf, current=current):
+    def evaluate(current: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        def partial(pdf):
             x = matrix(pdf)
             lab = pdf[y_col].to_numpy()
             s = pdf[weight_col].to_numpy(dtype=np.float64) if weight_col else np.ones(len(pdf))
@@ -393,17 +382,12 @@ def squared_hinge_newton(df: DataFrame, x_cols: list[str] | None, y_col: str, cl
                 act = margin < 1
                 xa, ya, sa = x[act], y[act], s[act]
                 out[i, :p] = -2 * (xa.T @ (sa * ya * (1 - margin[act])))
-                out[i, p:] = (2 * xa.T @ (xa * sa[:, None])).ravel()
+                out[i, p:-1] = (2 * xa.T @ (xa * sa[:, None])).ravel()
+                out[i, -1] = sa @ (1 - margin[act]) ** 2
             return out.ravel()
 
         stats = summed_partials(df, cols, partial, k * block).reshape(k, block)
-        step_max = 0.0
-        for i in range(k):
-            g = c * stats[i, :p] + reg @ w[i]
-            h = c * stats[i, p:].reshape(p, p) + reg + 1e-10 * np.eye(p)
-            step = np.linalg.solve(h, g)
-            w[i] -= step
-            step_max = max(step_max, float(np.max(np.abs(step))))
-        if step_max < tol:
-            break
-    return w
+        return [(c * row[-1] + 0.5 * v @ reg @ v, c * row[:p] + reg @ v, c * row[p:-1].reshape(p, p) + reg + 1e-10 * np.eye(p))
+                for row, v in zip(stats, current)]
+
+    return _newton(evaluate, w, tol)

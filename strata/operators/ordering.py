@@ -58,15 +58,17 @@ def exact_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[floa
     placed = running_counts(keyed.groupBy("key", "v").agg(F.count(F.lit(1)).alias("c")), ["key", "v"], "c")
     groups = placed.groupBy("key").agg(F.min("before").alias("first"), F.sum("c").alias("n"))
 
-    def target(p: float) -> Column:
-        at = F.lit(float(p)) * (F.col("n") - 1)
-        return F.struct(F.lit(float(p)).alias("p"), F.floor(at).alias("low"), F.ceil(at).alias("high"), (at - F.floor(at)).alias("part"))
+    def target(p: Column) -> Column:
+        at = p * (F.col("n") - 1)
+        return F.struct(p.alias("p"), F.floor(at).alias("low"), F.ceil(at).alias("high"), (at - F.floor(at)).alias("part"))
+
+    wanted = F.split(F.lit(",".join(repr(float(p)) for p in probs)), ",").cast("array<double>")  # one constant, however many
 
     def holds(place: Column) -> Column:
         return (place >= F.col("begin")) & (place < F.col("begin") + F.col("c"))
 
     begun = placed.join(groups, "key").withColumn("begin", F.col("before") - F.col("first"))
-    near = begun.withColumn("t", F.filter(F.array(*[target(p) for p in probs]), lambda t: holds(t["low"]) | holds(t["high"])))
+    near = begun.withColumn("t", F.filter(F.transform(wanted, target), lambda t: holds(t["low"]) | holds(t["high"])))
     hits = near.select("key", "v", F.explode("t").alias("t"), "begin", "c")
     low, high = (F.max(F.when(holds(F.col(f"t.{side}")), F.col("v"))) for side in ("low", "high"))
     found = hits.groupBy("key", F.col("t.p").alias("p")).agg(low.alias("low"), high.alias("high"), F.max("t.part").alias("part"))

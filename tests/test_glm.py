@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.glm import (FoldGram, elastic_net_exact, least_squares, logistic_newton, ridge_solve)
+from strata.operators.glm import (FoldGram, _newton, elastic_net_exact, least_squares, logistic_newton, ridge_solve)
 
 
 def _frame(spark, x, y, folds=None):
@@ -47,6 +47,28 @@ def test_elastic_net_matches_soft_threshold_on_orthogonal_design():
         assert np.allclose(got, want, atol=1e-9)
 
 
+def test_elastic_net_meets_its_conditions_at_every_penalty():
+    rng = np.random.default_rng(14)
+    levels = np.eye(4)[rng.integers(0, 4, 300)]
+    x = np.hstack([rng.normal(size=(300, 6)) @ np.diag([1, 1, 50, 1, 0.01, 1]), levels, levels, np.ones((300, 1)), np.zeros((300, 1))])
+    a, c = x.T @ x / 300, x.T @ (x @ rng.normal(size=16) * 100 + rng.normal(size=300)) / 300
+    start = None
+    for alpha in (1e3, 10.0, 1.0, 0.01, 1e-5):
+        l1, l2 = np.array([alpha, alpha / 2]), np.array([0.0, alpha / 2])
+        start = elastic_net_exact(np.array([a, a]), np.array([c, c]), l1, l2, start=start)
+        for i, b in enumerate(start):
+            slope = c - a @ b - l2[i] * b
+            assert (np.abs(slope) <= l1[i] + 1e-8).all()
+            assert np.allclose(slope[b != 0], l1[i] * np.sign(b[b != 0]), atol=1e-8)
+
+
+def test_newton_halves_steps_that_overshoot():
+    def evaluate(w):  # log cosh: full steps diverge from 2 on
+        return [(float(np.log(np.cosh(v[0]))), np.tanh(v), np.array([[1 / np.cosh(v[0]) ** 2]])) for v in w]
+
+    assert np.allclose(_newton(evaluate, np.array([[2.0], [0.5]]), 1e-9), 0, atol=1e-8)
+
+
 def test_logistic_newton_satisfies_optimality(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(400, 3))
