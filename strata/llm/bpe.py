@@ -32,9 +32,9 @@ from strata.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 NEVER = np.iinfo(np.int64).max
-CACHE_BYTES = 40 << 20
+CACHE_BYTES = 24 << 20
 WORD_BYTES = 200  # what a short word takes beside its characters
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 
 
 def byte_symbols() -> dict[str, int]:

@@ -115,7 +115,7 @@ class WordTrie:
             yield depth, rows[new], rows, rows[first]
 
 
-def by_length(words: list[bytes], cells: int = 1 << 22) -> Iterator[list[bytes]]:
+def by_length(words: list[bytes], cells: int = 1 << 19) -> Iterator[list[bytes]]:
     """Sorted words in groups of similar length, each small enough to walk in one table."""
     groups: dict[int, list[bytes]] = {}
     for word in words:
