@@ -36,9 +36,9 @@ def test_kernel_svm(blobs):
     _check(kernel_svm(blobs, F.col("split") == "training", 3, 4, dims=100), 0.9)
 
 
-def test_genre_models_and_ensembles(spark, sf001):
+def test_genre_models_and_ensembles(spark, tiny):
     from strata.plans import genres
-    scored = {f: f(spark, sf001).collect() for f in (genres.genre_logistic, genres.genre_kernel_svm, genres.genre_neural_classifier,
+    scored = {f: f(spark, tiny).collect() for f in (genres.genre_logistic, genres.genre_kernel_svm, genres.genre_neural_classifier,
                                                      genres.genre_vote, genres.genre_stacked_vote)}
     tracks = {r["track_id"]: r["label"] for r in scored[genres.genre_logistic]}
     for rows in scored.values():
@@ -48,10 +48,10 @@ def test_genre_models_and_ensembles(spark, sf001):
     for r in scored[genres.genre_vote]:
         assert np.allclose(r["probabilities"], np.mean([p[r["track_id"]] for p in parts], axis=0))
     test = [r for r in scored[genres.genre_stacked_vote] if r["split"] == "test"]
-    matrix = genres.genre_vote_confusion(spark, sf001).collect()
+    matrix = genres.genre_vote_confusion(spark, tiny).collect()
     assert sum(r["count"] for r in matrix) == len(test)
     assert all(r["count"] == sum((t["label"], t["predicted"]) == (r["actual"], r["predicted"]) for t in test) for r in matrix)
-    f1 = {(r["model"], r["split"], r["class"]): r["f1"] for r in genres.genre_vote_f1(spark, sf001).collect()}
+    f1 = {(r["model"], r["split"], r["class"]): r["f1"] for r in genres.genre_vote_f1(spark, tiny).collect()}
     for c in set(tracks.values()):
         hits = sum(t["label"] == t["predicted"] == c for t in test)
         total = sum(t["label"] == c for t in test) + sum(t["predicted"] == c for t in test)
