@@ -2,9 +2,9 @@
 
 Identifiers (mail addresses, network addresses, card and phone numbers) are found
 by pattern. Around them the corpus is counted: how many separate passages name a
-term beside an identifier, against how many texts hold the term at all. A term
-that points to one identifier in most of its uses discloses it as the identifier
-itself would, and is generalised wherever it occurs.
+term beside an identifier, against how many separate passages use the term at all.
+A term that points to one identifier in most of its uses discloses it as the
+identifier itself would, and is generalised wherever it occurs.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ RULES = [
 ]
 KINDS = [r.kind for r in RULES]
 TERM = "term"
+WORD = r"[\p{L}\p{N}]{3,}"
 CONTEXT_CHARS = 60
 MIN_PASSAGES = 3
 MIN_DISCLOSURE = 0.5
@@ -49,7 +50,7 @@ BROADCAST_TERMS = 100_000
 
 def _words(text: Column) -> Column:
     """Distinct runs of three or more letters and digits, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{3,}"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
 
 
 def _rows(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -69,53 +70,84 @@ def _mentions(body: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, found).otherwise(F.array().cast("array<struct<entity:string,context:string>>"))
 
 
-def disclosing_terms(rows: DataFrame, mentions: DataFrame, min_passages: int = MIN_PASSAGES,
-                     min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
-    """(term, disclosure, bits) of the terms that reveal an identifier.
-
-    ``rows`` has (body), ``mentions`` has (entity, context). For a term t and an
-    identifier e, disclosure is P(e | t), estimated as the separate passages that
-    hold both over the texts that hold t; ``bits`` is its logarithm against P(e).
-    Equal passages count once, so copies of a document do not make its words
-    disclosing. A term needs ``min_passages`` passages, which a term that stands
-    beside an identifier by chance does not have.
-    """
-    passages = mentions.distinct()
+def _near_identifiers(passages: DataFrame, min_passages: int) -> DataFrame:
+    """(term, entity, together, named): passages that hold both, and all passages of the identifier."""
     together = (passages.select("entity", F.explode(_words(F.col("context"))).alias("term"))
                 .groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"))
                 .where(F.col("together") >= min_passages))
-    named = passages.groupBy("entity").agg(F.count(F.lit(1)).alias("named"))
-    uses = rows.select(F.explode(_words(F.col("body"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    total = rows.count()
+    return together.join(passages.groupBy("entity").agg(F.count(F.lit(1)).alias("named")), "entity")
+
+
+def _rarely_elsewhere(rows: DataFrame, near: DataFrame, min_disclosure: float) -> DataFrame:
+    """(term) of ``near`` that may disclose an identifier, judged by the words that follow a term.
+
+    Uses with different next words are different passages, so a common word, which
+    many words follow, is out before any of its passages is looked at. The words are
+    counted by a sketch that is off by some 5 %; half the required disclosure is
+    enough here, which leaves that error no say.
+    """
+    words = F.regexp_extract_all(F.lower("body"), F.lit(WORD), 0)
+    pairs = bound(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda term, after: F.struct(
+        term.alias("term"), F.coalesce(after, F.lit("")).alias("after"))))
+    most = near.groupBy("term").agg(F.max("together").alias("together"))
+    followed = (rows.select(F.inline(pairs)).join(_small(most.select("term")), "term")
+                .groupBy("term").agg(F.approx_count_distinct("after").alias("followers")))
+    return most.join(followed, "term").where(F.col("together") >= min_disclosure / 2 * F.col("followers")).select("term")
+
+
+def _small(terms: DataFrame) -> DataFrame:
+    """``terms``, broadcast if they are few; else the words they are joined to are shuffled."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
+def _uses(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """(row, spans, mentions): where each text uses ``terms``, and what stands around every use."""
+    used = (rows.select("row", F.explode(_words(F.col("body"))).alias("term")).join(_small(terms), "term")
+            .groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    found = rows.join(used, "row").select("row", "body", located(F.col("body"), pattern, TERM, len(RULES)).alias("spans"))
+    return found.select("row", "spans", _mentions(F.col("body"), F.col("spans")).alias("mentions")).dropDuplicates(["row"])
+
+
+def disclosing_terms(near: DataFrame, uses: DataFrame, texts: int, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+    """(term, disclosure, bits) of the terms that reveal an identifier.
+
+    For a term t and an identifier e, disclosure is P(e | t): the separate passages
+    that hold both over the separate passages around all uses of t. ``bits`` is its
+    logarithm against P(e) among ``texts`` different texts. Passages are equally wide
+    on both sides of the ratio and equal ones count once, so copies of a document
+    neither make its words disclosing nor hide those that are.
+    """
+    around = uses.select(F.inline("mentions")).distinct().groupBy(F.col("entity").alias("term")).agg(F.count(F.lit(1)).alias("uses"))
     disclosure = F.least(F.lit(1.0), F.col("together") / F.col("uses"))
-    return (together.join(uses, "term").join(named, "entity")
-            .select("term", disclosure.alias("disclosure"), F.log2(disclosure * total / F.col("named")).alias("bits"))
+    return (near.join(around, "term")
+            .select("term", disclosure.alias("disclosure"), F.log2(disclosure * texts / F.col("named")).alias("bits"))
             .where((F.col("disclosure") >= min_disclosure) & (F.col("bits") > 0))
             .groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.max("bits").alias("bits")))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_passages: int = MIN_PASSAGES,
+                       min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """(row, spans), one row per input row: identifiers and disclosing terms by position.
 
     ``row`` holds the id and a hash of the text, so rows that repeat an id are
     searched each on its own. Null and empty texts have no spans. Further columns
-    are ignored.
+    are ignored. A term needs ``min_passages`` passages beside an identifier, which
+    one that stands there by chance does not have.
     """
     rows = _rows(docs, id_col, text)
     searched = rows.select("row", "body", spans_of(F.col("body"), RULES).alias("spans"))
     found = materialize(searched.select("row", "spans", _mentions(F.col("body"), F.col("spans")).alias("mentions")))
-    terms = materialize(disclosing_terms(rows, found.select(F.inline("mentions"))))
-    count = terms.count()
-    if not count:
+    near = materialize(_near_identifiers(found.select(F.inline("mentions")).distinct(), min_passages))
+    candidates = materialize(_rarely_elsewhere(rows, near, min_disclosure))
+    if candidates.isEmpty():
         return found.select("row", "spans")
-    if count <= BROADCAST_TERMS:  # else all words are shuffled to meet the terms
-        terms = F.broadcast(terms)
 
-    used = (rows.select("row", F.explode(_words(F.col("body"))).alias("term")).join(terms, "term")
-            .groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms")))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = (rows.join(used, "row").select("row", located(F.col("body"), pattern, TERM, len(RULES)).alias("more"))
-              .dropDuplicates(["row"]))
+    uses = materialize(_uses(rows, candidates))
+    texts = found.select("row.version").distinct().count()
+    terms = materialize(disclosing_terms(near, uses, texts, min_disclosure).select("term"))
+    marked = (uses.select("row", F.explode("spans").alias("span")).join(_small(terms), F.lower("span.hit") == F.col("term"))
+              .groupBy("row").agg(F.collect_list("span").alias("more")))
     more = F.coalesce("more", F.expr(f"cast(array() as array<{SPAN}>)"))
     return found.join(marked, "row", "left").select("row", F.array_sort(F.concat("spans", more)).alias("spans"))
 
