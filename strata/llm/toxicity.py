@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Each n-gram of 3 to 5 bytes of the lower-cased text is hashed to a feature. A
+Each n-gram of 3 to 5 characters of the lower-cased text is hashed to a feature. A
 feature's value is its share of the text's n-grams times its naive Bayes
 log-count ratio between toxic and other texts; a logistic model is trained on
 those values. The weights fold into one table, so scoring is a look-up per
@@ -31,16 +31,26 @@ WINDOW = 1 << 20
 _FACTOR, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased UTF-8 bytes of all texts together, and the offset of each text."""
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts together, in lower case, and the offset of each text."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-    data = texts.buffers()[2]
-    return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets
+    offsets = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    data = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    if len(data) == offsets[-1]:  # one byte a character
+        return np.frombuffer(data, np.uint8), offsets
+    return np.frombuffer(data.decode().encode("utf-32-le"), np.uint32), offsets
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in stretches of about WINDOW bytes, each of one text or more."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    edges = [0, *(np.flatnonzero(np.diff(size // WINDOW)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        yield texts.slice(start, end - start)
 
 
 def _codes(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each order n, the feature of the n-gram that starts at every byte."""
+    """For each order n, the feature of the n-gram that starts at every character."""
     run = data.astype(np.uint32)
     for n in range(2, max(ORDERS) + 1):
         run = run[:-1] * _FACTOR + data[n - 1:] if len(run) else run
@@ -51,7 +61,7 @@ def _codes(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _sums(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the sum of ``table`` over its n-grams, and how many n-grams it has.
 
-    Goes through the bytes window by window, so memory does not grow with the texts.
+    Goes through the characters window by window, so memory does not grow with the texts.
     """
     first = {n: offsets[:-1] for n in ORDERS}
     last = {n: np.maximum(offsets[1:] - n + 1, offsets[:-1]) for n in ORDERS}
@@ -74,7 +84,7 @@ def train(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, epochs
         return np.zeros(1 << BITS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     rows = []
     for text in texts:
-        data, offsets = _bytes_of(pa.array([text], pa.string()))
+        data, offsets = _characters(pa.array([text], pa.string()))
         codes = np.concatenate([c for _, c in _codes(data)] or [np.zeros(0, np.uint32)])
         feature, count = np.unique(codes, return_counts=True)
         rows.append((feature.astype(np.int64), (count / max(1, count.sum())).astype(np.float32)))
@@ -152,11 +162,12 @@ def with_score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _bytes_of(batch.column(place))
-            total, count = _sums(held.value, data[offsets[0]:offsets[-1]], offsets - offsets[0])
-            odds = bias + total / np.maximum(count, 1)
+            odds = [np.empty(0)]
+            for texts in _slices(batch.column(place)):
+                total, count = _sums(held.value, *_characters(texts))
+                odds.append(bias + total / np.maximum(count, 1))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], names=[*batch.schema.names, name])
+                [*batch.columns, pa.array(1 / (1 + np.exp(-np.concatenate(odds))))], names=[*batch.schema.names, name])
 
     return kept.mapInArrow(score, StructType([*kept.schema, StructField(name, DoubleType())]))
 

@@ -3,6 +3,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -111,6 +112,21 @@ def test_toxicity_learns_planted_words_and_scores_odd_rows(spark, odd_docs):
     assert toxicity.with_score(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
 
 
+def test_toxicity_scores_add_up_over_characters():
+    texts = ["Ünïcode テスト text", None, "", "ab", "plain words", "🙂🙂🙂 é"]
+    table = np.random.default_rng(2).normal(size=1 << toxicity.BITS)
+    total, count = toxicity._sums(table, *toxicity._characters(pa.array(texts)))
+    for text, found, size in zip(texts, total, count):
+        lower, expected = (text or "").lower(), []
+        for n in toxicity.ORDERS:
+            for at in range(len(lower) - n + 1):
+                code = 0
+                for c in lower[at:at + n]:
+                    code = (code * 0x01000193 + ord(c)) % 2 ** 32
+                expected.append(table[((code ^ n) * 0x9E3779B1 % 2 ** 32) >> (32 - toxicity.BITS)])
+        assert size == len(expected) and abs(found - sum(expected)) < 1e-9
+
+
 def _exact_components(texts: dict[int, str], width: int) -> dict[int, int]:
     lower = str.maketrans(near_dedup.UPPER, near_dedup.LOWER)
     sets = {}
