@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import id_bytes, load_encoder, read_definition
+from strata.llm.bpe import WordCache, id_bytes, load_encoder, read_definition
 from strata.sources.tables import read_table
 
 LENGTH = 2048
@@ -153,6 +153,7 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text: str = "
                     crc = zlib.crc32(ids[4 * start:4 * (start + size)])
                     pieces.append((doc, start, size, crc, len(ids) // 4, sequence, offset))
             yield pd.DataFrame(pieces, columns=PIECE)
+        encoder.cache = WordCache()  # an idle process keeps the vocabulary only
 
     kind = docs.schema[id_col].dataType.simpleString()
     return along.select("id", "text").mapInPandas(run, f"id {kind}, " + ", ".join(f"`{n}` long" for n in PIECE[1:]))
