@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.glm import FoldGram
+from strata.operators.signal import mel_features as mel_from_samples
 from strata.sources import sinks
 from strata.sources.tables import read_table
 from strata.session import job_dir
 
 GENRE_LIST = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
 FRAMES = 640
+AUDIO_RATE = 22050  # samples a second of the decoded clips
 
 
 def parse_genre_list(text: Column) -> Column:
@@ -227,6 +229,11 @@ WHERE db IS NOT NULL AND n_frames IS NOT NULL AND len(db) = n_frames * n_mels AN
 """
 
 
+def mel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mel spectrogram of each clip of ``audio``; clips without samples have null ``n_frames`` and ``db``."""
+    return mel_from_samples(read_table(spark, data_dir, "audio"), rate=AUDIO_RATE)
+
+
 def genre_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Variance explained by the leading principal components of the audio features."""
     data = modelling_set(read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "track_features"),

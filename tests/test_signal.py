@@ -1,6 +1,7 @@
 import numpy as np
 
 from strata.operators.signal import hz_to_mel, mel_filterbank, mel_features, mel_to_hz
+from strata.plans import music
 
 
 def test_mel_scale_round_trips_and_filters_cover_the_spectrum():
@@ -26,3 +27,17 @@ def test_tone_peaks_in_its_band(spark):
     peak_band = int(np.argmax(db[r["n_frames"] // 2]))
     assert abs(centres[peak_band] - 1000.0) < 60.0
     assert rows[2]["db"] is None
+
+
+def test_mel_features_peaks_at_zero_db(spark, tiny):
+    clips = {r["track_id"]: r["samples"] for r in spark.read.parquet(f"{tiny}/audio.parquet").collect()}
+    rows = music.mel_features(spark, tiny).collect()
+    assert rows and all(r["n_mels"] == 128 for r in rows)
+    assert {r["track_id"] for r in rows} == set(clips) and any(r["db"] for r in rows)
+    for r in rows:
+        if not clips[r["track_id"]]:
+            assert r["n_frames"] is None and r["db"] is None
+            continue
+        assert r["n_frames"] == 1 + len(clips[r["track_id"]]) // 512
+        assert len(r["db"]) == r["n_frames"] * 128
+        assert max(r["db"]) == 0.0 and min(r["db"]) >= -80.0
