@@ -13,21 +13,22 @@ def trailing_counts(df: DataFrame, key: str, ts: str, span_us: int, name: str) -
 
     Rows are assumed distinct per (key, ts). A window partitioned by key alone
     would put a hot key's whole history into one task; here time is cut into
-    buckets one span wide, each row is also copied into the following bucket as
-    context, and the window runs per (key, bucket). A bucket's context holds
-    every row that any of its own rows can see, so the counts are exact, and a
-    key's history is spread over as many tasks as it has buckets.
+    buckets one span wide, so a key's history is spread over as many tasks as it
+    has buckets. A row enters its own bucket at its time and leaves the following
+    one a span later, so the rows in sight are a running balance: all rows of the
+    bucket before, plus those that entered, less those that left. Each row is
+    added once, however many rows share its window.
     """
     t = F.unix_micros(F.col(ts).cast("timestamp"))
     b = F.floor(t / F.lit(span_us))
-    copies = df.select(
-        F.col(key), F.col(ts), t.alias("_t"),
-        F.explode(F.array(F.struct(b.alias("bucket"), F.lit(True).alias("own")),
-                          F.struct((b + 1).alias("bucket"), F.lit(False).alias("own")))).alias("_c"))
-    copies = copies.select(key, ts, "_t", F.col("_c.bucket").alias("_b"), F.col("_c.own").alias("_own"))
-    w = (Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-(span_us - 1), 0))
-    counted = copies.withColumn(name, F.count(F.lit(1)).over(w))
-    return counted.where("_own").drop("_t", "_b", "_own")
+    moves = df.select(
+        F.col(key), F.col(ts),
+        F.explode(F.array(F.struct(b.alias("bucket"), t.alias("at"), F.lit(1).alias("change")),
+                          F.struct((b + 1).alias("bucket"), (t + span_us).alias("at"), F.lit(-1).alias("change")))).alias("_m"))
+    bucket = Window.partitionBy(key, "_m.bucket")
+    so_far = bucket.orderBy("_m.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moves.withColumn(name, F.sum("_m.change").over(so_far) + F.count_if(F.col("_m.change") < 0).over(bucket))
+    return counted.where("_m.change > 0").drop("_m")
 
 
 def quarter_hour(ts: Column) -> Column:

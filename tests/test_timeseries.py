@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from strata.operators.timeseries import MICROS_PER_DAY, trailing_counts
 from strata.plans.engagement import adoption_labels_from, visits
 
@@ -23,6 +25,13 @@ def test_trailing_counts_match_brute_force_at_window_edges(spark):
     assert got == _brute(rows)
 
 
+def test_trailing_counts_of_a_crowded_window_take_one_pass(spark):
+    n = 300_000  # one made-up user with all visits within an hour: each sees all before it, 45 billion pairs
+    df = spark.range(n).select(F.lit(1).alias("user_id"), F.timestamp_micros(F.col("id") * 10_000 + 1_750_000_000_000_000).alias("ts"), "id")
+    counted = trailing_counts(df, "user_id", "ts", 7 * MICROS_PER_DAY, "c")
+    assert counted.agg(F.min("c"), F.max("c"), F.sum("c")).first() == (1, n, n * (n + 1) // 2)
+
+
 def test_adoption_labels_count_repeats_once_and_ignore_null_visits(spark):
     t0 = dt.datetime(2025, 3, 1)
     accounts = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
