@@ -11,7 +11,7 @@ from strata.operators.timeseries import (MICROS_PER_DAY, trailing_counts,
                                          utc_date, whole_days_between)
 from strata.sources import sinks
 from strata.sources.tables import read_table
-from strata.session import job_dir
+from strata.session import job_dir, stored
 
 WEEK_US = 7 * MICROS_PER_DAY
 
@@ -170,8 +170,9 @@ ADOPTION_SCALED = ["days_since_session", "account_age"]
 def _adoption_frame(spark: SparkSession, data_dir: str, seed: int):
     from strata.operators.features import hash_folds, hash_split, levels, one_hot
     accounts = read_table(spark, data_dir, "accounts")
-    labels = adoption_labels_from(accounts, read_table(spark, data_dir, "engagement"))
-    feats = adoption_features_from(accounts).join(labels.select("user_id", "adopted"), "user_id")
+    # every pass of the fit and every report reads the labels: count the visits once
+    labels = stored(adoption_labels_from(accounts, read_table(spark, data_dir, "engagement")).select("user_id", "adopted"))
+    feats = adoption_features_from(accounts).join(labels, "user_id")
     feats = feats.dropna(subset=["creation_source", "opted_in_to_mailing_list",
                                  "enabled_for_marketing_drip", "days_since_session", "account_age"])
     src_cols, src_names = one_hot("creation_source", levels(feats, "creation_source"))
