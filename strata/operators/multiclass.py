@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.glm import few_partitions, squared_hinge_newton
 
 
 def argmax_index(probs: Column) -> Column:
@@ -39,7 +40,7 @@ def _finish(scored: DataFrame, probs: Column) -> DataFrame:
 
 def multinomial_logistic(df: DataFrame, train: Column, c: float = 1.0) -> DataFrame:
     """Multinomial L2 logistic regression (inverse strength C, unpenalised intercepts)."""
-    data = df.withColumn("_vec", array_to_vector("features")).persist()
+    data = few_partitions(df.withColumn("_vec", array_to_vector("features"))).persist()
     fit_rows = data.where(train)
     n = fit_rows.count()
     lr = LogisticRegression(featuresCol="_vec", labelCol="label", family="multinomial",
@@ -73,11 +74,9 @@ def kernel_svm(df: DataFrame, train: Column, classes: int, width: int, c: float
     """RBF-kernel SVM by random Fourier features, one-vs-rest squared-hinge models fitted
     together by Newton steps, and margins calibrated to probabilities by a multinomial
     logistic model."""
-    from strata.operators.glm import squared_hinge_newton
-
     var = df.where(train).select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0]
     gamma = 1.0 / (width * (var or 1.0))
-    mapped = random_fourier_features(df, width, gamma, dims, seed).persist()
+    mapped = few_partitions(random_fourier_features(df, width, gamma, dims, seed)).persist()
     fit_rows = mapped.where(train)
     w = squared_hinge_newton(fit_rows, None, "label", list(range(classes)), c=c, array_col="features")
 
@@ -94,7 +93,7 @@ def neural_classifier(df: DataFrame, train: Column, valid: Column, classes: int,
                       hidden: tuple[int, ...] = (64, 32), epochs: int = 50, seed: int = 21):
     """Softmax network trained one optimiser pass per epoch; keeps the epoch with the best
     validation accuracy. Returns (scored rows, best epoch, fitted model)."""
-    data = df.withColumn("_vec", array_to_vector("features")).persist()
+    data = few_partitions(df.withColumn("_vec", array_to_vector("features"))).persist()
     fit_rows = data.where(train)
     layers = [width, *hidden, classes]
     best = (-1.0, 0, None)
@@ -121,8 +120,8 @@ def mlp_out_of_fold(df: DataFrame, train: Column, classes: int, width: int, epoc
                     folds: int = 5, hidden: tuple[int, ...] = (64, 32), seed: int = 21) -> DataFrame:
     """Out-of-fold class probabilities for the training rows (key ``track_id``)."""
     from strata.functions.hashing import uniform
-    data = (df.where(train).withColumn("_fold", F.floor(uniform(seed, F.col("track_id")) * folds))
-            .withColumn("_vec", array_to_vector("features")).persist())
+    data = few_partitions(df.where(train).withColumn("_fold", F.floor(uniform(seed, F.col("track_id")) * folds))
+                          .withColumn("_vec", array_to_vector("features"))).persist()
     parts = []
     for k in range(folds):
         mlp = MultilayerPerceptronClassifier(featuresCol="_vec", labelCol="label",

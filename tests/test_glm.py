@@ -1,7 +1,8 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.glm import (FoldGram, _newton, elastic_net_exact, least_squares, logistic_newton, ridge_solve)
+from strata.operators.glm import (FoldGram, _newton, elastic_net_exact, few_partitions, least_squares, logistic_newton,
+                                  ridge_solve, summed_partials)
 
 
 def _frame(spark, x, y, folds=None):
@@ -80,3 +81,10 @@ def test_logistic_newton_satisfies_optimality(spark):
     pr = 1 / (1 + np.exp(-xi @ w))
     grad = 2.0 * xi.T @ (pr - y) + np.r_[w[:3], 0.0]
     assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_a_pass_gathers_sums_per_core_and_not_per_partition(spark):
+    most = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(5 * most, numPartitions=5 * most)
+    assert few_partitions(rows).rdd.getNumPartitions() == most
+    assert summed_partials(rows, ["id"], lambda pdf: np.array([pdf["id"].sum(), len(pdf)]), 2).tolist() == [sum(range(5 * most)), 5 * most]
