@@ -9,26 +9,28 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def trailing_counts(df: DataFrame, key: str, ts: str, span_us: int, name: str) -> DataFrame:
-    """For every row, the number of rows of the same key with time in (t - span, t].
-
-    Rows are assumed distinct per (key, ts). A window partitioned by key alone
-    would put a hot key's whole history into one task; here time is cut into
-    buckets one span wide, so a key's history is spread over as many tasks as it
-    has buckets. A row enters its own bucket at its time and leaves the following
-    one a span later, so the rows in sight are a running balance: all rows of the
-    bucket before, plus those that entered, less those that left. Each row is
-    added once, however many rows share its window.
+    """For every distinct row (key, ts), the number of such rows of the same key with time in (t - span, t].
+
+    A window partitioned by key alone would put a hot key's whole history into one
+    task; here time is cut into buckets one span wide, so a key's history is spread
+    over as many tasks as it has buckets. A row enters its own bucket at its time and
+    leaves the following one a span later, so the rows in sight are a running balance:
+    all rows of the bucket before, plus those that entered, less those that left. Each
+    row is added once, however many rows share its window. Repeats lie side by side in
+    this order and count once, so rows are shuffled and sorted a single time.
     """
     t = F.unix_micros(F.col(ts).cast("timestamp"))
-    b = F.floor(t / F.lit(span_us))
-    moves = df.select(
-        F.col(key), F.col(ts),
-        F.explode(F.array(F.struct(b.alias("bucket"), t.alias("at"), F.lit(1).alias("change")),
-                          F.struct((b + 1).alias("bucket"), (t + span_us).alias("at"), F.lit(-1).alias("change")))).alias("_m"))
-    bucket = Window.partitionBy(key, "_m.bucket")
-    so_far = bucket.orderBy("_m.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = moves.withColumn(name, F.sum("_m.change").over(so_far) + F.count_if(F.col("_m.change") < 0).over(bucket))
-    return counted.where("_m.change > 0").drop("_m")
+    moves = df.select(F.col(key), F.explode(F.array(F.struct(t.alias("at"), F.lit(1).alias("change")),
+                                                    F.struct((t + span_us).alias("at"), F.lit(-1).alias("change")))).alias("_m"))
+    moves = moves.select(key, F.col("_m.at").alias("_at"), F.col("_m.change").alias("_change"),
+                         F.floor(F.col("_m.at") / F.lit(span_us)).alias("_bucket"))
+    bucket = Window.partitionBy(key, "_bucket")
+    in_order = bucket.orderBy("_at", "_change")
+    repeated = F.lag("_at").over(in_order).eqNullSafe(F.col("_at")) & (F.lag("_change", 1, 0).over(in_order) == F.col("_change"))
+    so_far = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    once = moves.withColumn("_change", F.when(repeated, 0).otherwise(F.col("_change")))
+    counted = once.withColumn(name, F.sum("_change").over(so_far) + F.count_if(F.col("_change") < 0).over(bucket))
+    return counted.where("_change > 0").select(key, F.timestamp_micros("_at").alias(ts), name)
 
 
 def quarter_hour(ts: Column) -> Column:

@@ -22,11 +22,14 @@ def visits(engagement: DataFrame) -> DataFrame:
             .select("user_id", "time_stamp").distinct())
 
 
+def visits_in_week(engagement: DataFrame) -> DataFrame:
+    """Distinct visits (rows with visited = 1), each with the user's visits of the seven days up to it."""
+    return trailing_counts(engagement.where(F.col("visited") == 1), "user_id", "time_stamp", WEEK_US, "visits_7d")
+
+
 def engagement_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every visit, the same user's visits in the trailing seven days (itself included)."""
-    v = visits(read_table(spark, data_dir, "engagement"))
-    return trailing_counts(v, "user_id", "time_stamp", WEEK_US, "visits_7d").select(
-        "user_id", "time_stamp", "visits_7d")
+    return visits_in_week(read_table(spark, data_dir, "engagement"))
 
 
 ENGAGEMENT_ROLLING_7D_SQL = """
@@ -39,8 +42,7 @@ FROM v a
 
 
 def adoption_labels_from(accounts: DataFrame, engagement: DataFrame, min_visits: int = 3) -> DataFrame:
-    counted = trailing_counts(visits(engagement), "user_id", "time_stamp", WEEK_US, "visits_7d")
-    per_user = counted.groupBy("user_id").agg(
+    per_user = visits_in_week(engagement).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_visits"), F.max("visits_7d").alias("max_visits_7d"))
     out = accounts.select("user_id").join(per_user, "user_id", "left").fillna(
         0, ["n_visits", "max_visits_7d"])

@@ -32,6 +32,17 @@ def test_trailing_counts_of_a_crowded_window_take_one_pass(spark):
     assert counted.agg(F.min("c"), F.max("c"), F.sum("c")).first() == (1, n, n * (n + 1) // 2)
 
 
+def test_trailing_counts_shuffle_once_and_count_repeats_once(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(1, t0), (1, t0 + dt.timedelta(days=7)), (1, t0 + dt.timedelta(days=8)), (2, t0)]
+    df = spark.createDataFrame(rows * 3, "user_id long, ts timestamp").repartition(5)
+    counted = trailing_counts(df, "user_id", "ts", 7 * MICROS_PER_DAY, "c")
+    got = [(r["user_id"], r["ts"], r["c"]) for r in counted.collect()]
+    assert sorted(got) == sorted((*row, n) for row, n in _brute(rows).items())
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+
+
 def test_adoption_labels_count_repeats_once_and_ignore_null_visits(spark):
     t0 = dt.datetime(2025, 3, 1)
     accounts = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
