@@ -41,13 +41,14 @@ FROM v a
 """
 
 
-def adoption_labels_from(accounts: DataFrame, engagement: DataFrame, min_visits: int = 3) -> DataFrame:
+def adoption_labels_from(accounts: DataFrame, engagement: DataFrame, min_visits: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Adoption and visit figures of every account; ``keep`` names further account columns to return."""
     per_user = visits_in_week(engagement).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_visits"), F.max("visits_7d").alias("max_visits_7d"))
-    out = accounts.select("user_id").join(per_user, "user_id", "left").fillna(
+    out = accounts.select("user_id", *keep).join(per_user, "user_id", "left").fillna(
         0, ["n_visits", "max_visits_7d"])
     return out.select("user_id", (F.col("max_visits_7d") >= min_visits).cast("int").alias("adopted"),
-                      "n_visits", "max_visits_7d")
+                      "n_visits", "max_visits_7d", *keep)
 
 
 def adoption_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +72,9 @@ FROM accounts acc LEFT JOIN u ON acc.user_id = u.user_id
 
 def adoption_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, adopters and adoption rate per account creation source."""
-    accounts = read_table(spark, data_dir, "accounts")
-    labels = adoption_labels_from(accounts, read_table(spark, data_dir, "engagement"))
-    joined = accounts.select("user_id", "creation_source").join(labels, "user_id")
-    out = joined.groupBy("creation_source").agg(
+    labels = adoption_labels_from(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "engagement"),
+                                  keep=("creation_source",))
+    out = labels.groupBy("creation_source").agg(
         F.count(F.lit(1)).alias("users"), F.sum("adopted").cast("bigint").alias("adopters"))
     return out.select("creation_source", "users", "adopters",
                       (F.col("adopters") / F.col("users")).alias("adoption_rate"))
