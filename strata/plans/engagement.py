@@ -122,26 +122,29 @@ def _ingest_key(spark: SparkSession, data_dir: str) -> str:
                              job="engagement_ingest")
 
 
+def checked_visits(engagement: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct visit rows, each with the ``reason`` to reject it or null.
+
+    Repeats go before the accounts are joined: after it, all rows of a busy user would meet in one task.
+    """
+    known = accounts.select("user_id").distinct().withColumn("_known", F.lit(True))
+    reason = (F.when(F.col("visited").isNull(), F.lit("visited_null"))
+              .when(F.col("visited") != 1, F.lit("visited_invalid"))
+              .when(F.col("_known").isNull(), F.lit("unknown_user")))
+    return engagement.distinct().join(known, "user_id", "left").withColumn("reason", reason).drop("_known")
+
+
 def engagement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, de-duplicate and publish the visit table; bad rows go to quarantine.
 
     Returns the committed clean table. Running again on the same input reuses
     the committed table; a stopped run leaves no committed rows behind.
     """
-    engagement = read_table(spark, data_dir, "engagement")
-    accounts = read_table(spark, data_dir, "accounts").select(
-        "user_id", F.lit(True).alias("_known"))
-    checked = engagement.join(accounts, "user_id", "left")
-    reason = (F.when(F.col("visited").isNull(), F.lit("visited_null"))
-              .when(F.col("visited") != 1, F.lit("visited_invalid"))
-              .when(F.col("_known").isNull(), F.lit("unknown_user")))
-    checked = checked.withColumn("reason", reason).drop("_known")
+    checked = stored(checked_visits(read_table(spark, data_dir, "engagement"), read_table(spark, data_dir, "accounts")))
     clean = (checked.where(F.col("reason").isNull())
-             .select("time_stamp", "user_id").distinct()
-             .withColumn("visit_date", utc_date(F.col("time_stamp")))
+             .select("time_stamp", "user_id", utc_date(F.col("time_stamp")).alias("visit_date"))
              .hint("rebalance", "visit_date"))
-    quarantine = (checked.where(F.col("reason").isNotNull())
-                  .select("time_stamp", "user_id", "visited", "reason").distinct())
+    quarantine = checked.where(F.col("reason").isNotNull()).select("time_stamp", "user_id", "visited", "reason")
     key = _ingest_key(spark, data_dir)
     root = job_dir(spark, "engagement_ingest")
     sinks.publish(quarantine, f"{root}/quarantine", key)

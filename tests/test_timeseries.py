@@ -1,9 +1,11 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from strata.operators.timeseries import MICROS_PER_DAY, trailing_counts
-from strata.plans.engagement import adoption_labels_from, visits
+from strata.plans.engagement import adoption_labels_from, checked_visits, visits
+from strata.sources.tables import read_table
 
 
 def _brute(rows, span_days=7):
@@ -55,3 +57,24 @@ def test_adoption_labels_count_repeats_once_and_ignore_null_visits(spark):
            for r in adoption_labels_from(accounts, eng).collect()}
     assert got == {1: (0, 2, 2), 2: (1, 3, 3), 3: (0, 0, 0)}
     assert visits(eng).count() == 6
+
+
+def _saved_visits(spark, folder):
+    """Made-up visits: user 1 signed up in mid-January and came before that, twice at once in February, and in March."""
+    days = [dt.datetime(2025, 1, 3), dt.datetime(2025, 2, 5), dt.datetime(2025, 2, 5), dt.datetime(2025, 3, 9)]
+    rows = [(day, 1, 1) for day in days] + [(days[1], 1, None), (days[1], 1, 0), (days[3], 7, 1), (days[3], 7, 1)]
+    spark.createDataFrame(rows, "time_stamp timestamp, user_id long, visited int").write.parquet(f"{folder}/engagement.parquet")
+    spark.createDataFrame([(1, dt.datetime(2025, 1, 15))], "user_id long, creation_time timestamp").write.parquet(f"{folder}/accounts.parquet")
+
+
+def _summed_up_before_any_join(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"Aggregate [^\n]*\n([^\n]*(Project|Filter) [^\n]*\n)*[^\n]*Relation \[time_stamp", plan) is not None
+
+
+def test_visits_are_checked_after_repeats_have_gone(spark, tmp_path):
+    _saved_visits(spark, tmp_path)
+    checked = checked_visits(read_table(spark, str(tmp_path), "engagement"), read_table(spark, str(tmp_path), "accounts"))
+    assert sorted((r["user_id"], str(r["reason"])) for r in checked.collect()) == [
+        (1, "None"), (1, "None"), (1, "None"), (1, "visited_invalid"), (1, "visited_null"), (7, "unknown_user")]
+    assert _summed_up_before_any_join(checked)
