@@ -258,8 +258,11 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts").select(
         "user_id", "creation_time", F.trunc(utc_date(F.col("creation_time")), "month").alias("cohort_month"))
     month = F.trunc(utc_date(F.col("time_stamp")), "month")
-    returned = (read_table(spark, data_dir, "engagement").where("visited = 1").join(accounts, "user_id")
-                .where("time_stamp >= creation_time").select("cohort_month", month.alias("month"), "user_id").distinct())
+    # a user's last visit of a month tells whether any came after the sign-up, so that one row a month is joined
+    monthly = (read_table(spark, data_dir, "engagement").where("visited = 1")
+               .groupBy("user_id", month.alias("month")).agg(F.max("time_stamp").alias("last_visit")))
+    returned = (monthly.join(accounts, "user_id").where("last_visit >= creation_time")
+                .select("cohort_month", "month", "user_id").distinct())
     active = returned.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
     sizes = accounts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("accounts"))
     last = active.agg(F.max("month")).first()[0]

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from strata.operators.timeseries import MICROS_PER_DAY, trailing_counts
-from strata.plans.engagement import adoption_labels_from, checked_visits, visits
+from strata.plans.engagement import adoption_labels_from, checked_visits, signup_cohort_retention, visits
 from strata.sources.tables import read_table
 
 
@@ -72,6 +72,13 @@ def _summed_up_before_any_join(df):
     return re.search(r"Aggregate [^\n]*\n([^\n]*(Project|Filter) [^\n]*\n)*[^\n]*Relation \[time_stamp", plan) is not None
 
 
+def test_retention_joins_one_row_a_month(spark, tmp_path):
+    _saved_visits(spark, tmp_path)
+    found = signup_cohort_retention(spark, str(tmp_path))
+    assert sorted((r["month_number"], r["active"]) for r in found.collect()) == [(0, 0), (1, 1), (2, 1)]
+    assert _summed_up_before_any_join(found)
+
+
 def test_visits_are_checked_after_repeats_have_gone(spark, tmp_path):
     _saved_visits(spark, tmp_path)
     checked = checked_visits(read_table(spark, str(tmp_path), "engagement"), read_table(spark, str(tmp_path), "accounts"))
