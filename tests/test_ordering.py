@@ -37,3 +37,10 @@ def test_quantiles_when_most_rows_share_a_value(spark):
     found = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df.repartition(5), "v", ["g"], probs).collect()}
     assert found == {(g, p): pytest.approx(np.quantile(vs, p)) for g, vs in values.items() for p in probs}
     assert exact_quantiles(df.where("g = 'c'"), "v", [], probs).count() == 0
+
+
+def test_a_row_tries_only_the_quantiles_near_its_place(spark):
+    n, probs = 100_000, np.linspace(0, 1, 5_000).tolist()  # half a billion pairs of row and quantile
+    df = spark.range(n).select((F.col("id") * F.col("id")).cast("double").alias("v"))
+    found = {r["p"]: r["q"] for r in exact_quantiles(df, "v", [], probs).collect()}
+    assert found == dict(zip(probs, map(pytest.approx, np.quantile(np.arange(n, dtype=float) ** 2, probs))))
