@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.clustering import dbscan, kmeans, silhouette, spanning_links, valid_vectors
+from strata.operators.clustering import _product_distances, dbscan, kmeans, silhouette, spanning_links, valid_vectors
 
 
 def _vectors(spark, x, labels=None):
@@ -135,3 +135,22 @@ def test_valid_vectors_drop_nulls_and_odd_lengths(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, None]), (3, None), (4, [1.0]), (5, [0.0, 0.0])],
                                "vec_id long, embedding array<float>")
     assert sorted(r["vec_id"] for r in valid_vectors(df).collect()) == [1, 5]
+
+
+def test_distances_from_products_stay_exact_for_close_vectors():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 64)) + 5
+    y = np.vstack([x[:50], x[50:100] + 1e-9, x[100:150] + 1e-3, rng.normal(size=(200, 64))])
+    expected = np.sqrt(((x[:, None] - y[None]) ** 2).sum(-1))
+    assert np.allclose(_product_distances(x, y, pairs=7), expected, rtol=1e-9, atol=0)
+
+
+def test_silhouettes_of_many_vectors(spark):
+    n = 40_000  # 1.6 billion pairs
+    angle = np.arange(n) * 2 * np.pi / n
+    x = np.zeros((n, 64))
+    x[:, 0], x[:, 1], x[:, 2] = np.cos(angle), np.sin(angle), np.arange(n) % 2 * 3
+    rows = silhouette(_vectors(spark, x, np.arange(n) % 2), "label").toPandas()
+    # the mean chord of a unit circle is 4 / pi; the two circles lie 3 apart
+    between = np.sqrt(9 + 2 - 2 * np.cos(angle)).mean()
+    assert np.allclose(rows["a"], 4 / np.pi, rtol=1e-4) and np.allclose(rows["b"], between, rtol=1e-4)
