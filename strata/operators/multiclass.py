@@ -7,15 +7,17 @@ index of the largest probability).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.glm import few_partitions, squared_hinge_newton
+from strata.operators.glm import few_partitions, multinomial_newton, squared_hinge_newton
 
 
 def argmax_index(probs: Column) -> Column:
@@ -38,35 +40,46 @@ def _finish(scored: DataFrame, probs: Column) -> DataFrame:
     return out.withColumn("predicted", argmax_index(F.col("probabilities")))
 
 
-def multinomial_logistic(df: DataFrame, train: Column, c: float = 1.0) -> DataFrame:
-    """Multinomial L2 logistic regression (inverse strength C, unpenalised intercepts)."""
-    data = few_partitions(df.withColumn("_vec", array_to_vector("features"))).persist()
-    fit_rows = data.where(train)
-    n = fit_rows.count()
-    lr = LogisticRegression(featuresCol="_vec", labelCol="label", family="multinomial",
-                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                            maxIter=500, tol=1e-10)
-    model = lr.fit(fit_rows)
-    scored = model.transform(data)
-    return _finish(scored, vector_to_array("probability")).drop("_vec", "rawPrediction", "probability",
-                                                                "prediction")
+def _per_row(use: Callable[[np.ndarray], np.ndarray]):
+    """A column function from ``features`` arrays to the rows of ``use(matrix)``."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def run(x: pd.Series) -> pd.Series:
+        return pd.Series(list(use(np.vstack(x.to_numpy()))) if len(x) else [], dtype=object)
 
+    return run
 
-def random_fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 300,
-                            seed: int = 13) -> DataFrame:
-    """Map ``features`` to sqrt(2/D) cos(W x + b), approximating exp(-gamma |u - v|^2)."""
+
+def multinomial_logistic(df: DataFrame, train: Column, c: float = 1.0) -> DataFrame:
+    """Multinomial L2 logistic regression (inverse strength C, unpenalised intercepts).
+
+    A class without training rows has probability 0.
+    """
+    data = few_partitions(df).persist()
+    rows = {r["label"]: r["fit"] for r in data.groupBy("label").agg(F.count_if(train).alias("fit")).collect()}
+    present = sorted(label for label, fit in rows.items() if fit)
+    if not present:
+        raise ValueError("there are no training rows")
+    width = data.select(F.size("features")).first()[0]
+    weights = multinomial_newton(data.where(train), "features", "label", present, width, c)
+    classes = max(rows) + 1
+
+    def probabilities(x: np.ndarray) -> np.ndarray:
+        score = x @ weights[:, :-1].T + weights[:, -1]
+        share = np.exp(score - score.max(1, keepdims=True))
+        out = np.zeros((len(x), classes))
+        out[:, present] = share / share.sum(1, keepdims=True)
+        return out
+
+    return _finish(data, _per_row(probabilities)("features"))
+
+
+def random_fourier_features(width: int, gamma: float, dims: int = 300, seed: int = 13) -> Callable[[np.ndarray], np.ndarray]:
+    """Maps rows x to sqrt(2/D) cos(W x + b), whose inner products approximate exp(-gamma |u - v|^2)."""
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(width, dims))
     b = rng.uniform(0.0, 2 * np.pi, size=dims)
     scale = np.sqrt(2.0 / dims)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def rff(x: pd.Series) -> pd.Series:
-        mat = np.vstack(x.to_numpy())
-        z = scale * np.cos(mat @ w + b)
-        return pd.Series(list(z))
-
-    return df.withColumn("features", rff(F.col("features")))
+    return lambda x: scale * np.cos(x @ w + b)
 
 
 def kernel_svm(df: DataFrame, train: Column, classes: int, width: int, c: float = 1.0,
@@ -74,19 +87,12 @@ def kernel_svm(df: DataFrame, train: Column, classes: int, width: int, c: float
     """RBF-kernel SVM by random Fourier features, one-vs-rest squared-hinge models fitted
     together by Newton steps, and margins calibrated to probabilities by a multinomial
     logistic model."""
-    var = df.where(train).select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0]
-    gamma = 1.0 / (width * (var or 1.0))
-    mapped = few_partitions(random_fourier_features(df, width, gamma, dims, seed)).persist()
-    fit_rows = mapped.where(train)
-    w = squared_hinge_newton(fit_rows, None, "label", list(range(classes)), c=c, array_col="features")
-
-    wt = [[float(v) for v in row] for row in w]
-    margins = F.array(*[
-        F.aggregate(F.zip_with("features", F.array(*[F.lit(v) for v in wt[k][:-1]]), lambda a, b: a * b),
-                    F.lit(wt[k][-1]), lambda acc, v: acc + v) for k in range(classes)])
-    with_margins = mapped.withColumn("features", margins)
-    calibrated = multinomial_logistic(with_margins, train, c=1.0)
-    return calibrated
+    data = few_partitions(df).persist()
+    var = data.where(train).select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0]
+    mapped = random_fourier_features(width, 1.0 / (width * (var or 1.0)), dims, seed)
+    w = squared_hinge_newton(data.where(train), None, "label", list(range(classes)), c=c, array_col="features", mapped=mapped)
+    margins = _per_row(lambda x: mapped(x) @ w[:, :-1].T + w[:, -1])
+    return multinomial_logistic(data.withColumn("features", margins("features")), train, c=1.0)
 
 
 def neural_classifier(df: DataFrame, train: Column, valid: Column, classes: int, width: int,

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.glm import multinomial_newton
 from strata.operators.multiclass import kernel_svm, multinomial_logistic, standardize_features
 
 
@@ -32,6 +33,27 @@ def test_multinomial_logistic(blobs):
     _check(multinomial_logistic(blobs, F.col("split") == "training"), 0.9)
 
 
+def test_logistic_weights_are_optimal_after_few_passes(spark, blobs):
+    train = blobs.where(F.col("split") == "training")
+    spark.sparkContext.setJobGroup("few passes", "few passes")
+    scored = {r["track_id"]: r["probabilities"] for r in multinomial_logistic(blobs, F.col("split") == "training").collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few passes")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs) < 60
+    rows = train.collect()
+    x, y = np.array([r["features"] for r in rows]), np.eye(3)[[r["label"] for r in rows]]
+    w = multinomial_newton(train, "features", "label", [0, 1, 2], 4)
+    error = np.array([scored[r["track_id"]] for r in rows]) - y
+    assert np.allclose(error.T @ x + w[:, :-1], 0, atol=1e-6) and np.allclose(error.sum(0), 0, atol=1e-6)
+
+
+def test_a_class_without_training_rows_keeps_its_place(blobs):
+    for missing in (1, 2):
+        train = (F.col("split") == "training") & (F.col("label") != missing)
+        for r in multinomial_logistic(blobs, train).collect():
+            assert len(r["probabilities"]) == 3 and r["probabilities"][missing] == 0 and abs(sum(r["probabilities"]) - 1) < 1e-9
+
+
 def test_kernel_svm(blobs):
     _check(kernel_svm(blobs, F.col("split") == "training", 3, 4, dims=100), 0.9)
 
