@@ -28,11 +28,6 @@ def _fit() -> F.Column:
     return F.col("split").isin(*FIT_SPLITS)
 
 
-def _data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling_set(read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "track_features"),
-                         read_table(spark, data_dir, "genres"))
-
-
 def _key(spark: SparkSession, data_dir: str, model: str) -> str:
     return sinks.fingerprint(*(read_table(spark, data_dir, t) for t in ("tracks", "track_features", "genres")),
                              job="genre_models", model=model)
@@ -46,6 +41,13 @@ def _cached(spark: SparkSession, data_dir: str, model: str, build) -> DataFrame:
     return sinks.read_committed(spark, root, key)
 
 
+def _data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling set, joined once for all models and reports."""
+    def build():
+        return modelling_set(*(read_table(spark, data_dir, t) for t in ("tracks", "track_features", "genres")))
+    return _cached(spark, data_dir, "modelling_set", build)
+
+
 def _classes(data: DataFrame) -> int:
     return data.select(F.max("label")).first()[0] + 1
 
@@ -105,7 +107,8 @@ def soft_vote(parts: list[DataFrame]) -> DataFrame:
     """Equal-weight mean of the parts' class probabilities, joined on track."""
     base = parts[0].select("track_id", "split", "label", F.col("probabilities").alias("_p0"))
     for i, p in enumerate(parts[1:], start=1):
-        base = base.join(p.select("track_id", F.col("probabilities").alias(f"_p{i}")), "track_id")
+        # one row a track on both sides: a broadcast would take them through the driver
+        base = base.join(p.select("track_id", F.col("probabilities").alias(f"_p{i}")).hint("merge"), "track_id")
     k = len(parts)
     mean = F.col("_p0")
     for i in range(1, k):
@@ -128,7 +131,7 @@ def _stacked_input(spark: SparkSession, data_dir: str) -> DataFrame:
     held = genre_neural_classifier(spark, data_dir).where(F.col("split") != "training").select(
         "track_id", F.col("probabilities").alias("nn_probs"))
     probs = oof.unionByName(held)
-    return data.join(probs, "track_id").withColumn("features", F.concat("features", "nn_probs")).drop("nn_probs")
+    return data.join(probs.hint("merge"), "track_id").withColumn("features", F.concat("features", "nn_probs")).drop("nn_probs")
 
 
 def genre_stacked_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.glm import multinomial_newton
 from strata.operators.multiclass import kernel_svm, multinomial_logistic, standardize_features
+from strata.plans.music import modelling_set
+from strata.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,12 @@ def test_a_class_without_training_rows_keeps_its_place(blobs):
             assert len(r["probabilities"]) == 3 and r["probabilities"][missing] == 0 and abs(sum(r["probabilities"]) - 1) < 1e-9
 
 
+def test_tracks_and_features_meet_without_a_broadcast(spark, tiny):
+    data = modelling_set(*(read_table(spark, tiny, t) for t in ("tracks", "track_features", "genres")))
+    plan = data._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin [track_id" in line for line in plan.splitlines())
+
+
 def test_kernel_svm(blobs):
     _check(kernel_svm(blobs, F.col("split") == "training", 3, 4, dims=100), 0.9)
 
