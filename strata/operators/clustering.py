@@ -92,6 +92,19 @@ def _distances(xq: np.ndarray, xr: np.ndarray, chunk: int = 64) -> np.ndarray:
     return out
 
 
+def _within(xq: np.ndarray, xr: np.ndarray, eps: float, pairs: int = 1 << 16) -> np.ndarray:
+    """Which pairs are at most ``eps`` apart: by inner products, and by differences where rounding could decide."""
+    scale = np.einsum("qd,qd->q", xq, xq)[:, None] + np.einsum("rd,rd->r", xr, xr)
+    excess = scale - 2 * (xq @ xr.T) - eps * eps
+    near = excess <= 0
+    unsure, other = np.nonzero(~(np.abs(excess) > 1e-9 * (scale + eps * eps)))  # not finite ones too
+    for start in range(0, len(unsure), pairs):
+        i, j = unsure[start:start + pairs], other[start:start + pairs]
+        diff = xq[i] - xr[j]
+        near[i, j] = np.sqrt(np.einsum("pd,pd->p", diff, diff)) <= eps
+    return near
+
+
 def cluster_distance_sums(df: DataFrame, cluster: str, block_size: int | None = None) -> DataFrame:
     """For every row and every cluster: the sum of Euclidean distances to that cluster's
     members and their count (vec_id, ref_cluster, dist_sum, members)."""
@@ -136,31 +149,27 @@ def silhouette(df: DataFrame, cluster: str, block_size: int | None = None) -> Da
 class PivotGroups:
     """Vectors grouped around pivots, so that only groups within reach are compared.
 
-    Every row belongs to its nearest pivot and visits each group that may hold a row
-    within ``eps`` of it: by the triangle inequality, those whose pivot is no farther
-    than the group's radius and ``eps``. Groups and their visitors are dealt into
-    blocks of bounded size. The pivots, at most MAX_PIVOTS, and figures about them are
-    all that reaches the driver.
+    Every row of ``rows`` belongs to its nearest pivot (``own``) and may visit each group
+    that can hold a row within ``eps`` of it: by the triangle inequality, those whose
+    pivot is no farther than the group's radius and ``eps``. Groups and their visitors are
+    dealt into blocks of bounded size. The pivots, at most MAX_PIVOTS, and figures about
+    them are all that reaches the driver.
     """
 
     MAX_PIVOTS = 2048
 
     def __init__(self, df: DataFrame, eps: float, block_size: int | None = None):
-        self.block_size = block_size or 2048
+        self.eps, self.block_size = eps, block_size or 2048
         wanted = min(self.MAX_PIVOTS, max(1, df.count() * 4 // self.block_size))
         chosen = df.orderBy(F.xxhash64("features"), "vec_id").limit(wanted).select("features").collect()
         self.pivots = np.array([r["features"] for r in chosen]).reshape(len(chosen), -1)
         nearest = self._per_row("own int, far double", lambda d: pd.DataFrame({"own": d.argmin(1), "far": d.min(1)}))
-        figures = df.select(nearest("features").alias("g")).groupBy("g.own").agg(F.count(F.lit(1)).alias("n"), F.max("g.far").alias("far")).collect()
-        radius, sizes = np.full(len(chosen), -np.inf), np.zeros(len(chosen), int)
-        for r in figures:
-            radius[r["own"]], sizes[r["own"]] = r["far"], r["n"]
-        reach = (radius + eps) * (1 + 1e-9)
-        self.own = self._per_row("int", lambda d: pd.Series(d.argmin(1)))
-        self.reached = self._per_row("array<int>", lambda d: pd.Series([np.flatnonzero(row) for row in d <= reach]))
-        visits = {r["own"]: r["count"] for r in df.select(F.explode(self.reached("features")).alias("own")).groupBy("own").count().collect()}
-        table = [(h, self._blocks(int(sizes[h])), self._blocks(visits.get(h, 0))) for h in range(len(chosen))]
-        self.blocks = df.sparkSession.createDataFrame(table, "own int, parts int, turns int")
+        # stored, as a row between two pivots must keep the group whose radius covers it
+        placed = stored(df.withColumn("_g", nearest("features")).select(*df.columns, "_g.own", "_g.far"))
+        self.radius, self.sizes = np.full(len(chosen), -np.inf), np.zeros(len(chosen), int)
+        for r in placed.groupBy("own").agg(F.count(F.lit(1)).alias("n"), F.max(F.when(~F.isnan("far"), F.col("far"))).alias("far")).collect():
+            self.radius[r["own"]], self.sizes[r["own"]] = -np.inf if r["far"] is None else r["far"], r["n"]
+        self.rows = placed.drop("far")
 
     def _blocks(self, rows: int) -> int:
         return max(1, math.ceil(rows / self.block_size))
@@ -169,27 +178,47 @@ class PivotGroups:
         pivots = self.pivots
 
         def run(features: pd.Series):
-            return use(_distances(np.vstack(features.to_numpy()), pivots) if len(features) else np.zeros((0, len(pivots))))
+            x = np.vstack(features.to_numpy()) if len(features) else np.zeros((0, pivots.shape[1]))
+            found = [use(_product_distances(x[i:i + CHUNK], pivots)) for i in range(0, max(len(x), 1), CHUNK)]
+            return pd.concat(found, ignore_index=True)
 
         run.__annotations__ = {"features": pd.Series, "return": pd.DataFrame if " " in kind else pd.Series}
         return F.pandas_udf(run, kind)
 
-    def compare(self, df: DataFrame, use, schema: str) -> DataFrame:
-        """``use(visitors, members, distances)`` for every block of ``df`` (vec_id, features, ...)."""
+    def _sized(self, rows: DataFrame, visits: dict[int, int]) -> DataFrame:
+        table = [(h, self._blocks(int(n)), self._blocks(visits.get(h, 0))) for h, n in enumerate(self.sizes)]
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, "own int, parts int, turns int")), "own")
+
+    def compare_at_home(self, members: DataFrame, use, schema: str) -> DataFrame:
+        """``use(rows, rows, near)`` for every block of ``members``, each with itself only."""
+        eps = self.eps
+
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            x = np.vstack(pdf["features"].to_numpy())
+            return use(pdf, pdf, _within(x, x, eps))
+
+        dealt = self._sized(members, {}).withColumn("parts", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+        return dealt.groupBy("own", "parts").applyInPandas(run, schema)
+
+    def compare(self, visitors: DataFrame, members: DataFrame, use, schema: str) -> DataFrame:
+        """``use(visitors, members, near)`` for every block of visitors and members within reach of each other."""
+        eps, reach = self.eps, (self.radius + self.eps) * (1 + 1e-8)
+        reached = self._per_row("array<int>", lambda d: pd.Series([np.flatnonzero(row) for row in d <= reach], dtype=object))
+        visiting = visitors.drop("own").withColumn("own", F.explode(reached("features"))).select(*members.columns)
+        visits = {r["own"]: r["count"] for r in visiting.groupBy("own").count().collect()}
+
         def dealt(rows: DataFrame, mine: str, others: str, query: bool) -> DataFrame:
             place = F.pmod(F.xxhash64("vec_id"), F.col(mine)).cast("int").alias(mine)
-            sized = rows.join(F.broadcast(self.blocks), "own")
-            return sized.select(*df.columns, "own", place, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others + "_"),
-                                F.lit(query).alias("_query")).withColumnRenamed(others + "_", others)
-
-        members = dealt(df.withColumn("own", self.own("features")), "parts", "turns", False)
-        visitors = dealt(df.withColumn("own", F.explode(self.reached("features"))), "turns", "parts", True)
+            return self._sized(rows, visits).select(*members.columns, place, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others + "_"),
+                                                    F.lit(query).alias("_query")).withColumnRenamed(others + "_", others)
 
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
             q, r, xq, xr = _split(pdf)
-            return use(q, r, _distances(xq, xr) if len(q) and len(r) else np.zeros((len(q), len(r))))
+            return use(q, r, _within(xq, xr, eps) if len(q) and len(r) else np.zeros((len(q), len(r)), bool))
 
-        return members.unionByName(visitors).groupBy("own", "parts", "turns").applyInPandas(run, schema)
+        visited = members.where(F.col("own").isin([h for h, n in visits.items() if n]))
+        both = dealt(visited, "parts", "turns", False).unionByName(dealt(visiting, "turns", "parts", True))
+        return both.groupBy("own", "parts", "turns").applyInPandas(run, schema)
 
 
 def kmeans(df: DataFrame, k: int, seed: int, sample: int = 10_000) -> tuple[DataFrame, np.ndarray]:
@@ -313,30 +342,49 @@ def dbscan(df: DataFrame, eps: float, min_points: int, block_size: int | None =
     """Density clusters: (vec_id, cluster, is_core); noise is -1; clusters are numbered by
     their smallest vec_id, border rows included; a border row joins the lowest-numbered neighbouring cluster.
 
-    Equal vectors count as one with their number. Rows within ``eps`` are counted, not
-    listed: links are kept only as far as they connect core rows, and a border row has
-    fewer than ``min_points`` of them, so what is stored grows with the rows.
+    Equal vectors count as one with their number. Rows are first compared within their own
+    block. One that finds ``min_points`` there is a core row, whatever lies elsewhere, so
+    only the others look further. Linked core rows form parts, which the first row of each
+    joins to others as far as it can. After that only rows outside the largest part look
+    for links beyond their block: every missing link has an end there. Links are kept only
+    as far as they connect, so what is stored grows with the rows.
     """
     rows = df.select("vec_id", "features")
-    unique = stored(rows.groupBy("features").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("same")))
-    groups = PivotGroups(unique, eps, block_size)
+    unique = rows.groupBy("features").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("same"))
+    groups = PivotGroups(stored(unique), eps, block_size)
+    unique = groups.rows
+
+    def count(q: pd.DataFrame, r: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"vec_id": q["vec_id"], "near": near @ r["same"].to_numpy(np.int64)})
 
-    def count(q: pd.DataFrame, r: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"vec_id": q["vec_id"], "near": (d <= eps) @ r["same"].to_numpy(np.int64)})
+    def count_at_home(q: pd.DataFrame, r: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
+        return q[["vec_id", "features", "same", "own"]].assign(core=count(q, r, near)["near"] >= min_points)
 
-    near = groups.compare(unique, count, "vec_id long, near long").groupBy("vec_id").agg(F.sum("near").alias("near"))
-    known = stored(unique.join(near.select("vec_id", (F.col("near") >= min_points).alias("core")), "vec_id"))
+    home = stored(groups.compare_at_home(unique, count_at_home, "vec_id long, features array<double>, same long, own int, core boolean"))
+    unsure = home.where("not core").select(*unique.columns)
+    found = groups.compare(unsure, unique, count, "vec_id long, near long").groupBy("vec_id").agg(F.sum("near").alias("near"))
+    known = stored(home.where("core").select("vec_id", "features", "own", "core").unionAll(
+        unsure.join(found, "vec_id").select("vec_id", "features", "own", F.col("near") >= min_points)))
 
-    def link(q: pd.DataFrame, r: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
-        core, close = q["core"].to_numpy(bool), (d <= eps) & r["core"].to_numpy(bool)
+    def link(q: pd.DataFrame, r: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
+        core, close = q["core"].to_numpy(bool), near & r["core"].to_numpy(bool)
         one, other = spanning_links(close & core[:, None])
         edge, inner = np.nonzero(close & ~core[:, None])
         ids, members = q["vec_id"].to_numpy(), r["vec_id"].to_numpy()
         return pd.DataFrame({"src": ids[[*one, *edge]], "dst": members[[*other, *inner]], "core": [True] * len(one) + [False] * len(edge)})
 
-    links = stored(groups.compare(known.select("vec_id", "features", "core"), link, "src long, dst long, core boolean"))
-    between = links.where("core and src <> dst")
-    comps = connected_components(known.where("core").select("vec_id"), between.select("src", "dst").unionAll(between.select(F.col("dst"), F.col("src"))))
+    def joined(edges: DataFrame) -> DataFrame:
+        edges = edges.where("src <> dst")
+        return connected_components(inside.select("vec_id"), edges.select("src", "dst").unionAll(edges.select(F.col("dst"), F.col("src"))))
+
+    inside, kind = known.where("core"), "src long, dst long, core boolean"
+    parts = joined(groups.compare_at_home(inside, link, kind).select("src", "dst"))
+    firsts = inside.join(parts.where("vec_id = comp").select("vec_id"), "vec_id").select(*known.columns)
+    parts = joined(groups.compare(firsts, inside, link, kind).select("src", "dst").unionAll(parts.select("vec_id", "comp")))
+    largest = parts.groupBy("comp").count().orderBy(F.desc("count"), "comp").limit(1).select("comp")
+    outside = known.join(parts.join(F.broadcast(largest), "comp").select("vec_id"), "vec_id", "left_anti").select(*known.columns)
+    links = stored(groups.compare(outside, known, link, kind))
+    comps = joined(links.where("core").select("src", "dst").unionAll(parts.select(F.col("vec_id").alias("src"), F.col("comp").alias("dst"))))
     border = links.where("not core").select("src", F.col("dst").alias("vec_id")).join(comps, "vec_id").select("src", "comp")
     firsts = comps.select(F.col("vec_id").alias("src"), "comp").unionAll(border).groupBy("comp").agg(F.min("src").alias("first"))
     numbered = stored(global_positions(firsts, ["first"], name="cluster", start=0).select("comp", "cluster"))

@@ -1,7 +1,8 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.clustering import _product_distances, dbscan, kmeans, silhouette, spanning_links, valid_vectors
+from strata.operators.clustering import (PivotGroups, _product_distances, _within, dbscan, kmeans, silhouette, spanning_links,
+                                         valid_vectors)
 
 
 def _vectors(spark, x, labels=None):
@@ -81,6 +82,23 @@ def test_dbscan_over_many_groups_and_equal_vectors(spark):
     assert [got[i] for i in range(len(x))] == list(zip(want, core))
 
 
+def test_dbscan_looks_no_further_than_it_must(spark, monkeypatch):
+    """In one dense cloud every row finds its neighbours in its own block, and the first rows link all blocks."""
+    sent, compare = [], PivotGroups.compare
+    monkeypatch.setattr(PivotGroups, "compare", lambda self, rows, *rest: sent.append(rows.count()) or compare(self, rows, *rest))
+    x = np.random.default_rng(6).normal(0, 0.1, (400, 8))
+    got = dbscan(_vectors(spark, x), 1.6, 4, block_size=100).collect()
+    assert {(r["cluster"], r["is_core"]) for r in got} == {(0, True)} and len(got) == 400
+    assert max(sent) < 40
+
+
+def test_pairs_at_the_radius_count_as_within():
+    x = np.array([[0.0, 0.0], [0.3, 0.4], [0.6, 0.8], [0.1, 0.7]])
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for eps in distance.ravel():
+        assert np.array_equal(_within(x, x, eps, pairs=3), distance <= eps)
+
+
 def test_kmeans_ends_where_no_row_is_nearer_to_another_centre(spark):
     rng = np.random.default_rng(13)
     for case, x in enumerate([rng.integers(0, 6, (300, 3)), np.repeat(np.arange(3.0)[:, None], 4, 0), np.zeros((5, 2))]):
