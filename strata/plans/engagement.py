@@ -126,8 +126,9 @@ def checked_visits(engagement: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct visit rows, each with the ``reason`` to reject it or null.
 
     Repeats go before the accounts are joined: after it, all rows of a busy user would meet in one task.
+    The join keeps accounts in memory and lets visits pass, so that task sorts nothing.
     """
-    known = accounts.select("user_id").distinct().withColumn("_known", F.lit(True))
+    known = accounts.select("user_id").distinct().withColumn("_known", F.lit(True)).hint("shuffle_hash")
     reason = (F.when(F.col("visited").isNull(), F.lit("visited_null"))
               .when(F.col("visited") != 1, F.lit("visited_invalid"))
               .when(F.col("_known").isNull(), F.lit("unknown_user")))

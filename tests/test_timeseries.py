@@ -85,3 +85,9 @@ def test_visits_are_checked_after_repeats_have_gone(spark, tmp_path):
     assert sorted((r["user_id"], str(r["reason"])) for r in checked.collect()) == [
         (1, "None"), (1, "None"), (1, "None"), (1, "visited_invalid"), (1, "visited_null"), (7, "unknown_user")]
     assert _summed_up_before_any_join(checked)
+
+
+def test_checking_accounts_sorts_no_visits(spark, tiny):
+    checked = checked_visits(read_table(spark, tiny, "engagement"), read_table(spark, tiny, "accounts"))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
