@@ -221,6 +221,90 @@ class PivotGroups:
         return both.groupBy("own", "parts", "turns").applyInPandas(run, schema)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The first of the nearest centres of every row: by inner products, and by differences where rounding could decide."""
+    size = np.einsum("cd,cd->c", centres, centres)
+    score = size - 2 * (x @ centres.T)
+    near = score.argmin(1)
+    if len(centres) > 1:
+        two = np.partition(score, 1, axis=1)
+        unsure = np.flatnonzero(~(two[:, 1] - two[:, 0] > 1e-9 * (np.einsum("qd,qd->q", x, x) + size.max())))  # not finite ones too
+        near[unsure] = _distances(x[unsure], centres).argmin(1)
+    return near
+
+
+def packed_rows(df: DataFrame) -> DataFrame:
+    """``df`` (features, rows) as matrices of many rows each, spread over the cores, for repeated passes."""
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"x": [np.vstack(pdf["features"].to_numpy()).astype(float).tobytes()],
+                                    "n": [pdf["rows"].to_numpy(float).tobytes()]})
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = df.select("features", "rows").repartition(cores, F.xxhash64("features"))
+    return spread.mapInPandas(pack, "x binary, n binary").persist()
+
+
+def _summed_blocks(blocks: DataFrame, use, length: int) -> np.ndarray:
+    """Sum ``use(features, rows)`` (a vector of ``length``) over the matrices of ``packed_rows``."""
+    def partial(pdf: pd.DataFrame) -> np.ndarray:
+        total = np.zeros(length)
+        for x, n in zip(pdf["x"], pdf["n"]):
+            rows = np.frombuffer(n)
+            total += use(np.frombuffer(x).reshape(len(rows), -1), rows)
+        return total
+
+    return summed_partials(blocks, ["x", "n"], partial, length)
+
+
+def member_sums(blocks: DataFrame, models: list[np.ndarray]) -> list[np.ndarray]:
+    """For the centres of each model: the sum of the rows nearest to each centre, a check sum of them and their number.
+
+    One pass serves all models. Sums of fractions depend on the order in which tasks end;
+    the last two figures are whole numbers and stay the same while no assignment changes.
+    """
+    width = models[0].shape[1]
+
+    def use(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        member = np.zeros((len(x), sum(map(len, models))))
+        first = 0
+        for centres in models:
+            member[np.arange(len(x)), first + _nearest(x, centres)] = rows
+            first += len(centres)
+        check = (np.ascontiguousarray(x).view(np.uint64).sum(1) >> np.uint64(20)) % np.uint64(1_000_003)
+        return np.hstack([member.T @ x, (check @ member)[:, None], member.sum(0)[:, None]]).ravel()
+
+    total = _summed_blocks(blocks, use, sum(map(len, models)) * (width + 2)).reshape(-1, width + 2)
+    return np.split(total, np.cumsum([len(c) for c in models])[:-1])
+
+
+def kmeans_costs(df: DataFrame, starts: list[np.ndarray], most: int) -> list[float]:
+    """The sum of squared distances to the nearest centre, after k-means from each of ``starts``.
+
+    All models share each pass over ``df`` (features). One ends when no assignment
+    changes or after ``most`` rounds. A centre without rows stays where it is.
+    """
+    blocks = packed_rows(df.select("features", F.lit(1).alias("rows")))
+    models, before, moving = [c.copy() for c in starts], [None] * len(starts), list(range(len(starts)))
+    for _ in range(most):
+        totals = dict(zip(moving, member_sums(blocks, [models[i] for i in moving])))
+        moving = [i for i in moving if before[i] is None or not np.array_equal(totals[i][:, -2:], before[i])]
+        for i in moving:
+            held = totals[i][:, -1] > 0
+            models[i][held] = totals[i][held, :-2] / totals[i][held, -1:]
+            before[i] = totals[i][:, -2:]
+        if not moving:
+            break
+
+    def costs(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.array([rows @ ((x - c[_nearest(x, c)]) ** 2).sum(1) for c in models])
+
+    found = _summed_blocks(blocks, costs, len(models))
+    blocks.unpersist()
+    return found.tolist()
+
+
 def kmeans(df: DataFrame, k: int, seed: int, sample: int = 10_000) -> tuple[DataFrame, np.ndarray]:
     """Euclidean k-means of ``df`` (features, rows), run until no assignment changes: (features, cluster), centres.
 
@@ -240,7 +324,7 @@ def kmeans(df: DataFrame, k: int, seed: int, sample: int = 10_000) -> tuple[Data
     while len(centres) < min(k, len(x)):
         far = _distances(x, centres).min(1) ** 2 * weight
         centres = np.vstack([centres, x[draw.choice(len(x), p=far / far.sum())]])
-    size, width, before = len(centres), x.shape[1], None
+    size, before, blocks = len(centres), None, packed_rows(points)
 
     def placed(use, kind: str):
         def run(features: pd.Series):
@@ -249,25 +333,19 @@ def kmeans(df: DataFrame, k: int, seed: int, sample: int = 10_000) -> tuple[Data
         run.__annotations__ = {"features": pd.Series, "return": pd.Series}
         return F.pandas_udf(run, kind)
 
-    def sums(pdf: pd.DataFrame, now: np.ndarray) -> np.ndarray:
-        features, rows = np.vstack(pdf["features"].to_numpy()), pdf["rows"].to_numpy(float)
-        member = np.zeros((len(pdf), size))
-        member[np.arange(len(pdf)), _distances(features, now).argmin(1)] = rows
-        return np.hstack([member.T @ features, member.sum(0)[:, None]]).ravel()
-
     while True:
-        now = centres
-        total = summed_partials(points, ["features", "rows"], lambda pdf: sums(pdf, now), size * (width + 1)).reshape(size, -1)
+        total, = member_sums(blocks, [centres])
         empty = np.flatnonzero(total[:, -1] == 0)
-        if not len(empty) and before is not None and np.array_equal(total, before):
+        if not len(empty) and before is not None and np.array_equal(total[:, -2:], before):
+            blocks.unpersist()
             return points.select("features", placed(lambda d: pd.Series(d.argmin(1)), "int")("features").alias("cluster")), centres
         held = total[:, -1] > 0
         centres = centres.copy()
-        centres[held] = total[held, :-1] / total[held, -1:]
+        centres[held] = total[held, :-2] / total[held, -1:]
         if len(empty):  # one at a time, so that two clusters do not restart at one vector
             distance = placed(lambda d: pd.Series(d[:, held].min(1)), "double")("features")
             centres[empty[0]] = points.select("features", distance.alias("far")).orderBy(F.desc("far"), "features").first()["features"]
-        before = total
+        before = total[:, -2:]
 
 
 def spanning_links(near: np.ndarray) -> tuple[list[int], list[int]]:

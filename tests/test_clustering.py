@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from strata.operators.clustering import (PivotGroups, _product_distances, _within, dbscan, kmeans, silhouette, spanning_links,
+from strata.operators.clustering import (PivotGroups, _nearest, _product_distances, _within, dbscan, kmeans, kmeans_costs, silhouette, spanning_links,
                                          valid_vectors)
 
 
@@ -172,3 +172,30 @@ def test_silhouettes_of_many_vectors(spark):
     # the mean chord of a unit circle is 4 / pi; the two circles lie 3 apart
     between = np.sqrt(9 + 2 - 2 * np.cos(angle)).mean()
     assert np.allclose(rows["a"], 4 / np.pi, rtol=1e-4) and np.allclose(rows["b"], between, rtol=1e-4)
+
+
+def test_nearest_centre_of_rows_between_two():
+    x = np.array([[1e6 + 1, 0.0], [1e6, 0.0], [1e6 + 0.4, 0.0]])
+    centres = np.array([[1e6 + 2, 0.0], [1e6, 0.0], [1e6 + 2, 0.0]])
+    assert _nearest(x, centres).tolist() == [0, 1, 1]  # the first of equally near ones
+
+
+def test_kmeans_of_several_sizes_shares_its_passes(spark, monkeypatch):
+    from strata.operators import clustering
+    passes, sums = [], clustering.member_sums
+    monkeypatch.setattr(clustering, "member_sums", lambda blocks, models: passes.append(len(models)) or sums(blocks, models))
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3)) + 6 * rng.integers(0, 3, (300, 1))
+    starts = [x[:k] for k in (2, 3, 5)]
+    got = kmeans_costs(spark.createDataFrame(pd.DataFrame({"features": x.tolist()})), starts, 300)
+    expected, rounds = [], []
+    for centres in starts:
+        before, n = None, 0
+        while True:
+            near, n = ((x[:, None] - centres) ** 2).sum(2).argmin(1), n + 1
+            if before is not None and (near == before).all():
+                break
+            centres, before = np.array([x[near == c].mean(0) for c in range(len(centres))]), near
+        expected.append(((x - centres[near]) ** 2).sum())
+        rounds.append(n)
+    assert np.allclose(got, expected) and len(passes) == max(rounds)
